@@ -77,57 +77,39 @@ def is_well_quoted(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """Double value of amount text, null when empty or not a number under the rules."""
-    trimmed = F.trim(text)
-    return F.when(text.rlike(AMOUNT_PATTERN), trimmed.try_cast("double"))
-
-
-def parse_timestamp(text: Column) -> Column:
-    """UTC instant of timestamp text, null when empty, malformed or impossible."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
-    matched = F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False))
-    hour = F.when(part(4) == "", F.lit("0")).otherwise(part(4)).cast("int")
-    minute = F.when(part(5) == "", F.lit("0")).otherwise(part(5)).cast("int")
-    second_text = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    seconds = F.concat(second_text, F.lit("."), F.rpad(part(7), 6, "0")).cast("decimal(8,6)")
-    zone = F.when(part(8).isin("", "Z"), F.lit("UTC")).otherwise(part(8))
-    offset_ok = F.when(
-        part(8).isin("", "Z"), F.lit(True)
-    ).otherwise(
-        (F.substring(part(8), 2, 2).cast("int") * 60 + F.substring(part(8), 5, 2).cast("int") <= 18 * 60)
-        & (F.substring(part(8), 5, 2).cast("int") < 60)
-    )
-    valid_clock = (second_text.cast("int") < 60) & offset_ok
-    ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds, zone
-    )
-    return F.when(matched & valid_clock, ts)
-
-
-def parse_line(line: Column) -> dict[str, Column]:
-    """Typed fields and the reject reason of one data line.
-
-    Returns columns ``blank``, the five typed fields and ``reason``: null for a parsed line,
-    otherwise one of 'bad_quoting', 'field_count', 'bad_amount' or 'bad_timestamp'.
-    """
-    text = strip_cr(line)
-    tid, cid, amount_text, ts_text, merchant = split_five(text)
-    amount = parse_amount(amount_text)
-    ts = parse_timestamp(ts_text)
-    reason = (
-        F.when(~is_well_quoted(text), F.lit("bad_quoting"))
-        .when(~has_five_fields(text), F.lit("field_count"))
-        .when(amount_text.isNotNull() & amount.isNull(), F.lit("bad_amount"))
-        .when(ts_text.isNotNull() & ts.isNull(), F.lit("bad_timestamp"))
-    )
+    return F.when(text.rlike(AMOUNT_PATTERN), F.trim(text).try_cast("double"))
+
+
+def timestamp_parts(text: Column) -> dict[str, Column]:
+    """Pieces of timestamp text that matched the accepted layout (fixed positions)."""
+    tail = F.substring(text, 20, 40)
     return {
-        "blank": text == F.lit(""),
-        "transaction_id": tid,
-        "customer_id": cid,
-        "amount": amount,
-        "timestamp": ts,
-        "merchant": merchant,
-        "reason": reason,
+        "ts_ok": F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False)),
+        "ts_date": F.substring(text, 1, 10),
+        "ts_clock": F.substring(text, 12, 8),
+        "ts_frac": F.regexp_extract(tail, r"^\.([0-9]{1,6})", 1),
+        "ts_zone": F.regexp_extract(tail, r"(Z|[+-][0-9]{2}:[0-9]{2})?\z", 1),
     }
+
+
+def timestamp_from_parts(ok: Column, date: Column, clock: Column, frac: Column, zone: Column) -> Column:
+    """The UTC instant of matched pieces, null for impossible dates, times or offsets."""
+    has_clock = clock != F.lit("")
+    hour = F.when(has_clock, F.substring(clock, 1, 2).try_cast("int")).otherwise(F.lit(0))
+    minute = F.when(has_clock, F.substring(clock, 4, 2).try_cast("int")).otherwise(F.lit(0))
+    second = F.when(has_clock, F.substring(clock, 7, 2)).otherwise(F.lit("00"))
+    seconds = F.concat(second, F.lit("."), F.rpad(frac, 6, "0")).try_cast("decimal(8,6)")
+    offset_minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    utc = zone.isin("", "Z")
+    offset_ok = utc | ((offset_minutes <= F.lit(18 * 60)) & (F.substring(zone, 5, 2).try_cast("int") < 60))
+    tz = F.when(utc, F.lit("UTC")).otherwise(zone)
+    ts = F.try_make_timestamp(
+        F.substring(date, 1, 4).try_cast("int"),
+        F.substring(date, 6, 2).try_cast("int"),
+        F.substring(date, 9, 2).try_cast("int"),
+        hour,
+        minute,
+        seconds,
+        F.when(offset_ok, tz).otherwise(F.lit("UTC")),
+    )
+    return F.when(ok & (second.try_cast("int") < 60) & offset_ok, ts)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions import csvtext
-from daytally.schemas import CSV_HEADER
+from daytally.schemas import CSV_HEADER, TRANSACTION_SCHEMA
 from daytally.sources import snapshots
 
 # Writer and reader options that make an export read back unchanged: no trimming, empty
@@ -60,36 +60,113 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse delivered lines.
 
     Returns every input line with ``file_name``, ``line_no``, ``line``, ``kind`` ('header',
-    'blank' or 'data'), the five typed fields and ``reason`` (null when a data line parses).
+    'blank' or 'data'), the five typed fields and ``reason`` (null when a data line parses,
+    else 'bad_quoting', 'field_count', 'bad_amount' or 'bad_timestamp').
+
+    The work is split into projections that each evaluate every regular expression once.
     """
-    parsed = csvtext.parse_line(F.col("line"))
+    text = csvtext.strip_cr(F.col("line"))
+    stage1 = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        text.alias("_text"),
+    ).select(
+        "*",
+        csvtext.is_well_quoted(F.col("_text")).alias("_quoted"),
+        csvtext.has_five_fields(F.col("_text")).alias("_five"),
+        *[F.regexp_extract("_text", csvtext.FIVE_FIELDS, i + 1).alias(f"_raw{i}") for i in range(5)],
+    )
+    stage2 = stage1.select(
+        "file_name",
+        "line_no",
+        "line",
+        (F.col("_text") == F.lit("")).alias("_blank"),
+        "_quoted",
+        "_five",
+        *[csvtext.unquote(F.col(f"_raw{i}")).alias(name) for i, name in enumerate(csvtext.FIELD_NAMES)],
+    )
+    parts = csvtext.timestamp_parts(F.col("timestamp"))
+    stage3 = stage2.select(
+        "*",
+        csvtext.parse_amount(F.col("amount")).alias("_amount"),
+        *[c.alias(f"_{n}") for n, c in parts.items()],
+    )
+    ts = csvtext.timestamp_from_parts(
+        F.col("_ts_ok"), F.col("_ts_date"), F.col("_ts_clock"), F.col("_ts_frac"), F.col("_ts_zone")
+    )
+    stage4 = stage3.select("*", ts.alias("_timestamp"))
     kind = (
         F.when(F.col("line_no") == F.lit(1), F.lit("header"))
-        .when(parsed["blank"], F.lit("blank"))
+        .when(F.col("_blank"), F.lit("blank"))
         .otherwise(F.lit("data"))
     )
-    return lines.select(
+    reason = (
+        F.when(~F.col("_quoted"), F.lit("bad_quoting"))
+        .when(~F.col("_five"), F.lit("field_count"))
+        .when(F.col("amount").isNotNull() & F.col("_amount").isNull(), F.lit("bad_amount"))
+        .when(F.col("timestamp").isNotNull() & F.col("_timestamp").isNull(), F.lit("bad_timestamp"))
+    )
+    return stage4.select(
         "file_name",
         "line_no",
         "line",
         kind.alias("kind"),
-        *[parsed[c].alias(c) for c in csvtext.FIELD_NAMES],
-        F.when(kind == F.lit("data"), parsed["reason"]).alias("reason"),
+        "transaction_id",
+        "customer_id",
+        F.col("_amount").alias("amount"),
+        F.col("_timestamp").alias("timestamp"),
+        "merchant",
+        F.when(kind == F.lit("data"), reason).alias("reason"),
     )
 
 
-def parsed_rows(classified: DataFrame) -> DataFrame:
-    """Data lines that parse, as typed transaction rows keyed by file and line."""
-    return classified.where((F.col("kind") == "data") & F.col("reason").isNull()).select(
-        "file_name", "line_no", *csvtext.FIELD_NAMES
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+    + [T.StructField(f.name, f.dataType) for f in TRANSACTION_SCHEMA.fields]
+)
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def outcome(classified: DataFrame) -> Column:
+    """'parsed', 'rejected' or 'skipped' (header and blank lines) for each classified line."""
+    return (
+        F.when(F.col("kind") != F.lit("data"), F.lit("skipped"))
+        .when(F.col("reason").isNull(), F.lit("parsed"))
+        .otherwise(F.lit("rejected"))
     )
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Data lines that do not parse, with the reason."""
-    return classified.where((F.col("kind") == "data") & F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
+def write_split(classified: DataFrame, folder: str) -> dict[str, int]:
+    """Write parsed and rejected lines in one pass, one sub-folder per outcome.
+
+    Parsed lines keep their typed fields and drop the text; rejected lines keep the text and
+    reason. Returns the number of lines of each outcome.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("split")
+    out = classified.withColumn("outcome", outcome(classified))
+    parsed = F.col("outcome") == F.lit("parsed")
+    rejected = F.col("outcome") == F.lit("rejected")
+    rows = out.select(
+        "file_name",
+        "line_no",
+        F.when(rejected, F.col("line")).alias("line"),
+        *[F.when(parsed, F.col(c)).alias(c) for c in csvtext.FIELD_NAMES],
+        "reason",
+        "outcome",
+    ).observe(obs, F.count_if(parsed).alias("parsed"), F.count_if(rejected).alias("rejected"))
+    rows.where(F.col("outcome") != F.lit("skipped")).write.mode("errorifexists").partitionBy("outcome").parquet(folder)
+    got = obs.get
+    return {"parsed": int(got.get("parsed", 0) or 0), "rejected": int(got.get("rejected", 0) or 0)}
 
 
 def file_report(classified: DataFrame) -> DataFrame:
