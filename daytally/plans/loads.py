@@ -60,7 +60,13 @@ def ingest_rows(raw: DataFrame, raw_table: str, mode: str = "overwrite", metadat
 
 
 def transform_table(
-    spark: SparkSession, raw_table: str, daily_table: str, survivor: str = "latest_delivery", tz: str = "UTC"
+    spark: SparkSession,
+    raw_table: str,
+    daily_table: str,
+    survivor: str = "latest_delivery",
+    tz: str = "UTC",
+    metadata: dict | None = None,
+    before_commit=None,
 ) -> int:
     """Read the latest raw version, compute daily totals and store them as a new version.
 
@@ -75,7 +81,9 @@ def transform_table(
         daily = agg.daily_totals(keep_positive(latest_event(raw)), tz=tz)
     else:
         raise ValueError(f"unknown survivor rule {survivor!r}")
-    return snapshots.write_snapshot(daily, daily_table, mode="overwrite", metadata={"stage": "transform"})
+    meta = {"stage": "transform"}
+    meta.update(metadata or {})
+    return snapshots.write_snapshot(daily, daily_table, mode="overwrite", metadata=meta, before_commit=before_commit)
 
 
 def load_table(
