@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,10 +167,15 @@ WHERE coalesce(NOT regexp_full_match(transaction_id, '[0-9a-f]{8}-[0-9a-f]{4}-4[
 """
 
 
-@pandas_udf("string")
-def normalize_merchant(s: pd.Series) -> pd.Series:
-    """Unicode NFC, surrounding white space removed, upper case."""
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().upper())
+def merchant_normalizer():
+    """A vectorised UDF: Unicode NFC, surrounding white space removed, upper case."""
+
+    def normalize(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().upper())
+
+    return pandas_udf(normalize, "string")
 
 
 def merchant_variants_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -183,7 +186,7 @@ def merchant_variants_report(spark: SparkSession, tables: str) -> DataFrame:
     """
     raw = read_raw(spark, tables)
     spellings = raw.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(F.count(F.lit(1)).alias("n"))
-    normalized = spellings.withColumn("normalized", normalize_merchant(F.col("merchant")))
+    normalized = spellings.withColumn("normalized", merchant_normalizer()(F.col("merchant")))
     out = normalized.groupBy("normalized").agg(
         F.array_sort(F.collect_list("merchant")).alias("variants"), F.sum("n").alias("rows")
     )
