@@ -54,17 +54,44 @@ def normalize(rows, digits: int = 6) -> list[tuple]:
     return sorted(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same(spark_df, sql: str, folder: str, digits: int = 6, check_names: bool = True) -> int:
-    """Assert equal column names and equal rows as multisets; return the row count."""
+def _close(x, y) -> bool:
+    if x == y:
+        return True
+    if x[0] == "num" and y[0] == "num":
+        return math.isclose(x[1], y[1], rel_tol=1e-9, abs_tol=1e-6)
+    if x[0] == "list" and y[0] == "list" and len(x[1]) == len(y[1]):
+        return all(_close(a, b) for a, b in zip(x[1], y[1]))
+    return False
+
+
+def assert_same(spark_df, sql: str, folder: str, digits: int = 4, check_names: bool = True) -> int:
+    """Assert equal column names and equal rows as multisets; return the row count.
+
+    Rows are sorted with numbers rounded to ``digits`` places, then compared value by value
+    with a relative tolerance of 1e-9, since sums over doubles depend on the order of terms.
+    """
     names, expected = duck_rows(sql, folder)
     got = [tuple(r) for r in spark_df.collect()]
     if check_names:
         assert spark_df.columns == names, (spark_df.columns, names)
-    a, b = normalize(got, digits), normalize(expected, digits)
-    if a != b:
+    exact_a = sorted((tuple(_norm(v, 12) for v in r) for r in got), key=lambda r: tuple(_norm_key(v, digits) for v in r))
+    exact_b = sorted((tuple(_norm(v, 12) for v in r) for r in expected), key=lambda r: tuple(_norm_key(v, digits) for v in r))
+    ok = len(exact_a) == len(exact_b) and all(
+        len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(exact_a, exact_b)
+    )
+    if not ok:
+        a, b = normalize(got, digits), normalize(expected, digits)
         only_spark = [r for r in a if r not in b][:5]
         only_duck = [r for r in b if r not in a][:5]
         raise AssertionError(
             f"{len(a)} Spark rows vs {len(b)} reference rows\nonly Spark: {only_spark}\nonly reference: {only_duck}"
         )
-    return len(a)
+    return len(exact_a)
+
+
+def _norm_key(v, digits: int):
+    if v[0] == "num":
+        return ("num", round(v[1], digits))
+    if v[0] == "list":
+        return ("list", tuple(_norm_key(x, digits) for x in v[1]))
+    return v
