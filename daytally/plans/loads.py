@@ -81,7 +81,7 @@ def transform_table(
         daily = agg.daily_totals(keep_positive(latest_event(raw)), tz=tz)
     else:
         raise ValueError(f"unknown survivor rule {survivor!r}")
-    meta = {"stage": "transform"}
+    meta = {"stage": "transform", "unique_key": ",".join(DAILY_KEY)}
     meta.update(metadata or {})
     return snapshots.write_snapshot(daily, daily_table, mode="overwrite", metadata=meta, before_commit=before_commit)
 
@@ -94,10 +94,22 @@ def load_table(
     metadata: dict | None = None,
     before_commit=None,
 ) -> serving.LoadResult:
-    """Upsert the latest daily totals into the serving table; null keys go to the rejects table."""
-    incoming = snapshots.read_snapshot(spark, daily_table)
+    """Upsert the latest daily totals into the serving table; null keys go to the rejects table.
+
+    The repeated-key check is skipped when the daily version records that it was produced
+    unique on the serving key.
+    """
+    record = snapshots.commit_record(spark, daily_table)
+    incoming = snapshots.read_snapshot(spark, daily_table, record.version)
+    unique = record.metadata.get("unique_key") == ",".join(DAILY_KEY)
     return serving.upsert(
-        spark, serving_table, incoming, rejects=rejects_table, metadata=metadata, before_commit=before_commit
+        spark,
+        serving_table,
+        incoming,
+        rejects=rejects_table,
+        metadata=metadata,
+        before_commit=before_commit,
+        keys_unique=unique,
     )
 
 

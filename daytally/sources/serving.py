@@ -26,8 +26,8 @@ class KeyViolation(ValueError):
 @dataclass
 class LoadResult:
     version: int
-    loaded_rows: int
-    rejected_rows: int
+    loaded_rows: int | None
+    rejected_rows: int | None
     table_rows: int
 
 
@@ -103,32 +103,39 @@ def upsert(
     rejects: str | None = None,
     before_commit: Callable[[str], None] | None = None,
     metadata: dict | None = None,
+    keys_unique: bool = False,
 ) -> LoadResult:
     """Upsert ``incoming`` into the keyed table and publish the result as a new version.
 
     Incoming rows with a null key part are not loaded; they are written to the ``rejects``
     table when one is given. A key repeated among incoming rows refuses the whole load with
-    ``KeyViolation`` before anything is published. ``incoming`` is read more than once, so
-    pass a stored table rather than an expensive computation.
+    ``KeyViolation`` before anything is published; ``keys_unique=True`` skips that pass when
+    the incoming rows are unique on the key by construction (for example the output of a
+    ``groupBy`` on it). ``incoming`` is read more than once, so pass a stored table rather than
+    an expensive computation.
     """
     record = snapshots.commit_record(spark, table)
     key = record.key or DAILY_KEY
     schema = record.struct_schema
     incoming = conform(incoming, schema)
-    total, nulls, repeats = check_keys(incoming, key)
-    if repeats:
-        raise KeyViolation(f"{repeats} keys occur more than once in the incoming rows")
     null_cond = F.lit(False)
     for k in key:
         null_cond = null_cond | F.col(k).isNull()
+    if keys_unique:
+        total = nulls = None
+    else:
+        total, nulls, repeats = check_keys(incoming, key)
+        if repeats:
+            raise KeyViolation(f"{repeats} keys occur more than once in the incoming rows")
     if rejects is not None:
-        snapshots.write_snapshot(
+        v = snapshots.write_snapshot(
             incoming.where(null_cond), rejects, mode="overwrite", metadata={"reason": "null key"}
         )
+        nulls = snapshots.commit_record(spark, rejects, v).num_output_rows
     loadable = incoming.where(~null_cond)
     current = snapshots.read_snapshot(spark, table, record.version)
     merged = merge(current, loadable, key)
-    meta = {"operation": "UPSERT", "rejected_rows": str(nulls)}
+    meta = {"operation": "UPSERT", "rejected_rows": "" if nulls is None else str(nulls)}
     meta.update(metadata or {})
     version = snapshots.write_snapshot(
         merged,
@@ -141,7 +148,8 @@ def upsert(
         before_commit=before_commit,
     )
     table_rows = snapshots.commit_record(spark, table, version).num_output_rows
-    return LoadResult(version=version, loaded_rows=total - nulls, rejected_rows=nulls, table_rows=table_rows)
+    loaded = None if total is None or nulls is None else total - nulls
+    return LoadResult(version=version, loaded_rows=loaded, rejected_rows=nulls, table_rows=table_rows)
 
 
 def lookup(df: DataFrame, **key_values) -> DataFrame:
