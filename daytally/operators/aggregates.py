@@ -29,8 +29,16 @@ def sum_by(df: DataFrame, keys: Sequence[str], value: str = "amount", out: str =
     return df.groupBy(*keys).agg(F.sum(F.col(value).cast("double")).alias(out))
 
 
-def kept_transactions(raw: DataFrame) -> DataFrame:
-    """The latest copy of each transaction id, kept when its amount is positive."""
+def kept_transactions(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest copy of each transaction id, kept when its amount is positive.
+
+    With ``columns``, only those columns (plus the id, batch_id and amount) are carried
+    through the deduplication shuffle and used to break ties; results computed from those
+    columns are the same, and the scan reads nothing else.
+    """
+    if columns is not None:
+        wanted = ["transaction_id", "batch_id", "amount"] + [c for c in columns if c not in ("transaction_id", "batch_id", "amount")]
+        raw = raw.select(*wanted)
     return keep_positive(latest_copy(raw))
 
 
@@ -41,7 +49,7 @@ def daily_totals(kept: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def transform(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     """Dedup, validate and sum raw rows into daily customer totals."""
-    return daily_totals(kept_transactions(raw), tz=tz)
+    return daily_totals(kept_transactions(raw, ["customer_id", "timestamp"]), tz=tz)
 
 
 def finite_daily_rows(daily: DataFrame) -> DataFrame:
