@@ -201,8 +201,12 @@ def serving_export_by_date(spark: SparkSession, tables: str) -> DataFrame:
     t = _load_txn_raw(spark, tables, root)
     load_table(spark, t["daily"], t["serving"], t["rejects"])
     export = f"{root}/export"
+    table = serving.read_table(spark, t["serving"])
+    # Range partitioning gives each task a contiguous (date, customer) range: a few files per
+    # date folder, each sorted by customer, instead of one file per task and date.
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     snapshots.write_snapshot(
-        serving.read_table(spark, t["serving"]),
+        table.repartitionByRange(parts, "transaction_date", "customer_id"),
         export,
         mode="overwrite",
         partition_by=["transaction_date"],
