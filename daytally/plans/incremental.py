@@ -6,9 +6,16 @@ delivery so far, and upserts them into the serving table. Progress is durable in
 records themselves:
 
 - a raw version records the delivery it appended, so a delivery is never appended twice;
+- a daily totals version records the delivery it is current through;
 - a serving version records the delivery whose totals it loaded, so a restart skips every
   delivery up to the last one fully applied and redoes an unfinished one.
 
+Once the history is large (at least ``refresh_min_rows`` rows and eight times the delivery),
+totals are refreshed rather than recomputed: only keys that the delivery's ids can change are
+recomputed from the history (``operators.refresh``), so the work per delivery does not include
+a shuffle of the whole history. Below that size a full recomputation costs fewer Spark jobs.
+Row counts come from the version records, so the choice costs no extra pass.
+
 Every write is published by its record alone, so a stop in the middle of a write leaves
 nothing visible, and running the job again with the same arguments ends exactly where an
 uninterrupted run ends.
@@ -21,10 +28,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daytally.operators.refresh import refresh_totals
 from daytally.plans.loads import load_table, tables_under, transform_table
 from daytally.plans.sql import KEPT_CTE
 from daytally.schemas import DAILY_KEY, SERVING_SCHEMA
-from daytally.session import new_workspace
+from daytally.session import checkpoint_root, new_workspace
 from daytally.sources import serving, snapshots
 from daytally.sources.tables import read_raw, read_served
 
@@ -54,19 +62,63 @@ def last_applied_delivery(spark: SparkSession, serving_table: str) -> int | None
     return int(b) if b is not None else None
 
 
+REFRESH_MIN_ROWS = 5_000_000
+
+
+def refresh_daily(
+    spark: SparkSession,
+    raw_table: str,
+    daily_table: str,
+    batch_id: int,
+    before_commit=None,
+    refresh_min_rows: int = REFRESH_MIN_ROWS,
+) -> int:
+    """Write the daily totals through delivery ``batch_id`` as a new version of ``daily_table``.
+
+    Reuses a version already current through this delivery (a restart after its commit).
+    Refreshes the previous version when the history is large enough, else computes the
+    totals in full.
+    """
+    latest = snapshots.latest_version(spark, daily_table)
+    previous = None
+    if latest is not None:
+        record = snapshots.commit_record(spark, daily_table, latest)
+        through = record.metadata.get("through_batch")
+        if through is not None and int(through) == batch_id:
+            return latest
+        previous = snapshots.read_snapshot(spark, daily_table, latest)
+    raw_record = snapshots.commit_record(spark, raw_table)
+    large = raw_record.total_rows >= max(refresh_min_rows, 8 * raw_record.num_output_rows)
+    if previous is None or not large:
+        return transform_table(
+            spark, raw_table, daily_table, metadata={"through_batch": str(batch_id)}, before_commit=before_commit
+        )
+    history = snapshots.read_snapshot(spark, raw_table)
+    checkpoint_root(spark)
+    return snapshots.write_snapshot(
+        refresh_totals(previous, history, batch_id),
+        daily_table,
+        mode="overwrite",
+        metadata={"stage": "transform", "through_batch": str(batch_id), "unique_key": ",".join(DAILY_KEY)},
+        before_commit=before_commit,
+    )
+
+
 def apply_deliveries(
     spark: SparkSession,
     deliveries: DataFrame,
     root: str,
     initial_serving: DataFrame | None = None,
     on_step: Step | None = None,
+    refresh_min_rows: int = REFRESH_MIN_ROWS,
 ) -> DataFrame:
     """Apply every delivery in ``deliveries`` (rows with a ``batch_id``) in ascending order.
 
     ``root`` holds the raw, daily, serving and rejects tables; the serving table is created
     from ``initial_serving`` on first use. ``on_step`` is called with a label before each
     commit ('append:<b>', 'transform:<b>', 'load:<b>') and after each delivery ('done:<b>');
-    it may raise to stop the job. Returns the serving table.
+    it may raise to stop the job. ``refresh_min_rows`` sets the history size from which totals
+    are refreshed instead of recomputed. Returns the serving table.
     """
     t = tables_under(root)
     step = on_step or (lambda label: None)
@@ -85,12 +137,13 @@ def apply_deliveries(
                 metadata={"stage": "append", "batch_id": str(b)},
                 before_commit=lambda _d, b=b: step(f"append:{b}"),
             )
-        transform_table(
+        refresh_daily(
             spark,
             t["raw"],
             t["daily"],
-            metadata={"through_batch": str(b)},
+            b,
             before_commit=lambda _d, b=b: step(f"transform:{b}"),
+            refresh_min_rows=refresh_min_rows,
         )
         load_table(
             spark,

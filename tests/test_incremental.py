@@ -7,13 +7,27 @@ import math
 from daytally.plans.incremental import StopRequested, apply_deliveries
 from daytally.sources import snapshots
 from daytally.sources.tables import read_raw, read_served
-from tests.compare import data_dir
+from tests.compare import data_dir, normalize
 
 
 def state(df):
     return sorted((r[0], r[1], "NaN" if r[2] is not None and math.isnan(r[2]) else r[2]) for r in df.collect())
 
 
+def test_refreshed_totals_equal_recomputed_totals(spark, scratch):
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        raw, served = read_raw(spark, folder), read_served(spark, folder)
+        full = state(apply_deliveries(spark, raw, f"{scratch}/{scale}-full", initial_serving=served))
+        refreshed = state(
+            apply_deliveries(spark, raw, f"{scratch}/{scale}-refresh", initial_serving=served, refresh_min_rows=0)
+        )
+        assert refreshed == full
+        daily_full = snapshots.read_snapshot(spark, f"{scratch}/{scale}-full/daily")
+        daily_refresh = snapshots.read_snapshot(spark, f"{scratch}/{scale}-refresh/daily")
+        assert normalize(daily_full.collect(), 6) == normalize(daily_refresh.collect(), 6)
+
+
 def test_stop_anywhere_then_resume(spark, scratch):
     folder = data_dir("sf0.001")
     raw, served = read_raw(spark, folder), read_served(spark, folder)
@@ -28,12 +42,13 @@ def test_stop_anywhere_then_resume(spark, scratch):
                 raise StopRequested(at)
 
         try:
-            apply_deliveries(spark, raw, root, initial_serving=served, on_step=stop)
+            apply_deliveries(spark, raw, root, initial_serving=served, on_step=stop, refresh_min_rows=0)
             stopped = False
         except StopRequested:
             stopped = True
         assert stopped, label
-        assert state(apply_deliveries(spark, raw, root, initial_serving=served)) == expected, label
+        resumed = apply_deliveries(spark, raw, root, initial_serving=served, refresh_min_rows=0)
+        assert state(resumed) == expected, label
         appended = [
             snapshots.commit_record(spark, f"{root}/raw", v).metadata.get("batch_id")
             for v in snapshots.versions(spark, f"{root}/raw")
