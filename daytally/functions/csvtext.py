@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 _FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 FIVE_FIELDS = "^" + ",".join([_FIELD] * 5) + r"\z"
 ANY_FIELDS = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
-_QUOTED_RUN = r'"(?:[^"]++|"")*+"'
 
 AMOUNT_PATTERN = r"^\s*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\s*\z"
 TIMESTAMP_PATTERN = (
@@ -49,12 +48,6 @@ def strip_bom(line: Column) -> Column:
     return F.regexp_replace(line, "^﻿", "")
 
 
-def field_count(text: Column) -> Column:
-    """Number of comma-separated fields, counting commas outside quoted runs."""
-    outside = F.regexp_replace(text, _QUOTED_RUN, "")
-    return F.length(F.regexp_replace(outside, "[^,]", "")) + F.lit(1)
-
-
 def unquote(raw: Column) -> Column:
     """Field text with its quotes removed and doubled quotes unescaped; empty text is null."""
     body = F.substring(raw, F.lit(2), F.length(raw) - F.lit(2))
@@ -62,11 +55,6 @@ def unquote(raw: Column) -> Column:
     return F.when(value != F.lit(""), value)
 
 
-def split_five(text: Column) -> list[Column]:
-    """The five unquoted field values of a line, each null if empty or if the line is malformed."""
-    return [unquote(F.regexp_extract(text, FIVE_FIELDS, i + 1)) for i in range(5)]
-
-
 def has_five_fields(text: Column) -> Column:
     return F.coalesce(text.rlike(FIVE_FIELDS), F.lit(False))
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-TRANSACTION_COLUMNS = ["transaction_id", "customer_id", "amount", "timestamp", "merchant"]
-
 # The five fields of a delivered transaction record.
 TRANSACTION_SCHEMA = T.StructType(
     [
