@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daytally.plans import incremental, loads, quality, reports, serving_checks, sketches
+from daytally.plans import blocks, incremental, loads, quality, reports, serving_checks, sketches
 from tests.compare import assert_same, data_dir
 
 CASES = [
@@ -47,6 +47,12 @@ CASES = [
     (loads.csv_export, loads.CSV_EXPORT_SQL),
     (incremental.incremental_batch_run, incremental.INCREMENTAL_BATCH_RUN_SQL),
     (incremental.resume_drill, incremental.RESTART_AFTER_STOP_SQL),
+    (blocks.positive_amounts, blocks.POSITIVE_AMOUNTS_SQL),
+    (blocks.with_transaction_date, blocks.WITH_TRANSACTION_DATE_SQL),
+    (blocks.latest_copies, blocks.LATEST_COPIES_SQL),
+    (blocks.serving_typed_totals, blocks.SERVING_TYPED_TOTALS_SQL),
+    (blocks.snapshot_overwrite, blocks.SNAPSHOT_OVERWRITE_SQL),
+    (blocks.snapshot_scan, blocks.SNAPSHOT_SCAN_SQL),
 ]
 
 
