@@ -29,6 +29,10 @@ from pyspark.sql import functions as F
 _FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 FIVE_FIELDS = "^" + ",".join([_FIELD] * 5) + r"\z"
 ANY_FIELDS = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
+# One field at a time, starting the line or following a comma: splits a line already known to
+# match FIVE_FIELDS. The comma is looked behind rather than consumed, so a leading empty field
+# (a zero-length match) does not hide the field after it.
+FIELD_TOKEN = "(?:^|(?<=,))" + _FIELD
 
 AMOUNT_PATTERN = r"^\s*(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\s*\z"
 TIMESTAMP_PATTERN = (

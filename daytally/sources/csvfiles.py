@@ -63,20 +63,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     'blank' or 'data'), the five typed fields and ``reason`` (null when a data line parses,
     else 'bad_quoting', 'field_count', 'bad_amount' or 'bad_timestamp').
 
-    The work is split into projections that each evaluate every regular expression once.
+    The work is split into projections that each evaluate every regular expression once: a
+    line is matched against the five-field shape, a matching line is split into its fields in
+    one more pass, and only lines that do not match are checked for their quoting. When the
+    input has fewer partitions than the cluster has cores (one small file), the lines are
+    spread out first, since parsing is the costly step.
     """
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
     text = csvtext.strip_cr(F.col("line"))
-    stage1 = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        text.alias("_text"),
-    ).select(
-        "*",
-        csvtext.is_well_quoted(F.col("_text")).alias("_quoted"),
-        csvtext.has_five_fields(F.col("_text")).alias("_five"),
-        *[F.regexp_extract("_text", csvtext.FIVE_FIELDS, i + 1).alias(f"_raw{i}") for i in range(5)],
+    stage0 = lines.select("file_name", "line_no", "line", text.alias("_text")).select(
+        "*", csvtext.has_five_fields(F.col("_text")).alias("_five")
     )
+    stage1 = stage0.select(
+        "*",
+        F.when(F.col("_five"), F.lit(True)).otherwise(csvtext.is_well_quoted(F.col("_text"))).alias("_quoted"),
+        F.when(F.col("_five"), F.regexp_extract_all("_text", F.lit(csvtext.FIELD_TOKEN), 1)).alias("_fields"),
+    ).select("*", *[F.coalesce(F.col("_fields")[i], F.lit("")).alias(f"_raw{i}") for i in range(5)])
     stage2 = stage1.select(
         "file_name",
         "line_no",

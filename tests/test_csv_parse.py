@@ -116,6 +116,8 @@ ODD_LINES = [
     "a17,C1,5,2026-03-01T10:00:00+19:00,M",
     'a18,C1,5,2026-03-01T10:00:00Z,""',
     "a19,C1,5,2026-03-01T10:00:00.,M",
+    ",C1,5,2026-03-01T10:00:00Z,M",
+    '"",",",5,2026-03-01T10:00:00Z,',
 ]
 
 
