@@ -2,8 +2,10 @@
 
 The table is a versioned table whose record declares a composite key. Loads upsert: a key in
 the incoming rows takes the incoming value, a key absent from them keeps its row, and nothing
-is deleted. Each load publishes the whole merged table as a new version, so a failed load
-leaves the previous one readable and readers never see half a load.
+is deleted. The serving table keeps one folder per transaction date: a load reads and rewrites
+only the dates its incoming rows touch, and the new version carries every other date's folder
+over. Each load is published as one new version, so a failed load leaves the previous one
+readable and readers never see half a load.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ class LoadResult:
     version: int
     loaded_rows: int | None
     rejected_rows: int | None
-    table_rows: int
+    table_rows: int | None
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -52,10 +54,12 @@ def create_table(
         return False
     fs.mkdirs(spark, table.rstrip("/").rsplit("/", 1)[0] or "/")
     rows = conform(initial, schema) if initial is not None else spark.createDataFrame([], schema)
+    by_date = "transaction_date" in key and "transaction_date" in schema.fieldNames()
     snapshots.write_snapshot(
         rows,
         table,
-        mode="overwrite",
+        mode="replace_partitions" if by_date else "overwrite",
+        partition_by=["transaction_date"] if by_date else (),
         key=list(key),
         schema=schema,
         sort_within=list(key),
@@ -134,20 +138,29 @@ def upsert(
         nulls = snapshots.commit_record(spark, rejects, v).num_output_rows
     loadable = incoming.where(~null_cond)
     current = snapshots.read_snapshot(spark, table, record.version)
-    merged = merge(current, loadable, key)
     meta = {"operation": "UPSERT", "rejected_rows": "" if nulls is None else str(nulls)}
     meta.update(metadata or {})
+    if record.layout == "partition_folders":
+        column = record.partition_by[0]
+        # The distinct partition values of one load: calendar days, a small set.
+        touched = [r[0] for r in loadable.select(column).distinct().collect()]
+        current = current.where(F.col(column).isin(touched)) if touched else current.limit(0)
+        mode, partition_by = "replace_partitions", record.partition_by
+    else:
+        mode, partition_by = "overwrite", ()
     version = snapshots.write_snapshot(
-        merged,
+        merge(current, loadable, key),
         table,
-        mode="overwrite",
+        mode=mode,
+        partition_by=partition_by,
         key=key,
         schema=schema,
         sort_within=key,
         metadata=meta,
         before_commit=before_commit,
     )
-    table_rows = snapshots.commit_record(spark, table, version).num_output_rows
+    recorded = snapshots.commit_record(spark, table, version).total_rows
+    table_rows = recorded if recorded >= 0 else None
     loaded = None if total is None or nulls is None else total - nulls
     return LoadResult(version=version, loaded_rows=loaded, rejected_rows=nulls, table_rows=table_rows)
 
