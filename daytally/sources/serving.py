@@ -2,10 +2,14 @@
 
 The table is a versioned table whose record declares a composite key. Loads upsert: a key in
 the incoming rows takes the incoming value, a key absent from them keeps its row, and nothing
-is deleted. The serving table keeps one folder per transaction date: a load reads and rewrites
-only the dates its incoming rows touch, and the new version carries every other date's folder
-over. Each load is published as one new version, so a failed load leaves the previous one
-readable and readers never see half a load.
+is deleted. Each load is published as one new version, so a failed load leaves the previous
+one readable and readers never see half a load.
+
+By default a load rewrites the whole table, sorted by key within each file. A table created
+with ``partition_by_date=True`` keeps one folder per transaction date instead: a load then
+reads and rewrites only the dates its incoming rows touch and carries the other folders over.
+That bounds the work of a load when the table spans many more dates than a load touches; when
+a load touches most dates, the whole-table rewrite takes fewer Spark jobs.
 """
 
 from __future__ import annotations
@@ -44,6 +48,7 @@ def create_table(
     schema: T.StructType = SERVING_SCHEMA,
     key: Sequence[str] = DAILY_KEY,
     initial: DataFrame | None = None,
+    partition_by_date: bool = False,
 ) -> bool:
     """Create the keyed table with its declared key if it does not exist.
 
@@ -54,7 +59,10 @@ def create_table(
         return False
     fs.mkdirs(spark, table.rstrip("/").rsplit("/", 1)[0] or "/")
     rows = conform(initial, schema) if initial is not None else spark.createDataFrame([], schema)
-    by_date = "transaction_date" in key and "transaction_date" in schema.fieldNames()
+    by_date = partition_by_date and "transaction_date" in key and "transaction_date" in schema.fieldNames()
+    if by_date and initial is not None:
+        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.repartitionByRange(parts, "transaction_date", *[k for k in key if k != "transaction_date"])
     snapshots.write_snapshot(
         rows,
         table,
@@ -140,16 +148,21 @@ def upsert(
     current = snapshots.read_snapshot(spark, table, record.version)
     meta = {"operation": "UPSERT", "rejected_rows": "" if nulls is None else str(nulls)}
     meta.update(metadata or {})
+    merged = None
     if record.layout == "partition_folders":
         column = record.partition_by[0]
         # The distinct partition values of one load: calendar days, a small set.
         touched = [r[0] for r in loadable.select(column).distinct().collect()]
         current = current.where(F.col(column).isin(touched)) if touched else current.limit(0)
         mode, partition_by = "replace_partitions", record.partition_by
+        # Range partitioning on (date, rest of key) gives each task a contiguous slice: about
+        # one file per date, while a very large date is still split across tasks.
+        rest = [k for k in key if k != column]
+        merged = merge(current, loadable, key).repartitionByRange(max(1, len(touched)), column, *rest)
     else:
         mode, partition_by = "overwrite", ()
     version = snapshots.write_snapshot(
-        merge(current, loadable, key),
+        merged if merged is not None else merge(current, loadable, key),
         table,
         mode=mode,
         partition_by=partition_by,

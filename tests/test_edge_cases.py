@@ -109,9 +109,9 @@ def test_keep_one_prefers_nan_over_numbers_and_numbers_over_null(spark):
     assert got["a"] != got["a"] and got["b"] == 1.0
 
 
-def _serving(spark, scratch):
+def _serving(spark, scratch, by_date=False):
     table = f"{scratch}/ns/serving"
-    assert serving.create_table(spark, table, SERVING_SCHEMA, DAILY_KEY)
+    assert serving.create_table(spark, table, SERVING_SCHEMA, DAILY_KEY, partition_by_date=by_date)
     return table
 
 
@@ -123,11 +123,12 @@ def _state(spark, table):
     return {(r[0], r[1]): r[2] for r in serving.read_table(spark, table).collect()}
 
 
-def test_upsert_sequence(spark, scratch):
+@pytest.mark.parametrize("by_date", [False, True])
+def test_upsert_sequence(spark, scratch, by_date):
     """First load, idempotent reload, replace and insert keeping absent keys, empty load, refusals."""
     d = dt.date(2024, 1, 1)
     k1, k2, k3 = ("C1", d), ("C2", d), ("C3", d)
-    table = _serving(spark, scratch)
+    table = _serving(spark, scratch, by_date)
     serving.upsert(spark, table, _incoming(spark, [(*k1, 10.0), (*k2, 20.0)]))
     assert _state(spark, table) == {k1: 10.0, k2: 20.0}
     serving.upsert(spark, table, _incoming(spark, [(*k1, 10.0), (*k2, 20.0)]))
@@ -152,3 +153,17 @@ def test_create_table_leaves_existing_table(spark, scratch):
     assert not serving.create_table(spark, table, SERVING_SCHEMA, DAILY_KEY)
     assert len(_state(spark, table)) == 1
     assert snapshots.commit_record(spark, table).key == DAILY_KEY
+
+
+def test_date_folders_rewrite_only_touched_dates(spark, scratch):
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    table = _serving(spark, scratch, by_date=True)
+    serving.upsert(spark, table, _incoming(spark, [("C1", d1, 1.0), ("C1", d2, 2.0)]))
+    first = snapshots.commit_record(spark, table).data_dirs
+    serving.upsert(spark, table, _incoming(spark, [("C2", d2, 3.0)]))
+    second = snapshots.commit_record(spark, table).data_dirs
+    assert len(first) == len(second) == 2
+    assert [d for d in first if "2024-01-01" in d] == [d for d in second if "2024-01-01" in d]
+    assert [d for d in first if "2024-01-02" in d] != [d for d in second if "2024-01-02" in d]
+    assert _state(spark, table) == {("C1", d1): 1.0, ("C1", d2): 2.0, ("C2", d2): 3.0}
+    assert sorted(r.transaction_date for r in serving.read_table(spark, table).where("transaction_date = '2024-01-01'").collect()) == [d1]
