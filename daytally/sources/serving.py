@@ -148,7 +148,6 @@ def upsert(
     current = snapshots.read_snapshot(spark, table, record.version)
     meta = {"operation": "UPSERT", "rejected_rows": "" if nulls is None else str(nulls)}
     meta.update(metadata or {})
-    merged = None
     if record.layout == "partition_folders":
         column = record.partition_by[0]
         # The distinct partition values of one load: calendar days, a small set.
@@ -161,8 +160,9 @@ def upsert(
         merged = merge(current, loadable, key).repartitionByRange(max(1, len(touched)), column, *rest)
     else:
         mode, partition_by = "overwrite", ()
+        merged = merge(current, loadable, key)
     version = snapshots.write_snapshot(
-        merged if merged is not None else merge(current, loadable, key),
+        merged,
         table,
         mode=mode,
         partition_by=partition_by,
