@@ -8,15 +8,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import exact_dedup, line_dedup, mixing, packing, simhash
+from daytally.llm import exact_dedup, html, line_dedup, lm_scoring, minhash, mixing, packing, quality, simhash, suffix_dedup
 from daytally.session import new_workspace
 
 #: Ends every tokenized document.
 END_ID = 2
 SEQUENCE_TOKENS = 4096
+#: Documents scored below this quality are rejected.
+LEAST_QUALITY = 0.3
 
 
 def word_tokenizer() -> str:
@@ -28,6 +30,11 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4096 tokens."""
     folder = new_workspace(spark, "packing")
@@ -60,3 +67,43 @@ def close_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Documents replicated so that small sources gain and the largest lose weight."""
     return mixing.mix_sources(_documents(spark, tables))
+
+
+def likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of each document under models that learned from four fifths of them."""
+    return lm_scoring.score_documents(_documents(spark, tables), held_out=_fold(5) == 1)
+
+
+def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of each document and of an edited version, and how alike they are."""
+    compared = minhash.edited_likeness(_documents(spark, tables))
+    return compared.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def labelled_texts(docs: DataFrame, tables: str) -> DataFrame:
+    """Texts of the documents with a quality label, with their doc_id."""
+    labels = docs.sparkSession.read.parquet(f"{tables}/labels.parquet")
+    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of each document as judged by a classifier fitted to four fifths of the labels."""
+    docs = _documents(spark, tables)
+    held_out = _fold(5) == 0
+    net = quality.fit_on(labelled_texts(docs, tables).filter(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), net)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of each web page."""
+    texts = html.extract_main_text(spark.read.parquet(f"{tables}/pages.parquet"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses to passages of 100 bytes that occur earlier, and a digest of the rest."""
+    kept = suffix_dedup.drop_repeated_passages(_documents(spark, tables), width=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
