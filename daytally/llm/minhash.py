@@ -146,7 +146,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
         .withColumn("n_chars", n_chars.cast("long"))
         .withColumn("fingerprint", fingerprint(F.col("text")))
         .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
-        .withColumn("_next_print", F.lead("fingerprint").over(order))
+        .withColumn("_next_print", fingerprint(F.col("_next")))
     )
     return printed.filter("not guest").select(
         "doc_id",
