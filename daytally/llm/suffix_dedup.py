@@ -38,30 +38,48 @@ def _runs(width: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Runs of all texts. Of runs equal within a task, only the earliest so far is compared further."""
         earliest: dict[tuple[int, int], tuple[int, int, int]] = {}
+        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
+            grams: list[int] = []
+            contexts: list[int] = []
+            copies: list[int] = []
+            found = [np.empty((3, 0), np.int64)]
+            sizes = []
             for doc_id, mark, text in zip(batch["doc_id"], batch["mark"], batch["text"]):
                 raw = text.encode()
-                at, first, last = anchors(np.frombuffer(raw, np.uint8), width)
-                if not len(at):
-                    continue
-                grams = [xxhash.xxh3_64_intdigest(raw[a : a + GRAM]) - (1 << 63) for a in at.tolist()]
-                contexts = [
-                    xxhash.xxh3_64_intdigest(raw[f : l + width], a - f) - (1 << 63)
-                    for a, f, l in zip(at.tolist(), first.tolist(), last.tolist())
-                ]
+                runs = np.stack(anchors(np.frombuffer(raw, np.uint8), width))
+                found.append(runs)
+                sizes.append(runs.shape[1])
+                for at, first, last in runs.T.tolist():
+                    gram, context = key = digest(raw[at : at + GRAM]), digest(raw[first : last + width], at - first)
+                    here = (doc_id, mark, first)
+                    known = earliest.setdefault(key, here)
+                    if known < here:
+                        copies.append(len(grams))
+                    elif here < known:
+                        earliest[key] = here
+                    grams.append(gram)
+                    contexts.append(context)
                 if len(earliest) > _REMEMBERED:
                     earliest.clear()
-                known = np.zeros(len(at), bool)
-                for i, key in enumerate(zip(grams, contexts)):
-                    here = (doc_id, mark, int(first[i]))
-                    known[i] = earliest.setdefault(key, here) < here
-                    if here < earliest[key]:
-                        earliest[key] = here
-                runs = {"gram": grams, "context": contexts, "doc_id": doc_id, "mark": mark, "start": first}
-                frame = pd.DataFrame(runs | {"strings": last - first + 1, "lead": at - first})
-                frame.loc[known, "lead"] = -1  # goes whole
-                frame.loc[known, "gram"] = np.asarray(contexts)[known] ^ doc_id  # spreads many copies over all tasks
-                yield frame
+            at, first, last = np.concatenate(found, 1)
+            frame = pd.DataFrame(
+                {
+                    "gram": np.array(grams, np.uint64).view(np.int64),
+                    "context": np.array(contexts, np.uint64).view(np.int64),
+                    "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
+                    "mark": np.repeat(batch["mark"].to_numpy(), sizes),
+                    "start": first,
+                    "strings": last - first + 1,
+                    "lead": at - first,
+                }
+            )
+            goes = np.zeros(len(frame), bool)
+            goes[copies] = True
+            frame["lead"] = frame["lead"].mask(goes, -1)
+            # Copies found here are done; their keys only spread them over all tasks.
+            frame["gram"] = frame["gram"].mask(goes, frame["context"] ^ frame["doc_id"])
+            yield frame
 
     return find
 
