@@ -16,7 +16,9 @@ def utc_day(ts: Column) -> Column:
     ``spark.sql.session.timeZone``: 23:59:59.999999Z stays on its day and midnight opens
     the next one.
     """
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(ts), F.lit(MICROS_PER_DAY)
+    # The difference is a whole number of days, so the division is exact in every year.
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
 
 
 def day_in_zone(ts: Column, zone: str) -> Column:

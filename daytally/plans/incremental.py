@@ -8,7 +8,8 @@ records themselves:
 - a raw version records the delivery it appended, so a delivery is never appended twice;
 - a daily totals version records the delivery it is current through;
 - a serving version records the delivery whose totals it loaded, so a restart skips every
-  delivery up to the last one fully applied and redoes an unfinished one.
+  delivery already applied and redoes an unfinished one. A delivery that arrives after a later
+  one is applied when it comes.
 
 Once the history is large (at least ``refresh_min_rows`` rows and eight times the delivery),
 totals are refreshed rather than recomputed: only keys that the delivery's ids can change are
@@ -53,13 +54,10 @@ def appended_deliveries(spark: SparkSession, raw_table: str) -> set[int]:
     return out
 
 
-def last_applied_delivery(spark: SparkSession, serving_table: str) -> int | None:
-    """The latest delivery whose totals were loaded into the serving table."""
-    v = snapshots.latest_version(spark, serving_table)
-    if v is None:
-        return None
-    b = snapshots.commit_record(spark, serving_table, v).metadata.get("applied_batch")
-    return int(b) if b is not None else None
+def applied_deliveries(spark: SparkSession, serving_table: str) -> set[int]:
+    """Deliveries whose totals were loaded into the serving table."""
+    records = (snapshots.commit_record(spark, serving_table, v) for v in snapshots.versions(spark, serving_table))
+    return {int(r.metadata["applied_batch"]) for r in records if "applied_batch" in r.metadata}
 
 
 REFRESH_MIN_ROWS = 5_000_000
@@ -124,10 +122,10 @@ def apply_deliveries(
     step = on_step or (lambda label: None)
     serving.create_table(spark, t["serving"], SERVING_SCHEMA, DAILY_KEY, initial=initial_serving)
     batch_ids = [int(r[0]) for r in deliveries.select("batch_id").distinct().orderBy("batch_id").collect()]
-    done = last_applied_delivery(spark, t["serving"])
+    done = applied_deliveries(spark, t["serving"])
     appended = appended_deliveries(spark, t["raw"])
     for b in batch_ids:
-        if done is not None and b <= done:
+        if b in done:
             continue
         if b not in appended:
             snapshots.write_snapshot(

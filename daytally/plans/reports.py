@@ -6,6 +6,8 @@ each transaction id (highest batch_id, then greatest amount) whose amount is pos
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,7 +216,7 @@ def audit_sample(spark: SparkSession, tables: str, rate: float = 0.01) -> DataFr
     only the sampled fraction of rows is shuffled.
     """
     raw = read_raw(spark, tables)
-    threshold = int(rate * TWO_POW_32)
+    threshold = math.ceil(rate * TWO_POW_32)
     sampled = raw.where(F.col("transaction_id").isNotNull() & (md5_prefix32(F.col("transaction_id")) < F.lit(threshold)))
     return keep_positive(latest_copy(sampled))
 
@@ -268,18 +270,22 @@ def _totals_with_exact_sum(kept: DataFrame, out: str) -> DataFrame:
     """Daily totals plus an exact decimal sum, so equal sets of amounts compare equal.
 
     A double sum depends on the order of its terms, which differs between two aggregations;
-    the decimal sum of the same amounts does not. Non-finite totals compare as doubles.
+    the decimal sum of the same amounts does not. Totals that are not finite, or too large for a
+    decimal, compare as doubles.
     """
     day = agg.with_day(kept.select("customer_id", "timestamp", "amount"))
+    exact = F.when(is_finite(F.col("amount")), F.col("amount").try_cast("decimal(38,18)"))
+    too_large = F.count_if(is_finite(F.col("amount")) & exact.isNull())
     return day.groupBy("customer_id", "transaction_date").agg(
         F.sum("amount").alias(out),
-        F.sum(F.when(is_finite(F.col("amount")), F.col("amount").cast("decimal(38,18)"))).alias(f"{out}_exact"),
+        F.when(too_large == 0, F.try_sum(exact)).alias(f"{out}_exact"),
     )
 
 
 def _same_total(a: str, b: str) -> F.Column:
     finite = is_finite(F.col(a)) & is_finite(F.col(b))
-    return F.when(finite, F.col(f"{a}_exact") == F.col(f"{b}_exact")).otherwise(F.col(a).eqNullSafe(F.col(b)))
+    exact = F.when(finite, F.col(f"{a}_exact") == F.col(f"{b}_exact"))
+    return F.coalesce(exact, F.col(a).eqNullSafe(F.col(b)))
 
 
 def first_arrival_totals(raw: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_new_file(spark: SparkSession, tmp_path: str, final_path: str, text: str) -> bool:
+def write_new_file(
+    spark: SparkSession, tmp_path: str, final_path: str, text: str, modified_ms: int | None = None
+) -> bool:
     """Write ``text`` to a hidden temporary file, then rename it to ``final_path``.
 
     Returns False, leaving the temporary file, when ``final_path`` already exists: the
@@ -53,6 +55,8 @@ def write_new_file(spark: SparkSession, tmp_path: str, final_path: str, text: st
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if modified_ms is not None:
+        fs.setTimes(tmp, modified_ms, -1)
     final = _path(spark, final_path)
     if fs.exists(final):
         return False
