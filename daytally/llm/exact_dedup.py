@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from daytally.llm.text import WHITE_SPACE_RUN, filled
 from daytally.session import new_workspace
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without space set aside in advance, which would cost megabytes a partition.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -51,8 +54,9 @@ def record_digests(spark: SparkSession, path: str, folder: str, digest: Callable
     Returns one row per digest: digest, kept (id and place of the document that stays) and the
     number of documents. A call that was interrupted can be repeated.
     """
-    earlier = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    earlier = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
@@ -71,10 +75,11 @@ def record_digests(spark: SparkSession, path: str, folder: str, digest: Callable
         )
         query.awaitTermination()
     finally:
-        if earlier is None:
-            spark.conf.unset(_STATE_STORE)
-        else:
-            spark.conf.set(_STATE_STORE, earlier)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     schema = "digest binary, kept struct<less int, no_id boolean, doc_id bigint, place struct<file_path string, row_index bigint>>, n_docs bigint, part int"
     changes = spark.read.schema(schema).parquet(f"{folder}/digests")
     return changes.groupBy("digest").agg(F.max_by("kept", "part").alias("kept"), F.max("n_docs").alias("n_docs"))
@@ -101,7 +106,8 @@ def copy_groups(spark: SparkSession, path: str, digest: Callable[[Column], Colum
     alone, several = members.filter("n_docs = 1"), members.filter("n_docs > 1")
 
     texts = docs.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("place"), normalised(F.col("text")).alias("body"))
-    bodies = texts.join(several, "place")
+    texts.join(several, "place").write.parquet(f"{folder}/bodies")  # read twice
+    bodies = spark.read.parquet(f"{folder}/bodies")
     stays = bodies.filter(F.col("place") == F.col("kept.place")).select(F.col("place").alias("kept_place"), F.col("body").alias("kept_body"))
     compared = bodies.join(stays, F.col("kept.place") == F.col("kept_place"))
     same = F.col("body") == F.col("kept_body")
