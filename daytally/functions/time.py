@@ -31,3 +31,11 @@ def day_in_zone(ts: Column, zone: str) -> Column:
 def utc_hour(ts: Column) -> Column:
     """The UTC hour of day, 0 to 23."""
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def utc_text(ts: Column) -> Column:
+    """An instant as UTC text with six fraction digits, such as 2024-05-01T09:30:00.000000Z."""
+    micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY))
+    part = lambda unit, size, width: F.lpad((F.floor(micros / F.lit(unit)) % size).cast("string"), width, "0")
+    clock = F.concat_ws(":", part(MICROS_PER_HOUR, 24, 2), part(60_000_000, 60, 2), part(1_000_000, 60, 2))
+    return F.concat(utc_day(ts).cast("string"), F.lit("T"), clock, F.lit("."), part(1, 1_000_000, 6), F.lit("Z"))

@@ -21,7 +21,7 @@ from daytally.operators.compare import diff_keyed
 from daytally.operators.dedup import latest_event
 from daytally.operators.validate import keep_positive
 from daytally.plans.sql import with_kept
-from daytally.schemas import DAILY_KEY, SERVING_SCHEMA
+from daytally.schemas import DAILY_KEY, RAW_SCHEMA, SERVING_SCHEMA
 from daytally.session import new_workspace
 from daytally.sources import csvfiles, serving, snapshots
 from daytally.sources.tables import read_lines, read_raw, read_served
@@ -219,7 +219,7 @@ def csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export txn_raw as header CSV and read it back with the seven-column schema."""
     folder = f"{new_workspace(spark, 'csv_export')}/export"
     csvfiles.write_csv(read_raw(spark, tables), folder)
-    return csvfiles.read_export(spark, folder)
+    return csvfiles.read_export(spark, folder, RAW_SCHEMA)
 
 
 def csv_inferred_scan(spark: SparkSession, tables: str) -> DataFrame:

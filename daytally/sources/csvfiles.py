@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions import csvtext
+from daytally.functions.time import utc_text
 from daytally.schemas import CSV_HEADER, TRANSACTION_SCHEMA
-from daytally.sources import snapshots
+from daytally.sources import fs
 
-# Writer and reader options that make an export read back unchanged: no trimming, empty
-# strings quoted and nulls unquoted, UTC timestamps with six fraction digits, and records
-# that may span lines.
+# Reader options that give exported values back unchanged: nothing is trimmed, records may span
+# lines, and times are UTC text with six fraction digits.
 EXACT_CSV_OPTIONS = {
     "header": "true",
-    "quoteAll": "false",
-    "escapeQuotes": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
     "multiLine": "true",
@@ -28,6 +28,8 @@ EXACT_CSV_OPTIONS = {
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
+#: Row numbers within a partition are the low bits of ``monotonically_increasing_id``.
+_ROW_BITS = (1 << 33) - 1
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
@@ -40,20 +42,44 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType |
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, folder: str, max_records_per_file: int = 1_000_000) -> int:
-    """Export rows as header CSV that reads back unchanged, replacing the previous export.
+def _header(columns: list[str]) -> str:
+    return ",".join('"' + c.replace('"', '""') + '"' if re.search(r'[,"\s]', c) else c for c in columns)
 
-    The files go to a new folder and become visible together when the export's version is
-    committed; earlier exports are no longer current but stay on disk. Returns the version.
-    """
-    options = dict(EXACT_CSV_OPTIONS)
-    options["maxRecordsPerFile"] = str(max_records_per_file)
-    return snapshots.write_snapshot(df, folder, mode="overwrite", file_format="csv", options=options)
+
+def csv_line(df: DataFrame) -> Column:
+    """Each row as one CSV record: null is empty, empty text is a pair of quotes."""
+    fields = []
+    for f in df.schema.fields:
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.TimestampType):
+            value = utc_text(value)
+        elif isinstance(f.dataType, T.StringType):
+            quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+            value = F.when(value.rlike(r'^\z|^\s|\s\z|[,"\r\n]'), quoted).otherwise(value)
+        fields.append(F.coalesce(value.cast("string"), F.lit("")))
+    return F.concat_ws(",", *fields)
 
 
-def read_export(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
-    """Read the current (or a given) CSV export with its recorded schema."""
-    return snapshots.read_snapshot(spark, folder, version)
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Export rows as header CSV files that read back unchanged, replacing the previous export.
+
+    Each file starts with a header line; a table without rows gives a file without lines. The
+    files are written beside ``folder`` and take its place together. An earlier export is not
+    deleted: it is set aside as ``<folder>.replaced-<id>``.
+    """
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    line = csv_line(df)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)) == 0
+    headed = F.when(first, F.concat(F.lit(_header(df.columns) + "\n"), line)).otherwise(line)
+    staged = f"{folder}.staged-{uuid.uuid4().hex}"
+    df.select(headed.alias("value")).write.option("lineSep", "\n").text(staged)
+    fs.replace_folder(spark, staged, folder)
+
+
+def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read an export with the schema of the rows written."""
+    # An unquoted empty field is read as the null text, which must differ from every real value.
+    return spark.read.options(**EXACT_CSV_OPTIONS, nullValue=uuid.uuid4().hex).schema(schema).csv(folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -78,3 +80,12 @@ def data_files(spark: SparkSession, folder: str) -> tuple[int, int]:
         n += 1
         size += st.getLen()
     return n, size
+
+
+def replace_folder(spark: SparkSession, new: str, folder: str) -> None:
+    """Move the folder ``new`` to ``folder``; what was there moves to ``<folder>.replaced-<id>``."""
+    fs, target = _fs(spark, folder)
+    if fs.exists(target) and not fs.rename(target, _path(spark, f"{folder}.replaced-{uuid.uuid4().hex}")):
+        raise OSError(f"cannot set {folder} aside")
+    if not fs.rename(_path(spark, new), target):
+        raise OSError(f"cannot move {new} to {folder}")
