@@ -1,4 +1,4 @@
-"""Test-input generation: synthetic transactions, injected copies and injected invalid amounts.
+"""Test input made from real rows: injected copies and injected invalid amounts.
 
 Choices come from MD5 draws of the seed and the row's own values (see ``functions.draws``), so
 the same seed picks the same rows on any partitioning. Exactly k rows are chosen without
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.functions.draws import draw
@@ -113,44 +113,3 @@ def inject_invalid(
             for c in df.columns
         ]
     )
-
-
-# Merchant codes of generated transactions.
-GENERATED_MERCHANTS = ["STORE_23", "ONLINE_SHOP", "GAS_STATION", "RESTAURANT", "APP_STORE", "SUPERMARKET"]
-
-
-def generate(spark: SparkSession, n: int, seed: int | str, end_micros: int, days: int = 10) -> DataFrame:
-    """Make n valid transactions over the ``days`` before ``end_micros`` (epoch microseconds).
-
-    Ids are UUID v4 text, customers 'C10000' to 'C99999', amounts 1.00 to 500.00 in cents,
-    merchants from a fixed list. Every field is a draw on (seed, field, row number), so the
-    rows do not depend on partitioning.
-    """
-    ids = spark.range(n).withColumnRenamed("id", "__n")
-
-    def d(field: str) -> Column:
-        return draw(seed, field, F.col("__n"))
-
-    hexes = F.md5(F.concat_ws(":", F.lit(f"{seed}:uuid"), F.col("__n").cast("string")))
-    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(hexes, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
-    uuid = F.concat_ws(
-        "-",
-        F.substring(hexes, 1, 8),
-        F.substring(hexes, 9, 4),
-        F.concat(F.lit("4"), F.substring(hexes, 14, 3)),
-        F.concat(variant, F.substring(hexes, 18, 3)),
-        F.substring(hexes, 21, 12),
-    )
-    span = days * 86_400_000_000
-    merchants = F.array(*[F.lit(m) for m in GENERATED_MERCHANTS])
-    return ids.select(
-        uuid.alias("transaction_id"),
-        F.concat(F.lit("C"), (F.lit(10000) + F.pmod(d("customer"), F.lit(90000))).cast("string")).alias("customer_id"),
-        ((F.lit(100) + F.pmod(d("amount"), F.lit(49901))) / F.lit(100.0)).alias("amount"),
-        F.timestamp_micros(
-            F.lit(end_micros - span)
-            + F.pmod(d("second"), F.lit(days * 86_400)) * F.lit(1_000_000)
-            + F.pmod(d("micro"), F.lit(1_000_000))
-        ).alias("timestamp"),
-        F.element_at(merchants, (F.pmod(d("merchant"), F.lit(len(GENERATED_MERCHANTS))) + 1).cast("int")).alias("merchant"),
-    )

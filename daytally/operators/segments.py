@@ -2,8 +2,8 @@
 
 Features per customer come from one aggregation of the daily totals: active days, mean and
 largest daily total and total spend, log-scaled and standardised. MLlib's k-means refines the
-centres until no centre moves (tolerance 0), that is until assignments settle, or until the
-iteration limit. The feature table has one row per customer and is checkpointed before the
+centres until no centre moves (tolerance 0), that is until assignments settle; a run that has not
+settled within the iteration limit raises an error. The feature table has one row per customer and is checkpointed before the
 iterations so each one reads it rather than recomputing the totals.
 """
 
@@ -27,7 +27,7 @@ def customer_features(daily: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(daily: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 50) -> DataFrame:
+def segment_customers(daily: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Assign each customer to one of k spending segments; segment 0 spends least on average."""
     features = customer_features(daily)
     logged = features.select(
@@ -36,6 +36,8 @@ def segment_customers(daily: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     vectors = VectorAssembler(inputCols=[f"__l_{c}" for c in FEATURES], outputCol="__raw").transform(logged)
     scaled = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True).fit(vectors).transform(vectors)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__features", predictionCol="__cluster").fit(scaled)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"segments have not settled after {max_iter} iterations")
     assigned = model.transform(scaled)
     # Number segments by mean spend per active day so that labels are stable and meaningful.
     centres = (

@@ -7,11 +7,9 @@ narrowing to the serving types, and writing and reading versioned snapshots.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daytally.operators import aggregates as agg
 from daytally.operators.dedup import latest_copy
-from daytally.operators.inject import generate
 from daytally.operators.validate import keep_positive
 from daytally.plans.sql import with_kept
 from daytally.schemas import SERVING_SCHEMA
@@ -80,10 +78,3 @@ def snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SNAPSHOT_SCAN_SQL = "SELECT * FROM txn_raw"
-
-
-def generated_transactions(spark: SparkSession, tables: str, seed: int = 42) -> DataFrame:
-    """As many synthetic valid transactions as txn_raw has rows, over the ten days before its
-    last arrival time."""
-    stats = read_raw(spark, tables).agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("received_at")).alias("end")).first()
-    return generate(spark, int(stats["n"]), seed, int(stats["end"] or 0))

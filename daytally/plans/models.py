@@ -18,9 +18,9 @@ def customer_spend_segments(spark: SparkSession, tables: str, k: int = 4) -> Dat
     return segment_customers(agg.finite_daily_rows(agg.transform(read_raw(spark, tables))), k=k)
 
 
-def daily_spend_forecast(spark: SparkSession, tables: str, window: int = 14) -> DataFrame:
+def daily_spend_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Each customer's forecast total for the day after its last active day."""
-    return next_day_forecast(agg.finite_daily_rows(agg.transform(read_raw(spark, tables))), window)
+    return next_day_forecast(agg.finite_daily_rows(agg.transform(read_raw(spark, tables))))
 
 
 def duplicate_injection(spark: SparkSession, tables: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from daytally.operators.inject import choose_smallest, generate, inject_duplicates, inject_invalid
+from daytally.operators.inject import choose_smallest, inject_duplicates, inject_invalid
 from daytally.sources.tables import read_raw
 from tests.compare import data_dir
 
@@ -67,16 +67,3 @@ def test_choose_smallest_takes_exactly_k(spark):
     got = sorted(r.id for r in choose_smallest(df, "s", 1234, tie=["id"]).collect())
     expect = sorted(sorted(range(5000), key=lambda i: ((i * 7919) % 4096, i))[:1234])
     assert got == expect
-
-
-def test_generated_rows_follow_the_domains(spark):
-    df = generate(spark, 2000, seed=9, end_micros=1_700_000_000_000_000)
-    r = df.agg(
-        F.count(F.lit(1)), F.countDistinct("transaction_id"), F.min("amount"), F.max("amount"),
-        F.min("timestamp"), F.max("timestamp"), F.count_if(~F.col("customer_id").rlike("^C[0-9]{5}$")),
-        F.count_if(~F.col("transaction_id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")),
-    ).first()
-    assert r[0] == 2000 and r[1] == 2000
-    assert 1.0 <= r[2] and r[3] <= 500.0
-    assert r[6] == 0 and r[7] == 0
-    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, generate(spark, 2000, 9, 1_700_000_000_000_000).repartition(3).collect()))
