@@ -106,9 +106,13 @@ class _Reader:
 def _start(docs: DataFrame, lexicon: Lexicon) -> gru.Model:
     """A network trained on a sample of bounded size, drawn by hash."""
     model = gru.new_model(NETWORK_WORDS // gru.CLASS_WORDS, OTHER_CLASSES)
+    draw = F.xxhash64("doc_id", "text")
+    # About twice the texts wanted pass the first test, so partitions send few to the driver.
+    share = min(1.0, 2 * START_TEXTS / max(docs.count(), 1))
+    drawn = docs.filter(F.pmod(draw, F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
     text = filled(F.col("text")).alias("text")
-    small = docs.select(text).filter(F.octet_length("text") <= START_TEXT_BYTES)
-    sample = small.orderBy(F.xxhash64("text")).limit(START_TEXTS).collect()
+    small = drawn.select(text, draw.alias("draw")).filter(F.octet_length("text") <= START_TEXT_BYTES)
+    sample = small.orderBy("draw").limit(START_TEXTS).collect()
     reader, trainer, seen = _Reader(lexicon), gru.Trainer(model), 0
     texts = [reader.read(row["text"])[0] for row in sample]
     while texts and seen < START_TOKENS:
