@@ -47,6 +47,14 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
+def _log_share(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of column ``at`` in each row; overwrites ``logits``."""
+    logits -= logits.max(1, keepdims=True)
+    found = logits[np.arange(len(at)), at]
+    np.exp(logits, out=logits)
+    return found - np.log(logits @ np.ones(logits.shape[1], logits.dtype))
+
+
 def _class_of(model: Model, ids: np.ndarray) -> np.ndarray:
     n = len(model.words)
     return np.where(ids < n * CLASS_WORDS, ids // CLASS_WORDS, ids - n * CLASS_WORDS + n)
@@ -71,10 +79,12 @@ def _targets(model: Model, states: np.ndarray, ids: np.ndarray, slopes: Model |
     """Natural log probability of each target id; with ``slopes``, also the loss's slope by state."""
     inputs = np.concatenate([states, np.ones((len(states), 1), np.float32)], 1)
     classes, rows = _class_of(model, ids), np.arange(len(ids))
-    logs = _softmax(inputs @ model.classes)
-    found = logs[rows, classes]
     back = None
-    if slopes is not None:
+    if slopes is None:
+        found = _log_share(inputs @ model.classes, classes)
+    else:
+        logs = _softmax(inputs @ model.classes)
+        found = logs[rows, classes]
         error = np.exp(logs)
         error[rows, classes] -= 1
         slopes.classes[:] += inputs.T @ error
@@ -85,10 +95,12 @@ def _targets(model: Model, states: np.ndarray, ids: np.ndarray, slopes: Model |
         at = order[ends[c] : ends[c + 1]]
         if not len(at):
             continue
-        words = _softmax(inputs[at] @ model.words[c])
         mine = ids[at] - c * CLASS_WORDS
-        found[at] += words[np.arange(len(at)), mine]
-        if slopes is not None:
+        if slopes is None:
+            found[at] += _log_share(inputs[at] @ model.words[c], mine)
+        else:
+            words = _softmax(inputs[at] @ model.words[c])
+            found[at] += words[np.arange(len(at)), mine]
             error = np.exp(words)
             error[np.arange(len(at)), mine] -= 1
             slopes.words[c] += inputs[at].T @ error
