@@ -168,6 +168,13 @@ def serving_upsert_load(spark: SparkSession, tables: str) -> DataFrame:
     return serving.read_table(spark, t["serving"])
 
 
+def serving_days_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the days of served_totals that txn_raw covers, so that stale totals disappear."""
+    t = _load_txn_raw(spark, tables, new_workspace(spark, "serving_days_rebuild"))
+    serving.rebuild_days(spark, t["serving"], snapshots.read_snapshot(spark, t["daily"]))
+    return serving.read_table(spark, t["serving"])
+
+
 def load_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Label every key of the serving table inserted, updated, unchanged or removed by a load."""
     t = _load_txn_raw(spark, tables, new_workspace(spark, "load_diff"))
@@ -258,6 +265,18 @@ SERVING_UPSERT_LOAD_SQL = with_kept(
     "WITH " + _UPSERTED.strip() + "\nSELECT customer_id, transaction_date, daily_total FROM upserted"
 )
 
+SERVING_DAYS_REBUILD_SQL = with_kept(
+    """
+SELECT customer_id, transaction_date, CAST(daily_total AS FLOAT) AS daily_total FROM daily
+WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+UNION ALL
+SELECT customer_id, transaction_date, daily_total FROM served_totals
+WHERE transaction_date NOT IN (
+  SELECT transaction_date FROM daily WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+)
+"""
+)
+
 SERVING_EXPORT_BY_DATE_SQL = SERVING_UPSERT_LOAD_SQL
 
 RERUN_IDEMPOTENCE_SQL = with_kept(

@@ -397,3 +397,34 @@ def float_narrowing_check(spark: SparkSession, tables: str) -> DataFrame:
     return daily.where(loses_a_cent(F.col("daily_total"))).select(
         "customer_id", "transaction_date", "daily_total", F.col("daily_total").cast("float").alias("served_value")
     )
+
+
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers of each first-purchase day buy again on each later day.
+
+    Every day with a daily total counts as active, whatever the total.
+    """
+    active = agg.transform(read_raw(spark, tables)).dropna(subset=["customer_id", "transaction_date"])
+    first = F.min("transaction_date").over(Window.partitionBy("customer_id"))
+    counts = (
+        active.select("transaction_date", first.alias("cohort_date"))
+        .groupBy("cohort_date", F.datediff("transaction_date", "cohort_date").alias("days_after"))
+        .agg(F.count("*").alias("active_customers"))
+    )
+    # All customers of a cohort are active on its first day.
+    size = F.max(F.when(F.col("days_after") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_date"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+
+
+COHORT_RETENTION_SQL = with_kept(
+    """
+WITH active AS (
+  SELECT customer_id, transaction_date, min(transaction_date) OVER (PARTITION BY customer_id) AS cohort_date
+  FROM daily WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+),
+sizes AS (SELECT cohort_date, count(DISTINCT customer_id) AS cohort_size FROM active GROUP BY 1)
+SELECT cohort_date, CAST(transaction_date - cohort_date AS INTEGER) AS days_after, count(*) AS active_customers,
+       cohort_size, count(*) / cohort_size AS retention
+FROM active JOIN sizes USING (cohort_date) GROUP BY cohort_date, transaction_date, cohort_size
+"""
+)

@@ -178,6 +178,32 @@ def upsert(
     return LoadResult(version=version, loaded_rows=loaded, rejected_rows=nulls, table_rows=table_rows)
 
 
+def rebuild_days(spark: SparkSession, table: str, totals: DataFrame) -> int:
+    """Replace every day that ``totals`` covers by exactly its rows; return the new version.
+
+    Other days keep their rows. Totals with a null key part are left out. Earlier versions stay
+    readable, and a failed rebuild publishes nothing.
+    """
+    record = snapshots.commit_record(spark, table)
+    schema, key = record.struct_schema, record.key or DAILY_KEY
+    rows = conform(totals, schema).dropna(subset=list(key))
+    by_date = record.layout == "partition_folders"
+    if not by_date:
+        current = snapshots.read_snapshot(spark, table, record.version)
+        days = rows.select("transaction_date").distinct()
+        rows = rows.unionByName(current.join(days, "transaction_date", "left_anti"))
+    return snapshots.write_snapshot(
+        rows,
+        table,
+        mode="replace_partitions" if by_date else "overwrite",
+        partition_by=record.partition_by if by_date else (),
+        key=key,
+        schema=schema,
+        sort_within=key,
+        metadata={"operation": "REBUILD DAYS"},
+    )
+
+
 def lookup(df: DataFrame, **key_values) -> DataFrame:
     """Rows whose key columns equal the given values exactly, in transaction_date order."""
     cond = F.lit(True)

@@ -41,6 +41,8 @@ CASES = [
     (loads.daily_totals_transform, loads.DAILY_TOTALS_TRANSFORM_SQL),
     (loads.serving_table_create, loads.SERVING_TABLE_CREATE_SQL),
     (loads.serving_upsert_load, loads.SERVING_UPSERT_LOAD_SQL),
+    (loads.serving_days_rebuild, loads.SERVING_DAYS_REBUILD_SQL),
+    (reports.cohort_retention, reports.COHORT_RETENTION_SQL),
     (loads.load_diff, loads.LOAD_DIFF_SQL),
     (loads.rerun_idempotence, loads.RERUN_IDEMPOTENCE_SQL),
     (loads.serving_export_by_date, loads.SERVING_EXPORT_BY_DATE_SQL),
