@@ -29,8 +29,9 @@ def keep_one(
     key = list(key)
     columns = df.columns
     rest = [c for c in columns if c not in key]
-    pref = [F.col(p) if isinstance(p, str) else p for p in prefer]
-    fields = [p.alias(f"__p{i}") for i, p in enumerate(pref)] + [F.col(c) for c in rest]
+    # A preference given by name is one of the row's own columns, so it is carried only once.
+    fields = [F.col(p) if isinstance(p, str) else p.alias(f"__p{i}") for i, p in enumerate(prefer)]
+    fields += [F.col(c) for c in rest if c not in [p for p in prefer if isinstance(p, str)]]
     best = df.groupBy(*key).agg(F.max(F.struct(*fields)).alias("__best"))
     return best.select(*[F.col(k) for k in key], *[F.col(f"__best.{c}").alias(c) for c in rest]).select(
         *columns
@@ -44,7 +45,7 @@ def latest_copy(df: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 def first_copy(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One row per transaction id: the lowest batch_id, then the greatest amount."""
-    return keep_one(df, [key], prefer=[-F.col("batch_id"), F.col("amount")])
+    return keep_one(df, [key], prefer=[-F.col("batch_id"), "amount"])
 
 
 def latest_event(df: DataFrame, key: str = "transaction_id") -> DataFrame:
