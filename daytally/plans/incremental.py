@@ -1,8 +1,8 @@
 """Delivery-by-delivery loading that can be stopped and resumed.
 
 Deliveries are applied in ascending ``batch_id``. For each one the job appends the delivery to
-the raw table (a new version listing all earlier data), recomputes the daily totals over every
-delivery so far, and upserts them into the serving table. Progress is durable in the table
+the raw table (a new version listing all earlier data), brings the daily totals up to date with it,
+and upserts them into the serving table. Progress is durable in the table
 records themselves:
 
 - a raw version records the delivery it appended, so a delivery is never appended twice;
@@ -11,11 +11,8 @@ records themselves:
   delivery already applied and redoes an unfinished one. A delivery that arrives after a later
   one is applied when it comes.
 
-Once the history is large (at least ``refresh_min_rows`` rows and eight times the delivery),
-totals are refreshed rather than recomputed: only keys that the delivery's ids can change are
-recomputed from the history (``operators.refresh``), so the work per delivery does not include
-a shuffle of the whole history. Below that size a full recomputation costs fewer Spark jobs.
-Row counts come from the version records, so the choice costs no extra pass.
+Totals are refreshed, not recomputed: only keys that the delivery can change are computed anew from
+the history (``operators.refresh``), so a delivery does not cost a shuffle of the whole history.
 
 Every write is published by its record alone, so a stop in the middle of a write leaves
 nothing visible, and running the job again with the same arguments ends exactly where an
@@ -33,7 +30,7 @@ from daytally.operators.refresh import refresh_totals
 from daytally.plans.loads import load_table, tables_under, transform_table
 from daytally.plans.sql import KEPT_CTE
 from daytally.schemas import DAILY_KEY, SERVING_SCHEMA
-from daytally.session import checkpoint_root, new_workspace
+from daytally.session import new_workspace
 from daytally.sources import serving, snapshots
 from daytally.sources.tables import read_raw, read_served
 
@@ -60,46 +57,23 @@ def applied_deliveries(spark: SparkSession, serving_table: str) -> set[int]:
     return {int(r.metadata["applied_batch"]) for r in records if "applied_batch" in r.metadata}
 
 
-REFRESH_MIN_ROWS = 5_000_000
-
-
 def refresh_daily(
-    spark: SparkSession,
-    raw_table: str,
-    daily_table: str,
-    batch_id: int,
-    before_commit=None,
-    refresh_min_rows: int = REFRESH_MIN_ROWS,
+    spark: SparkSession, raw_table: str, daily_table: str, delivery: DataFrame, batch_id: int, before_commit=None
 ) -> int:
-    """Write the daily totals through delivery ``batch_id`` as a new version of ``daily_table``.
+    """Write the daily totals including ``delivery`` as a new version of ``daily_table``.
 
-    Reuses a version already current through this delivery (a restart after its commit).
-    Refreshes the previous version when the history is large enough, else computes the
-    totals in full.
+    Reuses a version already current through this delivery (a restart after its commit). The first
+    delivery's totals are computed from all its rows.
     """
+    metadata = {"stage": "transform", "through_batch": str(batch_id), "unique_key": ",".join(DAILY_KEY)}
     latest = snapshots.latest_version(spark, daily_table)
-    previous = None
-    if latest is not None:
-        record = snapshots.commit_record(spark, daily_table, latest)
-        through = record.metadata.get("through_batch")
-        if through is not None and int(through) == batch_id:
-            return latest
-        previous = snapshots.read_snapshot(spark, daily_table, latest)
-    raw_record = snapshots.commit_record(spark, raw_table)
-    large = raw_record.total_rows >= max(refresh_min_rows, 8 * raw_record.num_output_rows)
-    if previous is None or not large:
-        return transform_table(
-            spark, raw_table, daily_table, metadata={"through_batch": str(batch_id)}, before_commit=before_commit
-        )
-    history = snapshots.read_snapshot(spark, raw_table)
-    checkpoint_root(spark)
-    return snapshots.write_snapshot(
-        refresh_totals(previous, history, batch_id),
-        daily_table,
-        mode="overwrite",
-        metadata={"stage": "transform", "through_batch": str(batch_id), "unique_key": ",".join(DAILY_KEY)},
-        before_commit=before_commit,
-    )
+    if latest is None:
+        return transform_table(spark, raw_table, daily_table, metadata=metadata, before_commit=before_commit)
+    if snapshots.commit_record(spark, daily_table, latest).metadata.get("through_batch") == str(batch_id):
+        return latest
+    previous = snapshots.read_snapshot(spark, daily_table, latest)
+    totals = refresh_totals(previous, snapshots.read_snapshot(spark, raw_table), delivery)
+    return snapshots.write_snapshot(totals, daily_table, metadata=metadata, before_commit=before_commit)
 
 
 def apply_deliveries(
@@ -108,15 +82,13 @@ def apply_deliveries(
     root: str,
     initial_serving: DataFrame | None = None,
     on_step: Step | None = None,
-    refresh_min_rows: int = REFRESH_MIN_ROWS,
 ) -> DataFrame:
     """Apply every delivery in ``deliveries`` (rows with a ``batch_id``) in ascending order.
 
     ``root`` holds the raw, daily, serving and rejects tables; the serving table is created
     from ``initial_serving`` on first use. ``on_step`` is called with a label before each
     commit ('append:<b>', 'transform:<b>', 'load:<b>') and after each delivery ('done:<b>');
-    it may raise to stop the job. ``refresh_min_rows`` sets the history size from which totals
-    are refreshed instead of recomputed. Returns the serving table.
+    it may raise to stop the job. Returns the serving table.
     """
     t = tables_under(root)
     step = on_step or (lambda label: None)
@@ -127,9 +99,10 @@ def apply_deliveries(
     for b in batch_ids:
         if b in done:
             continue
+        delivery = deliveries.where(F.col("batch_id") == F.lit(b))
         if b not in appended:
             snapshots.write_snapshot(
-                deliveries.where(F.col("batch_id") == F.lit(b)),
+                delivery,
                 t["raw"],
                 mode="append",
                 metadata={"stage": "append", "batch_id": str(b)},
@@ -139,9 +112,9 @@ def apply_deliveries(
             spark,
             t["raw"],
             t["daily"],
+            delivery,
             b,
             before_commit=lambda _d, b=b: step(f"transform:{b}"),
-            refresh_min_rows=refresh_min_rows,
         )
         load_table(
             spark,

@@ -54,9 +54,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, raw_table: str, quaranti
     )
 
 
-def ingest_rows(raw: DataFrame, raw_table: str, mode: str = "overwrite", metadata: dict | None = None) -> int:
-    """Store already typed transaction rows as a new version of the raw table."""
-    return snapshots.write_snapshot(raw, raw_table, mode=mode, metadata=metadata or {"stage": "ingest"})
+def adopt_rows(spark: SparkSession, stored: str, raw_table: str) -> int:
+    """Publish typed transaction rows as a new version of the raw table, without copying them.
+
+    ``stored`` is the Parquet file or folder that holds them; it must stay as it is.
+    """
+    rows = spark.read.parquet(stored).count()
+    return snapshots.commit_folder(spark, raw_table, stored, RAW_SCHEMA, rows, metadata={"stage": "ingest"})
 
 
 def transform_table(
@@ -130,10 +134,10 @@ def run_pipeline(
 
 
 def _load_txn_raw(spark: SparkSession, tables: str, root: str) -> dict[str, str]:
-    """Store txn_raw as the raw table, transform it and create the serving table from served_totals."""
+    """Take txn_raw as the raw table, transform it and create the serving table from served_totals."""
     t = tables_under(root)
     serving.create_table(spark, t["serving"], SERVING_SCHEMA, DAILY_KEY, initial=read_served(spark, tables))
-    ingest_rows(read_raw(spark, tables), t["raw"])
+    adopt_rows(spark, f"{tables}/txn_raw.parquet", t["raw"])
     transform_table(spark, t["raw"], t["daily"])
     return t
 
@@ -146,9 +150,9 @@ def raw_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_totals_transform(spark: SparkSession, tables: str) -> DataFrame:
-    """Store txn_raw as the raw table, then write its daily totals as a new version."""
+    """Take txn_raw as the raw table, then write its daily totals as a new version."""
     t = tables_under(new_workspace(spark, "daily_totals_transform"))
-    ingest_rows(read_raw(spark, tables), t["raw"])
+    adopt_rows(spark, f"{tables}/txn_raw.parquet", t["raw"])
     transform_table(spark, t["raw"], t["daily"])
     return snapshots.read_snapshot(spark, t["daily"])
 
@@ -189,7 +193,7 @@ def rerun_idempotence(spark: SparkSession, tables: str) -> DataFrame:
     """Run the load twice on the same input; every key must come out 'unchanged'."""
     t = _load_txn_raw(spark, tables, new_workspace(spark, "rerun_idempotence"))
     first = load_table(spark, t["daily"], t["serving"], t["rejects"], metadata={"run": "1"})
-    ingest_rows(read_raw(spark, tables), t["raw"])
+    adopt_rows(spark, f"{tables}/txn_raw.parquet", t["raw"])
     transform_table(spark, t["raw"], t["daily"])
     load_table(spark, t["daily"], t["serving"], t["rejects"], metadata={"run": "2"})
     after_first = serving.read_table(spark, t["serving"], first.version)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
+from daytally.operators.aggregates import transform
 from daytally.plans.incremental import StopRequested, apply_deliveries
 from daytally.sources import snapshots
 from daytally.sources.tables import read_raw, read_served
@@ -14,18 +17,15 @@ def state(df):
     return sorted((r[0], r[1], "NaN" if r[2] is not None and math.isnan(r[2]) else r[2]) for r in df.collect())
 
 
-def test_refreshed_totals_equal_recomputed_totals(spark, scratch):
+@pytest.mark.parametrize("order", [sorted, lambda ids: sorted(ids, key=lambda b: (b % 2, b))])
+def test_refreshed_totals_equal_recomputed_totals(spark, scratch, order):
+    """Also when deliveries arrive after later ones."""
     for scale in ("sf0.01", "odd"):
-        folder = data_dir(scale)
-        raw, served = read_raw(spark, folder), read_served(spark, folder)
-        full = state(apply_deliveries(spark, raw, f"{scratch}/{scale}-full", initial_serving=served))
-        refreshed = state(
-            apply_deliveries(spark, raw, f"{scratch}/{scale}-refresh", initial_serving=served, refresh_min_rows=0)
-        )
-        assert refreshed == full
-        daily_full = snapshots.read_snapshot(spark, f"{scratch}/{scale}-full/daily")
-        daily_refresh = snapshots.read_snapshot(spark, f"{scratch}/{scale}-refresh/daily")
-        assert normalize(daily_full.collect(), 6) == normalize(daily_refresh.collect(), 6)
+        raw = read_raw(spark, data_dir(scale))
+        for b in order(row[0] for row in raw.select("batch_id").distinct().collect()):
+            apply_deliveries(spark, raw.where(raw["batch_id"] == b), f"{scratch}/{scale}")
+        refreshed = snapshots.read_snapshot(spark, f"{scratch}/{scale}/daily")
+        assert normalize(refreshed.collect(), 6) == normalize(transform(raw).collect(), 6)
 
 
 def test_stop_anywhere_then_resume(spark, scratch):
@@ -42,12 +42,12 @@ def test_stop_anywhere_then_resume(spark, scratch):
                 raise StopRequested(at)
 
         try:
-            apply_deliveries(spark, raw, root, initial_serving=served, on_step=stop, refresh_min_rows=0)
+            apply_deliveries(spark, raw, root, initial_serving=served, on_step=stop)
             stopped = False
         except StopRequested:
             stopped = True
         assert stopped, label
-        resumed = apply_deliveries(spark, raw, root, initial_serving=served, refresh_min_rows=0)
+        resumed = apply_deliveries(spark, raw, root, initial_serving=served)
         assert state(resumed) == expected, label
         appended = [
             snapshots.commit_record(spark, f"{root}/raw", v).metadata.get("batch_id")
