@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daytally.functions import csvtext
 from daytally.functions.time import utc_text
 from daytally.schemas import CSV_HEADER, TRANSACTION_SCHEMA
+from daytally.session import new_workspace
 from daytally.sources import fs
 
 # Reader options that give exported values back unchanged: nothing is trimmed, records may span
@@ -82,6 +83,32 @@ def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     return spark.read.options(**EXACT_CSV_OPTIONS, nullValue=uuid.uuid4().hex).schema(schema).csv(folder)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` as (file_name, line_no, line).
+
+    Large files are read in blocks by many tasks. The lines are stored with their place in the block,
+    and each line's number follows from the numbers of lines in the blocks before.
+    """
+    block = ["file_name", "block"]
+    text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    folder = new_workspace(spark, "lines")
+    text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    ).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    )
+    number = F.col("place") - F.col("first") + F.col("before") + 1
+    return lines.join(blocks, block).select("file_name", number.alias("line_no"), "line")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse delivered lines.
 
@@ -175,11 +202,12 @@ def outcome(classified: DataFrame) -> Column:
     )
 
 
-def write_split(classified: DataFrame, folder: str) -> dict[str, int]:
+def write_split(classified: DataFrame, folder: str, batch_id: int | None = None) -> dict[str, int]:
     """Write parsed and rejected lines in one pass, one sub-folder per outcome.
 
     Parsed lines keep their typed fields and drop the text; rejected lines keep the text and
-    reason. Returns the number of lines of each outcome.
+    reason. ``batch_id`` numbers the delivery that the lines came in, in a column of that name.
+    Returns the number of lines of each outcome.
     """
     from pyspark.sql import Observation
 
@@ -194,6 +222,7 @@ def write_split(classified: DataFrame, folder: str) -> dict[str, int]:
         *[F.when(parsed, F.col(c)).alias(c) for c in csvtext.FIELD_NAMES],
         "reason",
         "outcome",
+        *([] if batch_id is None else [F.lit(batch_id).cast("long").alias("batch_id")]),
     ).observe(obs, F.count_if(parsed).alias("parsed"), F.count_if(rejected).alias("rejected"))
     rows.where(F.col("outcome") != F.lit("skipped")).write.mode("errorifexists").partitionBy("outcome").parquet(folder)
     got = obs.get
