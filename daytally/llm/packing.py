@@ -73,7 +73,8 @@ def packing_slots(histogram: dict[int, int], capacity: int) -> list[Slot]:
 
     Lengths are placed from the longest to the shortest. Each goes to the open pattern with the
     most room, that is the shortest pack, as often as it fits; a pattern used more often than
-    there are pieces is split in two. What fits nowhere opens a pattern.
+    there are pieces is split in two. What fits nowhere opens a pattern, with as many pieces of that
+    length side by side as a sequence holds.
     """
     open_patterns: list[tuple[int, int, int, tuple[tuple[int, int], ...]]] = []
     closed: list[tuple[int, tuple[tuple[int, int], ...]]] = []
@@ -95,7 +96,7 @@ def packing_slots(histogram: dict[int, int], capacity: int) -> list[Slot]:
                 room, _, uses, parts = heapq.heappop(open_patterns)
                 room = -room
             else:
-                room, uses, parts = capacity, left, ()
+                room, uses, parts = capacity, max(left // (capacity // length), 1), ()
             together = min(room // length, -(-left // uses))
             used = min(uses, left // together)
             left -= used * together

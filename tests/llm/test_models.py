@@ -56,6 +56,16 @@ def test_packing_fills_sequences():
     assert (lengths * counts).sum() > 0.98 * 512 * sequences
 
 
+@pytest.mark.parametrize("others", [0, 2])
+def test_pieces_of_one_length_share_sequences(others):
+    # All pieces, or a third of them, have the same length, and no shorter ones fill the gaps.
+    histogram = {100: 1001} | {length: others for length in range(101, 1102) if others}
+    slots = packing.packing_slots(histogram, 4096)
+    sequences = max(s.sequence + -(-(s.end - s.first) // s.together) for s in slots)
+    assert sum(s.end - s.first for s in slots) == sum(histogram.values())
+    assert sequences <= sum(length * n for length, n in histogram.items()) / 4096 * 1.03 + 1
+
+
 def test_mixing_reaches_target_weights(spark):
     docs = spark.range(30_000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.when(F.col("id") % 10 > 0, "big").alias("source")
