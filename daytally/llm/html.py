@@ -8,6 +8,7 @@ host, and those found on many pages of the host are left out of its texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
@@ -35,10 +36,32 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rb rp rt s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+#: What may stand in the head; any other element or text ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: The article's own words: a paragraph that recurs is not a template.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption article main body html".split())
 
+_CELLS = frozenset("td th caption object template button".split())
+_TABLE = frozenset(["table"])
+_ENDS_PARAGRAPH = (
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr main menu nav ol p pre search section summary table ul"
+).split()
+#: Start tags that end open elements whose end tag may be missing: which ones, and within what.
+#: Text formatting runs on in the block that follows a paragraph, so it keeps the paragraph open.
+ENDED_BY = {name: (frozenset("p"), _CELLS | frozenset("a b big code em font i s small strike strong tt u".split())) for name in _ENDS_PARAGRAPH} | {
+    "a": (frozenset("a"), _CELLS),
+    "body": (frozenset(["head"]), frozenset()),
+    "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
+    "dt": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "dd": (frozenset(["dt", "dd"]), frozenset(["dl"])),
+    "option": (frozenset(["option"]), frozenset(["select", "datalist"])),
+    "td": (frozenset(["td", "th"]), _TABLE),
+    "th": (frozenset(["td", "th"]), _TABLE),
+    "tr": (frozenset("tr td th caption colgroup".split()), _TABLE),
+} | {name: (frozenset("thead tbody tfoot tr td th caption colgroup".split()), _TABLE) for name in ("thead", "tbody", "tfoot")}
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style)\b.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>",
@@ -55,11 +78,12 @@ class Page(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("name", "out", "main", "first", "parts")
+    __slots__ = ("name", "out", "main", "first", "parts", "inner")
 
     def __init__(self, name: str, out: bool, main: bool, first: int):
         self.name, self.out, self.main, self.first = name, out, main, first
         self.parts: list[bytes] = []
+        self.inner = 0  # open inline elements of the same name within this one
 
 
 def _named_out(attributes: str) -> bool:
@@ -74,13 +98,15 @@ def read_page(html: str, templates: Collection[int] = ()) -> Page:
     """Text of a page's main part, and hashes of the subtrees that may belong to a template.
 
     The main part lies in ``article`` or ``main`` elements; a page without them is taken whole.
-    Subtrees whose hash is in ``templates`` are left out. Unclosed elements end with their parent.
+    Subtrees whose hash is in ``templates`` are left out. Elements whose end tag is optional end where
+    the next one starts; other unclosed elements end with their parent.
     """
     blocks: list[tuple[str, bool]] = []  # text of each block and whether it lies in a main element
     subtrees: set[int] = set()
     run: list[str] = []
     root = _Element("", False, False, 0)
     stack = [root]
+    opened: Counter[str] = Counter()  # names on the stack
     any_main = False
 
     def close_block() -> None:
@@ -92,6 +118,7 @@ def read_page(html: str, templates: Collection[int] = ()) -> Page:
 
     def close_element() -> None:
         element = stack.pop()
+        opened[element.name] -= 1
         if element.out or not element.parts:
             return
         digest = xxhash.xxh3_64_digest(b"\0".join([element.name.encode("utf-8", "surrogatepass"), *element.parts]))
@@ -102,29 +129,67 @@ def read_page(html: str, templates: Collection[int] = ()) -> Page:
             if key in templates:
                 del blocks[element.first :]
 
+    def close_ended(name: str) -> None:
+        """Close the elements that the start of ``name`` ends."""
+        ended, within = ENDED_BY.get(name, ((), ()))
+        if not any(opened[other] for other in ended):
+            return
+        keep = len(stack)
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].name in within:
+                break
+            if stack[i].name in ended:
+                keep = i
+        while len(stack) > keep:
+            close_element()
+
+    def add_text(text: str) -> None:
+        if stack[-1].name == "head" and not text.isspace():
+            close_element()
+        if not stack[-1].out:
+            run.append(text)
+
     at = 0
     for token in _TOKEN.finditer(html):
-        if token.start() > at and not stack[-1].out:
-            run.append(html[at : token.start()])
+        if token.start() > at:
+            add_text(html[at : token.start()])
         at = token.end()
         name = (token["name"] or "").lower()
-        if not name or name in INLINE and not _named_out(token["attributes"]):
+        if not name:
             continue
+        if stack[-1].name == "head" and not token["end"] and name not in IN_HEAD:
+            close_element()
+        if name in INLINE:
+            plain = not token["end"] and not _named_out(token["attributes"])
+            if not opened[name]:
+                if plain or token["end"]:
+                    continue
+            elif plain and name != "a" or token["end"]:
+                same = next(element for element in reversed(stack) if element.name == name)
+                if plain or same.inner:
+                    same.inner += 1 if plain else -1
+                    continue
+        else:
+            plain = False
         if not stack[-1].out:
             close_block()
         if token["end"]:
-            if any(element.name == name for element in stack):
+            if opened[name]:
                 while stack[-1].name != name:
                     close_element()
                 close_element()
-        elif name not in VOID:
+            continue
+        close_ended(name)
+        if not plain and name not in VOID:
             main = name in ("article", "main") or bool(_MAIN_ROLE.search(token["attributes"]))
             whole = name in ("html", "body") or main and not stack[-1].main
             out = stack[-1].out or name in LEFT_OUT or not whole and _named_out(token["attributes"])
             any_main |= main and not out
             stack.append(_Element(name, out, stack[-1].main or main, len(blocks)))
+            opened[name] += 1
+    if at < len(html):
+        add_text(html[at:])
     if not stack[-1].out:
-        run.append(html[at:])
         close_block()
     while len(stack) > 1:
         close_element()

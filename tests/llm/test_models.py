@@ -94,6 +94,26 @@ def test_pages_lose_menus_and_what_their_site_repeats(spark):
     assert html.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        # Made-up pages: parts to leave out, with end tags of inline elements or without optional ones.
+        ('<article><a class="share">x</a><p>Body</p></article>', "Body"),
+        ('<p>One <span class="ad">x <span>y</span> z</span> two</p>', "One two"),
+        ('<p><a class="share"><div>x</div></a>Body</p>', "Body"),
+        ('<div><a class="share">x<a href="/">Link</a> on</div>', "Link on"),
+        ("<html><head><title>x</title><body><p>Body</p></html>", "Body"),
+        ("<head><title>x</title><b>Body</b> on", "Body on"),
+        ("<head><title>x</title>\nBody", "Body"),
+        ('<p class="ad">x<p>Body', "Body"),
+        ('<p class="ad">x<ul><li class="share">x<li>One<ul><li>Two</ul></ul>', "One Two"),
+        ('<dl><dt class="ad">x<dd>One</dl><table><tr><td class="ad">x<td>Two<tr class="ad"><td>x<tr><td>Three</table>', "One Two Three"),
+    ],
+)
+def test_text_after_a_part_left_out_stays(page, text):
+    assert html.read_page(page).text == text
+
+
 def test_quality_is_learned_from_labels(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
     labelled = docs.join(labels, "doc_id").select("doc_id", "text", F.col("quality").alias("label"))
