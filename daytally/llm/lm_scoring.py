@@ -3,8 +3,8 @@
 Word counts come from all training documents. The most frequent words are told apart by a gated
 recurrent network that reads a document from start to end. All other words form classes by their
 last byte: the network predicts the class, and the counts give the word's share within it. The
-network starts from a bounded sample and is then trained further on a fixed share of the training
-documents, in every partition at once, before the partitions' weights are averaged.
+network starts from a bounded sample and is then trained further on all training documents, in
+every partition at once, before the partitions' weights are averaged.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ OTHER_CLASSES = 48
 HELD_WORDS = 100_000
 #: Bounds of the sample from which the network starts: texts, bytes of a text, tokens read.
 START_TEXTS, START_TEXT_BYTES, START_TOKENS = 1500, 50_000, 1_000_000
-#: One training document in so many trains the network further.
-TRAINED_ONE_IN = 16
 #: Texts are scored side by side up to about this many bytes.
 _TOGETHER = 6_000_000
 _END = "\n"
@@ -123,7 +121,7 @@ def _start(docs: DataFrame, lexicon: Lexicon) -> gru.Model:
 
 
 def _trained_everywhere(docs: DataFrame, lexicon: Lexicon, start: gru.Model) -> gru.Model:
-    """Train the network on in each partition and average the weights by tokens read."""
+    """Train the network on with all texts of each partition and average the weights by tokens read."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader, trainer, tokens, held = _Reader(lexicon), gru.Trainer(start, rate=0.002), 0, []
@@ -139,8 +137,8 @@ def _trained_everywhere(docs: DataFrame, lexicon: Lexicon, start: gru.Model) ->
         if tokens:
             yield pd.DataFrame({"tokens": [tokens], "weights": [np.concatenate([w.ravel() for w in trainer.model])]})
 
-    share = docs.filter(F.pmod(F.xxhash64("text"), F.lit(TRAINED_ONE_IN)) == 0).select(filled(F.col("text")).alias("text"))
-    models = share.mapInPandas(train, "tokens long, weights array<float>")
+    texts = docs.select(filled(F.col("text")).alias("text"))
+    models = texts.mapInPandas(train, "tokens long, weights array<float>")
     mean = models.select("tokens", F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(
         (F.sum(F.col("weight").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("weight")
     )

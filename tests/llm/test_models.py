@@ -144,6 +144,14 @@ def test_network_slopes_match_differences():
         assert (sides[0] - sides[1]) / 2e-2 == pytest.approx(slope[place], rel=0.02)
 
 
+def test_network_learns_from_every_training_text(spark):
+    start = gru.new_model(lm_scoring.NETWORK_WORDS // gru.CLASS_WORDS, lm_scoring.OTHER_CLASSES)
+    for text in ("one text", "another text", "a third one", None):
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        trained = lm_scoring._trained_everywhere(docs, lm_scoring.read_lexicon(lm_scoring.count_words(docs)), start)
+        assert not np.array_equal(trained.classes, start.classes)
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (None, "")], "doc_id long, text string"))
