@@ -29,10 +29,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, distance=3)
-    stay = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi")
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Rows with a null or repeated doc_id are documents of their own. A null id comes after all
+    others; of rows with the same id, one stays.
+    """
+    folder = new_workspace(spark, "near-duplicates")
+    # The row numbers are stored, since they can change when the rows are computed again.
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words=3, distance=3)
+    stay = groups.filter("doc_id._row = component_id._row").select("doc_id._row")
+    return rows.join(stay, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
