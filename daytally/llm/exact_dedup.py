@@ -60,7 +60,8 @@ def record_digests(spark: SparkSession, path: str, folder: str, digest: Callable
     try:
         # As a pattern, the path may name a single file as well as a folder.
         pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
-        arriving = spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
+        # Files copied with their times kept may be much older than those already read.
+        arriving = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d").parquet(pattern)
         seen = (
             _located(arriving, digest)
             .groupBy("digest")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -82,7 +84,10 @@ def test_exact_copies_even_if_digests_collide(spark, scratch, docs, digest):
 def test_digest_state_takes_later_files(spark, scratch, docs):
     docs.coalesce(1).write.parquet(f"{scratch}/docs")
     first = exact_dedup.record_digests(spark, f"{scratch}/docs", f"{scratch}/state").agg(F.sum("n_docs")).first()[0]
+    known = set(Path(scratch, "docs").glob("*.parquet"))
     docs.coalesce(1).write.mode("append").parquet(f"{scratch}/docs")
+    for later in set(Path(scratch, "docs").glob("*.parquet")) - known:
+        os.utime(later, (1e9, 1e9))  # as if copied with its time kept
     both = exact_dedup.record_digests(spark, f"{scratch}/docs", f"{scratch}/state").agg(F.sum("n_docs")).first()[0]
     assert (first, both) == (len(TEXTS), 2 * len(TEXTS))
 
