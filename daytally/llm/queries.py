@@ -11,7 +11,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daytally.llm import exact_dedup, html, line_dedup, lm_scoring, minhash, mixing, packing, quality, simhash, suffix_dedup
+from daytally.llm import (
+    alignment,
+    exact_dedup,
+    html,
+    line_dedup,
+    lm_scoring,
+    manifest,
+    minhash,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    suffix_dedup,
+    token_counts,
+)
 from daytally.session import new_workspace
 
 #: Ends every tokenized document.
@@ -19,11 +33,17 @@ END_ID = 2
 SEQUENCE_TOKENS = 4096
 #: Documents scored below this quality are rejected.
 LEAST_QUALITY = 0.3
+#: Most tokens of a document that fits a short context.
+SHORT_CONTEXT = 512
+
+
+def _vocabulary(name: str) -> bytes:
+    """Content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def word_tokenizer() -> str:
-    """Content of the word vocabulary in the folder that TOKENIZER_DIR names."""
-    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return _vocabulary("word_bpe_49k.json").decode()
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -107,3 +127,23 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses to passages of 100 bytes that occur earlier, and a digest of the rest."""
     kept = suffix_dedup.drop_repeated_passages(_documents(spark, tables), width=100)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle proof of each document, checked against a copy in which every seventh row has a wrong length."""
+    told = [F.col("doc_id"), F.col("source"), F.col("lang")]
+    altered = F.col("n_chars") + F.when(_fold(7) == 0, 1).otherwise(0)
+    stored, received = (manifest.row_digest(*told, n_chars, F.col("text")) for n_chars in (F.col("n_chars"), altered))
+    return manifest.build_manifest(_documents(spark, tables), "doc_id", "lang", stored, received)
+
+
+def tokenizer_links(spark: SparkSession, tables: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut each document, and how usual their links are."""
+    vocabularies = _vocabulary("byte_bpe_50k.json").decode(), _vocabulary("piece_bpe_32k.model")
+    return alignment.align_tokenizers(_documents(spark, tables), *vocabularies)
+
+
+def token_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of byte-level tokens of each document, and whether it exceeds a short context."""
+    counted = token_counts.count_tokens(_documents(spark, tables), _vocabulary("byte_bpe_50k.json").decode())
+    return counted.withColumn("over_limit", F.col("n_tokens") > SHORT_CONTEXT)

@@ -29,7 +29,7 @@ _NOT_LATIN = re.compile(r"[^\x21-\x7e\xa1-\u024f]|<\|")
 _GAP = b"\xff\xff\xff\xff"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in byte-level vocabularies."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in shown]
@@ -43,7 +43,7 @@ class _Parts(dict):
         super().__init__({"\n": _GAP})
         self.model = Tokenizer(tokenizer.model)
         self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self.letters = _byte_letters() | {32: " "}
+        self.letters = byte_letters() | {32: " "}
         self.last = np.zeros(tokenizer.get_vocab_size() + 1, bool)
         for token, i in tokenizer.get_vocab().items():
             self.last[i] = token.endswith("</w>")
