@@ -1,79 +1,100 @@
 """Delivery-by-delivery loading that can be stopped and resumed.
 
-Deliveries are applied in ascending ``batch_id``. For each one the job appends the delivery to
-the raw table (a new version listing all earlier data), brings the daily totals up to date with it,
-and upserts them into the serving table. Progress is durable in the table
-records themselves:
-
-- a raw version records the delivery it appended, so a delivery is never appended twice;
-- a daily totals version records the delivery it is current through;
-- a serving version records the delivery whose totals it loaded, so a restart skips every
-  delivery already applied and redoes an unfinished one. A delivery that arrives after a later
-  one is applied when it comes.
-
-Totals are refreshed, not recomputed: only keys that the delivery can change are computed anew from
-the history (``operators.refresh``), so a delivery does not cost a shuffle of the whole history.
-
-Every write is published by its record alone, so a stop in the middle of a write leaves
-nothing visible, and running the job again with the same arguments ends exactly where an
-uninterrupted run ends.
+Each delivery is one load. It adds one partition to each of two append-only Parquet tables: its rows to the raw
+history, and to the changes the daily totals that it altered, as they are after it. A key's current total
+is the latest of its changes; an earlier state is the latest up to an earlier load. ::
+
+    <root>/served/write=<id>    the serving table as it was before the first load
+    <root>/raw/write=<id>       rows of one delivery
+    <root>/changes/write=<id>   daily totals altered by one delivery
+    <root>/loads                one row for each finished load: its number, delivery and write id
+
+A load's partitions become visible together when its row is added to ``loads``, the last step of the load. A
+stop at any point before leaves nothing that readers see, and running the job again with the same arguments
+ends exactly where an uninterrupted run ends. A delivery that arrives after a later one is loaded when it comes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from daytally.operators.refresh import refresh_totals
-from daytally.plans.loads import load_table, tables_under, transform_table
+from daytally.operators.refresh import PARTS, changed_totals, latest_totals, total
 from daytally.plans.sql import KEPT_CTE
-from daytally.schemas import DAILY_KEY, SERVING_SCHEMA
+from daytally.schemas import DAILY_KEY, DAILY_SCHEMA, RAW_SCHEMA, SERVING_SCHEMA
 from daytally.session import new_workspace
-from daytally.sources import serving, snapshots
+from daytally.sources import fs
+from daytally.sources.serving import conform
 from daytally.sources.tables import read_raw, read_served
 
 Step = Callable[[str], None]
 
+LOADS = "load long, batch_id long, write string"
+CHANGES_SCHEMA = T.StructType(
+    [*DAILY_SCHEMA.fields, T.StructField("load", T.LongType()), *[T.StructField(part, kind) for part, kind in PARTS.items()]]
+)
+
 
 class StopRequested(RuntimeError):
     """Raised by a step callback to stop the job at that point."""
 
 
-def appended_deliveries(spark: SparkSession, raw_table: str) -> set[int]:
-    """Deliveries already appended to the raw table."""
-    out = set()
-    for v in snapshots.versions(spark, raw_table):
-        b = snapshots.commit_record(spark, raw_table, v).metadata.get("batch_id")
-        if b is not None:
-            out.add(int(b))
-    return out
+def finished_loads(spark: SparkSession, root: str) -> list[Row]:
+    """(load, batch_id, write) of every finished load in order; load 0 is the serving table's first state."""
+    if not fs.exists(spark, f"{root}/loads"):
+        return []
+    return spark.read.schema(LOADS).parquet(f"{root}/loads").orderBy("load").collect()
+
+
+def _finish(spark: SparkSession, root: str, load: int, batch_id: int | None, write: str) -> None:
+    spark.createDataFrame([(load, batch_id, write)], LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loads")
+
+
+def read_loads(spark: SparkSession, root: str, table: str, schema: T.StructType, loads: list[Row]) -> DataFrame:
+    """What the given loads wrote to 'raw', 'changes' or 'served'."""
+    if not loads or not fs.exists(spark, f"{root}/{table}"):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("write", T.StringType())])).parquet(f"{root}/{table}")
+    return stored.filter(F.col("write").isin([row["write"] for row in loads])).drop("write")
 
 
-def applied_deliveries(spark: SparkSession, serving_table: str) -> set[int]:
-    """Deliveries whose totals were loaded into the serving table."""
-    records = (snapshots.commit_record(spark, serving_table, v) for v in snapshots.versions(spark, serving_table))
-    return {int(r.metadata["applied_batch"]) for r in records if "applied_batch" in r.metadata}
+def daily_totals(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """Daily totals over all finished loads, or over those up to load ``until``."""
+    loads = [row for row in finished_loads(spark, root) if until is None or row["load"] <= until]
+    changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
+    return latest_totals(changes).filter("n > 0").select(*DAILY_KEY, total().alias("daily_total"))
 
 
-def refresh_daily(
-    spark: SparkSession, raw_table: str, daily_table: str, delivery: DataFrame, batch_id: int, before_commit=None
-) -> int:
-    """Write the daily totals including ``delivery`` as a new version of ``daily_table``.
+def serving_table(spark: SparkSession, root: str) -> DataFrame:
+    """The serving table: each key's last total, or its first state if no load has had a total for it.
 
-    Reuses a version already current through this delivery (a restart after its commit). The first
-    delivery's totals are computed from all its rows.
+    Totals with a null key are not served.
     """
-    metadata = {"stage": "transform", "through_batch": str(batch_id), "unique_key": ",".join(DAILY_KEY)}
-    latest = snapshots.latest_version(spark, daily_table)
-    if latest is None:
-        return transform_table(spark, raw_table, daily_table, metadata=metadata, before_commit=before_commit)
-    if snapshots.commit_record(spark, daily_table, latest).metadata.get("through_batch") == str(batch_id):
-        return latest
-    previous = snapshots.read_snapshot(spark, daily_table, latest)
-    totals = refresh_totals(previous, snapshots.read_snapshot(spark, raw_table), delivery)
-    return snapshots.write_snapshot(totals, daily_table, metadata=metadata, before_commit=before_commit)
+    loads = finished_loads(spark, root)
+    changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads).filter("n > 0").dropna(subset=DAILY_KEY)
+    first = read_loads(spark, root, "served", SERVING_SCHEMA, loads).withColumn("load", F.lit(0).cast("long"))
+    rows = conform(changes, T.StructType([*SERVING_SCHEMA.fields, CHANGES_SCHEMA["load"]])).unionByName(first)
+    last = rows.groupBy(*DAILY_KEY).agg(F.max(F.struct("load", "daily_total")).alias("last"))
+    return last.select(*DAILY_KEY, F.col("last.daily_total").alias("daily_total"))
+
+
+def load_delivery(spark: SparkSession, root: str, delivery: DataFrame, batch_id: int, step: Step) -> None:
+    """Add one delivery, given as rows with the columns of the raw table, to all tables under ``root``."""
+    loads = finished_loads(spark, root)
+    load, write = loads[-1]["load"] + 1, uuid.uuid4().hex
+    history = read_loads(spark, root, "raw", RAW_SCHEMA, loads)
+    changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
+    delivery.select(*RAW_SCHEMA.fieldNames()).write.parquet(f"{root}/raw/write={write}")
+    step(f"append:{batch_id}")
+    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw/write={write}")
+    changed = changed_totals(changes, history, stored).withColumn("load", F.lit(load)).withColumn("daily_total", total())
+    changed.select(*CHANGES_SCHEMA.fieldNames()).write.parquet(f"{root}/changes/write={write}")
+    step(f"transform:{batch_id}")
+    _finish(spark, root, load, batch_id, write)
 
 
 def apply_deliveries(
@@ -83,49 +104,24 @@ def apply_deliveries(
     initial_serving: DataFrame | None = None,
     on_step: Step | None = None,
 ) -> DataFrame:
-    """Apply every delivery in ``deliveries`` (rows with a ``batch_id``) in ascending order.
+    """Load every delivery in ``deliveries`` (rows with a ``batch_id``) in ascending order, each exactly once.
 
-    ``root`` holds the raw, daily, serving and rejects tables; the serving table is created
-    from ``initial_serving`` on first use. ``on_step`` is called with a label before each
-    commit ('append:<b>', 'transform:<b>', 'load:<b>') and after each delivery ('done:<b>');
+    The serving table starts from ``initial_serving`` on first use. ``on_step`` is called when a delivery's
+    rows are written ('append:<b>'), when its totals are ('transform:<b>') and when it is loaded ('done:<b>');
     it may raise to stop the job. Returns the serving table.
     """
-    t = tables_under(root)
     step = on_step or (lambda label: None)
-    serving.create_table(spark, t["serving"], SERVING_SCHEMA, DAILY_KEY, initial=initial_serving)
-    batch_ids = [int(r[0]) for r in deliveries.select("batch_id").distinct().orderBy("batch_id").collect()]
-    done = applied_deliveries(spark, t["serving"])
-    appended = appended_deliveries(spark, t["raw"])
-    for b in batch_ids:
-        if b in done:
-            continue
-        delivery = deliveries.where(F.col("batch_id") == F.lit(b))
-        if b not in appended:
-            snapshots.write_snapshot(
-                delivery,
-                t["raw"],
-                mode="append",
-                metadata={"stage": "append", "batch_id": str(b)},
-                before_commit=lambda _d, b=b: step(f"append:{b}"),
-            )
-        refresh_daily(
-            spark,
-            t["raw"],
-            t["daily"],
-            delivery,
-            b,
-            before_commit=lambda _d, b=b: step(f"transform:{b}"),
-        )
-        load_table(
-            spark,
-            t["daily"],
-            t["serving"],
-            t["rejects"],
-            metadata={"applied_batch": str(b)},
-            before_commit=lambda _d, b=b: step(f"load:{b}"),
-        )
-        step(f"done:{b}")
-    return serving.read_table(spark, t["serving"])
+    if not finished_loads(spark, root):
+        write = uuid.uuid4().hex
+        if initial_serving is not None:
+            conform(initial_serving, SERVING_SCHEMA).write.parquet(f"{root}/served/write={write}")
+        _finish(spark, root, 0, None, write)
+    loaded = {row["batch_id"] for row in finished_loads(spark, root)}
+    for b in [int(r[0]) for r in deliveries.select("batch_id").distinct().orderBy("batch_id").collect()]:
+        if b not in loaded:
+            load_delivery(spark, root, deliveries.where(F.col("batch_id") == F.lit(b)), b, step)
+            step(f"done:{b}")
+    return serving_table(spark, root)
 
 
 def incremental_batch_run(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,15 +133,14 @@ def incremental_batch_run(spark: SparkSession, tables: str) -> DataFrame:
 def resume_drill(spark: SparkSession, tables: str, stop_at: str | None = None) -> DataFrame:
     """Stop the delivery-by-delivery load once, then run it again with the same arguments.
 
-    By default the stop falls inside the serving-table write of the middle delivery, after its
-    files are written and before they are published. The result must equal that of an
-    uninterrupted run.
+    By default the stop falls inside the load of the middle delivery, after its files are written and
+    before they become visible. The result must equal that of an uninterrupted run.
     """
     raw = read_raw(spark, tables)
     root = new_workspace(spark, "restart_after_stop")
     if stop_at is None:
         ids = [int(r[0]) for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
-        stop_at = f"load:{ids[len(ids) // 2]}" if ids else "never"
+        stop_at = f"transform:{ids[len(ids) // 2]}" if ids else "never"
 
     def stop(label: str) -> None:
         if label == stop_at:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from daytally.operators.aggregates import transform
-from daytally.plans.incremental import StopRequested, apply_deliveries
-from daytally.sources import snapshots
+from daytally.plans.incremental import CHANGES_SCHEMA, StopRequested, apply_deliveries, daily_totals, finished_loads, read_loads
+from daytally.schemas import RAW_SCHEMA
 from daytally.sources.tables import read_raw, read_served
 from tests.compare import data_dir, normalize
 
@@ -24,7 +25,7 @@ def test_refreshed_totals_equal_recomputed_totals(spark, scratch, order):
         raw = read_raw(spark, data_dir(scale))
         for b in order(row[0] for row in raw.select("batch_id").distinct().collect()):
             apply_deliveries(spark, raw.where(raw["batch_id"] == b), f"{scratch}/{scale}")
-        refreshed = snapshots.read_snapshot(spark, f"{scratch}/{scale}/daily")
+        refreshed = daily_totals(spark, f"{scratch}/{scale}")
         assert normalize(refreshed.collect(), 6) == normalize(transform(raw).collect(), 6)
 
 
@@ -33,7 +34,7 @@ def test_stop_anywhere_then_resume(spark, scratch):
     raw, served = read_raw(spark, folder), read_served(spark, folder)
     expected = state(apply_deliveries(spark, raw, f"{scratch}/clean", initial_serving=served))
     ids = [int(r[0]) for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
-    labels = [f"{step}:{b}" for b in ids for step in ("append", "transform", "load", "done")]
+    labels = [f"{step}:{b}" for b in ids for step in ("append", "transform", "done")]
     for i, label in enumerate(labels):
         root = f"{scratch}/run{i}"
 
@@ -49,8 +50,30 @@ def test_stop_anywhere_then_resume(spark, scratch):
         assert stopped, label
         resumed = apply_deliveries(spark, raw, root, initial_serving=served)
         assert state(resumed) == expected, label
-        appended = [
-            snapshots.commit_record(spark, f"{root}/raw", v).metadata.get("batch_id")
-            for v in snapshots.versions(spark, f"{root}/raw")
-        ]
-        assert sorted(map(int, appended)) == ids, label  # each delivery appended exactly once
+        loads = finished_loads(spark, root)
+        assert [r["batch_id"] for r in loads] == [None, *ids], label  # each delivery loaded exactly once
+        assert read_loads(spark, root, "raw", RAW_SCHEMA, loads).count() == raw.count()
+
+
+def test_a_load_writes_only_the_totals_it_changes(spark, scratch):
+    # Made up: a correction, a customer changed, a copy sent again, and a transaction taken back.
+    day = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    sent = [
+        [("a", "C1", 10.0), ("b", "C1", 5.25), ("c", "C2", 7.0), (None, "C3", 1.0)],
+        [("a", "C1", 12.0), ("b", "C1", 5.25), ("c", "C2", -1.0)],
+        [("b", "C4", 5.25), ("a", "C1", 12.0), ("d", "C2", math.inf), ("e", "C2", math.nan)],
+        [("d", "C2", 3.0), ("e", "C2", 0.0)],
+    ]
+    written = []
+    for b, rows in enumerate(sent):
+        delivery = spark.createDataFrame([(i, c, a, day, "m", b, day) for i, c, a in rows], RAW_SCHEMA)
+        apply_deliveries(spark, delivery, scratch)
+        changes = read_loads(spark, scratch, "changes", CHANGES_SCHEMA, finished_loads(spark, scratch)[-1:])
+        written.append(sorted((r["customer_id"], str(r["daily_total"])) for r in changes.collect()))
+    assert written == [
+        [("C1", "15.25"), ("C2", "7.0"), ("C3", "1.0")],
+        [("C1", "17.25"), ("C2", "None")],
+        [("C1", "12.0"), ("C2", "nan"), ("C4", "5.25")],
+        [("C2", "3.0")],
+    ]
+    assert {r["customer_id"]: r["daily_total"] for r in daily_totals(spark, scratch, until=2).collect()} == {"C1": 17.25, "C3": 1.0}
