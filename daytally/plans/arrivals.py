@@ -1,38 +1,37 @@
-"""Snapshot history and time travel over txn_raw written one arrival day at a time.
+"""History and time travel over txn_raw stored by day of arrival.
 
-The rows of txn_raw are grouped by the UTC day of received_at; each day's rows, in ascending
-order of day, are written as one overwrite version of a new raw table, version 0 first.
+The rows of each UTC day of ``received_at``, in ascending order of day, are one version of a raw table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.time import utc_day
-from daytally.session import new_workspace
-from daytally.sources import snapshots
+from daytally.schemas import RAW_SCHEMA
 from daytally.sources.tables import read_raw
+from daytally.sources.versions import VersionedTable
 
 
-def write_by_arrival_day(spark: SparkSession, sf_dir: str, label: str) -> str:
-    raw = read_raw(spark, sf_dir)
-    table = f"{new_workspace(spark, label)}/raw"
-    day = utc_day(F.col("received_at"))
-    days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for d in days:
-        snapshots.write_snapshot(raw.where(day == F.lit(d)), table, mode="overwrite", metadata={"arrival_day": str(d)})
+def write_by_arrival_day(spark: SparkSession, tables: str) -> VersionedTable:
+    """Store every day of arrival as a version, all in one write."""
+    raw = read_raw(spark, tables).withColumn("day", utc_day(F.col("received_at")))
+    days = raw.select("day").distinct()  # few, so they are numbered in one task
+    numbered = days.withColumn("version", F.row_number().over(Window.orderBy("day")).cast("long") - 1)
+    table = VersionedTable(spark, "arrivals", RAW_SCHEMA)
+    table.add_versions(raw.join(numbered, "day"))
     return table
 
 
-def snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    table = write_by_arrival_day(spark, sf_dir, "snapshot_history")
-    return snapshots.history(spark, table)
+def snapshot_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The versions of a raw table that got one version for each day of arrival."""
+    return write_by_arrival_day(spark, tables).history()
 
 
-def snapshot_time_travel(spark: SparkSession, sf_dir: str, version: int = 0) -> DataFrame:
-    table = write_by_arrival_day(spark, sf_dir, "snapshot_time_travel")
-    return snapshots.read_snapshot(spark, table, version)
+def snapshot_time_travel(spark: SparkSession, tables: str, version: int = 0) -> DataFrame:
+    """What an earlier version of that table holds."""
+    return write_by_arrival_day(spark, tables).read(version)
 
 
 SNAPSHOT_TIME_TRAVEL_SQL = """

@@ -12,10 +12,10 @@ from daytally.operators import aggregates as agg
 from daytally.operators.dedup import latest_copy
 from daytally.operators.validate import keep_positive
 from daytally.plans.sql import with_kept
-from daytally.schemas import SERVING_SCHEMA
-from daytally.session import new_workspace
-from daytally.sources import serving, snapshots
+from daytally.schemas import RAW_SCHEMA, SERVING_SCHEMA
+from daytally.sources import serving
 from daytally.sources.tables import read_raw
+from daytally.sources.versions import VersionedTable
 
 
 def positive_amounts(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,11 +60,10 @@ SERVING_TYPED_TOTALS_SQL = with_kept(
 def snapshot_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     """Write txn_raw as version 0 of a table, overwrite it with the latest copies as version 1,
     and read the table back (the latest version)."""
-    table = f"{new_workspace(spark, 'snapshot_overwrite')}/raw"
-    raw = read_raw(spark, tables)
-    snapshots.write_snapshot(raw, table, mode="overwrite")
-    snapshots.write_snapshot(latest_copy(raw), table, mode="overwrite")
-    return snapshots.read_snapshot(spark, table)
+    raw, table = read_raw(spark, tables), VersionedTable(spark, "snapshot_overwrite", RAW_SCHEMA)
+    table.overwrite(raw)
+    table.overwrite(latest_copy(raw))
+    return table.read()
 
 
 SNAPSHOT_OVERWRITE_SQL = LATEST_COPIES_SQL
@@ -72,9 +71,9 @@ SNAPSHOT_OVERWRITE_SQL = LATEST_COPIES_SQL
 
 def snapshot_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Write txn_raw as a versioned table and read its latest version."""
-    table = f"{new_workspace(spark, 'snapshot_scan')}/raw"
-    snapshots.write_snapshot(read_raw(spark, tables), table, mode="overwrite")
-    return snapshots.read_snapshot(spark, table)
+    table = VersionedTable(spark, "snapshot_scan", RAW_SCHEMA)
+    table.overwrite(read_raw(spark, tables))
+    return table.read()
 
 
 SNAPSHOT_SCAN_SQL = "SELECT * FROM txn_raw"

@@ -89,3 +89,10 @@ def replace_folder(spark: SparkSession, new: str, folder: str) -> None:
         raise OSError(f"cannot set {folder} aside")
     if not fs.rename(_path(spark, new), target):
         raise OSError(f"cannot move {new} to {folder}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling run has made itself."""
+    fs, p = _fs(spark, folder)
+    if not fs.delete(p, True):
+        raise OSError(f"cannot remove {folder}")

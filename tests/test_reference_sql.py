@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from daytally.plans import blocks, incremental, loads, quality, reports, serving_checks, sketches
+from daytally.plans import arrivals, blocks, erasure, incremental, loads, quality, reports, revisions, serving_checks, sketches
 from tests.compare import assert_same, data_dir
 
 CASES = [
@@ -55,6 +55,9 @@ CASES = [
     (blocks.serving_typed_totals, blocks.SERVING_TYPED_TOTALS_SQL),
     (blocks.snapshot_overwrite, blocks.SNAPSHOT_OVERWRITE_SQL),
     (blocks.snapshot_scan, blocks.SNAPSHOT_SCAN_SQL),
+    (arrivals.snapshot_time_travel, arrivals.SNAPSHOT_TIME_TRAVEL_SQL),
+    (erasure.customer_erasure, erasure.CUSTOMER_ERASURE_SQL),
+    (revisions.daily_total_revisions, revisions.DAILY_TOTAL_REVISIONS_SQL),
 ]
 
 
