@@ -47,11 +47,13 @@ def finished_loads(spark: SparkSession, root: str) -> list[Row]:
     """(load, batch_id, write) of every finished load in order; load 0 is the serving table's first state."""
     if not fs.exists(spark, f"{root}/loads"):
         return []
-    return spark.read.schema(LOADS).parquet(f"{root}/loads").orderBy("load").collect()
+    return sorted(spark.read.schema(LOADS).parquet(f"{root}/loads").collect())
 
 
-def _finish(spark: SparkSession, root: str, load: int, batch_id: int | None, write: str) -> None:
-    spark.createDataFrame([(load, batch_id, write)], LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loads")
+def _finish(spark: SparkSession, root: str, load: int, batch_id: int | None, write: str) -> Row:
+    row = Row(load=load, batch_id=batch_id, write=write)
+    spark.createDataFrame([row], LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loads")
+    return row
 
 
 def read_loads(spark: SparkSession, root: str, table: str, schema: T.StructType, loads: list[Row]) -> DataFrame:
@@ -82,9 +84,13 @@ def serving_table(spark: SparkSession, root: str) -> DataFrame:
     return last.select(*DAILY_KEY, F.col("last.daily_total").alias("daily_total"))
 
 
-def load_delivery(spark: SparkSession, root: str, delivery: DataFrame, batch_id: int, step: Step) -> None:
-    """Add one delivery, given as rows with the columns of the raw table, to all tables under ``root``."""
-    loads = finished_loads(spark, root)
+def load_delivery(
+    spark: SparkSession, root: str, loads: list[Row], delivery: DataFrame, batch_id: int, step: Step
+) -> Row:
+    """Add one delivery, given as rows with the columns of the raw table, to all tables under ``root``.
+
+    ``loads`` are the finished loads; returns the one added.
+    """
     load, write = loads[-1]["load"] + 1, uuid.uuid4().hex
     history = read_loads(spark, root, "raw", RAW_SCHEMA, loads)
     changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
@@ -94,7 +100,7 @@ def load_delivery(spark: SparkSession, root: str, delivery: DataFrame, batch_id:
     changed = changed_totals(changes, history, stored).withColumn("load", F.lit(load)).withColumn("daily_total", total())
     changed.select(*CHANGES_SCHEMA.fieldNames()).write.parquet(f"{root}/changes/write={write}")
     step(f"transform:{batch_id}")
-    _finish(spark, root, load, batch_id, write)
+    return _finish(spark, root, load, batch_id, write)
 
 
 def apply_deliveries(
@@ -111,15 +117,17 @@ def apply_deliveries(
     it may raise to stop the job. Returns the serving table.
     """
     step = on_step or (lambda label: None)
-    if not finished_loads(spark, root):
+    loads = finished_loads(spark, root)
+    if not loads:
         write = uuid.uuid4().hex
         if initial_serving is not None:
             conform(initial_serving, SERVING_SCHEMA).write.parquet(f"{root}/served/write={write}")
-        _finish(spark, root, 0, None, write)
-    loaded = {row["batch_id"] for row in finished_loads(spark, root)}
+        loads.append(_finish(spark, root, 0, None, write))
+    loaded = {row["batch_id"] for row in loads}
     for b in [int(r[0]) for r in deliveries.select("batch_id").distinct().orderBy("batch_id").collect()]:
         if b not in loaded:
-            load_delivery(spark, root, deliveries.where(F.col("batch_id") == F.lit(b)), b, step)
+            delivery = deliveries.where(F.col("batch_id") == F.lit(b))
+            loads.append(load_delivery(spark, root, loads, delivery, b, step))
             step(f"done:{b}")
     return serving_table(spark, root)
 
