@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,7 +36,7 @@ RADIX = 256
 #: Runs merged at once.
 FAN_IN = 1024
 #: Documents are aligned together up to about this many characters.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 #: Words a worker remembers, and the length of the longest.
 _REMEMBERED, _LONGEST = 100_000, 64
 #: A word begins at a space that follows another character; trailing spaces belong to the last word.
@@ -84,56 +84,91 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces_model)
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        self.bytes_a = {i: bytes(map(byte_of.get, t)) for t, i in self.a.get_vocab(False).items() if set(t) <= byte_of.keys()}
+        self.bytes_a = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(False).items():
+            self.bytes_a[i] = bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else b""
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.sizes_a, self.sizes_b = (np.array([len(b) for b in some]) for some in (self.bytes_a, self.bytes_b))
+        # Every id with what may follow it where groups are written out.
+        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(pieces))) for mark in ",|;"]
+        self.widths = np.array([len(w) for w in self.written])
         # Words can be cut apart only if no piece reaches from one into the next.
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
         self.known: dict[str, tuple | None] = {}
 
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        """(tokens of A, of B, groups, groups as text, pairs) of a text; None if the bytes differ."""
-        whole = text.encode()
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None
-        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-        place_b = {end: i + 1 for i, end in enumerate(ends_b)}
-        groups, pairs, from_a, from_b = [], [], 0, 0
-        for i, end in enumerate(ends_a, 1):
-            to_b = place_b.get(end)
-            if to_b is not None:
-                mine, other = a[from_a:i], b[from_b:to_b]
-                groups.append(",".join(map(str, mine)) + "|" + ",".join(map(str, other)))
-                pairs += [x << 32 | y for x in mine for y in other]
-                from_a, from_b = i, to_b
-        return len(a), len(b), len(groups), ";".join(groups), np.array(pairs, "<u8").tobytes()
-
     def _aligned(self, texts: list[str]) -> list[tuple | None]:
         """Alignment of texts that each begin with a space."""
-        coded = self.a.encode_batch_fast(texts, add_special_tokens=False)
-        pieces = self.b.encode([text[1:] for text in texts], num_threads=1)
-        return [self._align(text, c.ids, b) for text, c, b in zip(texts, coded, pieces)]
+        coded = [c.ids for c in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        return self._groups(texts, coded, self.b.encode([text[1:] for text in texts], num_threads=1))
+
+    def _groups(self, texts: list[str], coded: list[list[int]], pieces: list[list[int]]) -> list[tuple | None]:
+        """(tokens of A, of B, groups, groups as text, pairs) of each text; None where bytes differ."""
+        if not texts:
+            return []
+        whole = [text.encode() for text in texts]
+        ends = np.cumsum([len(w) for w in whole])
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (coded, pieces))
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64) for ids in (coded, pieces))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        same = all(
+            n.all() and (at[np.cumsum(n) - 1] == ends).all() and b"".join(map(told.__getitem__, ids.tolist())) == b"".join(whole)
+            for n, at, told, ids in ((n_a, ends_a, self.bytes_a, a), (n_b, ends_b, self.bytes_b, b))
+        )
+        if not same:
+            half = len(texts) // 2
+            parts = (slice(half), slice(half, None))
+            return [g for p in parts for g in self._groups(texts[p], coded[p], pieces[p])] if half else [None]
+
+        place = np.searchsorted(ends_b, ends_a)
+        last_a = np.flatnonzero(ends_b[place] == ends_a)  # the last token of each group
+        last_b = place[last_a]
+        in_a, in_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        group_a, group_b = (np.repeat(np.arange(len(last_a)), n) for n in (in_a, in_b))
+        # Each token of A meets the tokens of B in its group, one after another.
+        meets = in_b[group_a]
+        start = (last_b - in_b + 1)[group_a] - (np.cumsum(meets) - meets)
+        pairs = (np.repeat(a, meets) << 32 | b[np.arange(meets.sum()) + np.repeat(start, meets)]).astype("<u8").tobytes()
+        # Written out, the tokens of a group stand side by side, those of A first.
+        marks = np.empty(len(a) + len(b), np.int64)
+        mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        mark_a[last_a], mark_b[last_b] = 1, 2
+        marks[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = 3 * a + mark_a
+        marks[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = 3 * b + mark_b
+        text = "".join(map(self.written.__getitem__, marks.tolist()))
+
+        groups = np.searchsorted(ends_a[last_a], ends) + 1
+        ends_text = np.cumsum(self.widths[marks])[np.cumsum(n_a) + np.cumsum(n_b) - 1].tolist()
+        ends_pairs = (8 * np.cumsum(in_a * in_b)[groups - 1]).tolist()
+        return [
+            (one_a, one_b, n, text[s:e], pairs[p:q])
+            for one_a, one_b, n, s, e, p, q in zip(
+                n_a.tolist(), n_b.tolist(), np.diff(groups, prepend=0).tolist(),
+                [0, *ends_text], ends_text, [0, *ends_pairs], ends_pairs,
+            )
+        ]
 
     def align(self, texts: list[str]) -> Iterator[tuple | None]:
         """Alignment of each text with a space put before it; None for empty texts and if bytes differ."""
         split = [(_WORD_START.split(" " + text) if self.by_word else [" " + text]) if text else [] for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
+        distinct = set().union(*split)
+        new = list(distinct.difference(self.known))
         here = dict(zip(new, self._aligned(new)))
-        self.known.update((word, found) for word, found in here.items() if len(word) <= _LONGEST)
+        if len(self.known) > _REMEMBERED:  # keep what is still in use
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        here.update((word, self.known[word]) for word in distinct if word in self.known)
         for text, words in zip(texts, split):
-            parts = [here[word] if word in here else self.known[word] for word in words]
+            parts = [here[word] for word in words]
             if None in parts:
                 yield self._aligned([" " + text])[0] if len(words) > 1 else None
             elif parts:
                 n_a, n_b, n_groups, groups, pairs = zip(*parts)
-                yield sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(pairs)
+                yield sum(n_a), sum(n_b), sum(n_groups), "".join(groups)[:-1], b"".join(pairs)
             else:
                 yield None
+        self.known.update((word, here[word]) for word in new if len(word) <= _LONGEST)
 
 
 @lru_cache(maxsize=1)
