@@ -22,9 +22,8 @@ _STEPS = 4  # steps in a chunk
 _EMBEDDED = 6
 _FILTERS = 24
 _BLOCK = 1 << 18
-#: Bounds of the labelled sample used for fitting: rows, and bytes of a text.
+#: Most labelled documents that a network is fitted to.
 SAMPLE_ROWS = 4000
-SAMPLE_TEXT_BYTES = 50_000
 
 
 class Network(NamedTuple):
@@ -74,7 +73,7 @@ def fit(texts: list[bytes], labels: list[int], reads: int = 20_000, seed: int =
     """Fit a network by stochastic gradient descent with Adam on texts labelled 0 or 1.
 
     Passes over the texts repeat until about ``reads`` texts have been read. Only the chunks that
-    won the pooling receive a gradient.
+    won the pooling receive a gradient. Without texts, the network gives every text one half.
     """
     dice = np.random.default_rng(seed)
     wide = _STEP * _EMBEDDED
@@ -82,7 +81,7 @@ def fit(texts: list[bytes], labels: list[int], reads: int = 20_000, seed: int =
         dice.normal(0, 1, (256, _EMBEDDED)).astype(np.float32),
         dice.normal(0, 0.5 / np.sqrt(_STEPS * wide), (_STEPS, wide, _FILTERS)).astype(np.float32),
         np.full(_FILTERS, -0.5, np.float32),
-        dice.normal(0, 0.3, _FILTERS).astype(np.float32),
+        (dice.normal(0, 0.3, _FILTERS) * bool(texts)).astype(np.float32),
         np.zeros(1, np.float32),
     )
     mean, spread = [np.zeros_like(w) for w in net], [np.zeros_like(w) for w in net]
@@ -114,17 +113,26 @@ def fit(texts: list[bytes], labels: list[int], reads: int = 20_000, seed: int =
     return net
 
 
-def fit_on(labelled: DataFrame, seed: int = 0) -> Network:
-    """Fit on a random sample of labelled texts (text, label), of bounded size.
+def sample_labelled(docs: DataFrame, labels: DataFrame, seed: int = 0, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """(doc_id, text, label) of up to ``rows`` labelled documents, drawn by their ids.
 
-    The sample is drawn by hash and holds up to ``SAMPLE_ROWS`` texts of up to
-    ``SAMPLE_TEXT_BYTES`` bytes. Rows without a label are ignored. Without any labelled text, every
-    text gets the probability one half.
+    ``labels`` has doc_id and label; rows without either are ignored. The draw reads no texts, so only those of
+    the sample are fetched, each whole. Of documents with the same doc_id, one is taken.
     """
-    usable = labelled.filter("label is not null").select(filled(F.col("text")).alias("text"), "label")
-    order = F.xxhash64(F.lit(seed), "text")
-    rows = usable.filter(F.octet_length("text") <= SAMPLE_TEXT_BYTES).orderBy(order, "label").limit(SAMPLE_ROWS).collect()
-    return fit([row["text"].encode() for row in rows], [int(row["label"]) for row in rows], seed=seed)
+    usable = labels.filter("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").alias("label"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
+    # About twice the rows wanted pass the first test, so few reach the driver.
+    share = min(1.0, 2 * rows / max(usable.count(), 1))
+    drawn = usable.filter(draw < int(share * (1 << 40)) + 1).orderBy(draw, "doc_id").limit(rows).collect()
+    few = F.broadcast(docs.sparkSession.createDataFrame(drawn, usable.schema))
+    texts = docs.select("doc_id", filled(F.col("text")).alias("text")).join(few, "doc_id")
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+
+
+def fit_on(sample: DataFrame, seed: int = 0) -> Network:
+    """Fit on all rows (text, label) of a sample of bounded size, such as ``sample_labelled`` draws."""
+    rows = sorted((row["text"].encode(), int(row["label"])) for row in sample.select("text", "label").collect())
+    return fit([text for text, _ in rows], [label for _, label in rows], seed=seed)
 
 
 def score_quality(docs: DataFrame, net: Network) -> DataFrame:

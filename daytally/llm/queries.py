@@ -102,17 +102,17 @@ def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def labelled_texts(docs: DataFrame, tables: str) -> DataFrame:
-    """Texts of the documents with a quality label, with their doc_id."""
-    labels = docs.sparkSession.read.parquet(f"{tables}/labels.parquet")
-    return docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
+def labelled_texts(docs: DataFrame, tables: str, usable: Column | None = None) -> DataFrame:
+    """Texts of a bounded sample of the documents with a quality label, drawn from those that are usable."""
+    labels = docs.sparkSession.read.parquet(f"{tables}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    return quality.sample_labelled(docs, labels if usable is None else labels.filter(usable))
 
 
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of each document as judged by a classifier fitted to four fifths of the labels."""
     docs = _documents(spark, tables)
     held_out = _fold(5) == 0
-    net = quality.fit_on(labelled_texts(docs, tables).filter(~held_out))
+    net = quality.fit_on(labelled_texts(docs, tables, ~held_out))
     scored = quality.score_quality(docs.select("doc_id", "text", held_out.alias("held_out")), net)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
