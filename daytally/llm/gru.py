@@ -7,6 +7,7 @@ caller supplies their share within the class.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ import numpy as np
 HIDDEN = 24
 CLASS_WORDS = 32
 _WINDOW = 32
+#: Texts are read in this many lanes side by side.
+_LANES = 128
 
 
 class Model(NamedTuple):
@@ -24,17 +27,27 @@ class Model(NamedTuple):
     words: np.ndarray  # (classes of words, hidden + 1, CLASS_WORDS)
 
 
-def new_model(word_classes: int, other_classes: int, seed: int = 0) -> Model:
-    """A model for ``word_classes * CLASS_WORDS`` words and further classes, one id each."""
+def new_model(word_classes: int, other_classes: int, seed: int = 0, mass: np.ndarray | None = None) -> Model:
+    """A model for ``word_classes * CLASS_WORDS`` words and further classes, one id each.
+
+    With ``mass``, the weight of each id, it starts out with the ids' shares, whatever came before.
+    """
     dice = np.random.default_rng(seed)
     draw = lambda *shape: dice.normal(0, 0.1, shape).astype(np.float32)
     ids = word_classes * CLASS_WORDS + other_classes
-    return Model(
+    model = Model(
         draw(ids, 3 * HIDDEN),
         (draw(HIDDEN, 3 * HIDDEN) * 2).astype(np.float32),
         draw(HIDDEN + 1, word_classes + other_classes),
         draw(word_classes, HIDDEN + 1, CLASS_WORDS),
     )
+    if mass is not None:
+        words = mass[: word_classes * CLASS_WORDS].reshape(word_classes, CLASS_WORDS)
+        model.classes[:] = 0
+        model.words[:] = 0
+        model.classes[-1] = np.log(np.append(words.sum(1), mass[words.size :]))
+        model.words[:, -1] = np.log(words)
+    return model
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -64,6 +77,7 @@ def _run(model: Model, ids: np.ndarray, state: np.ndarray, steps: list | None =
     """States before each target and the last state; ids are (time, lanes)."""
     states = np.empty((*ids.shape, HIDDEN), np.float32)
     for t, now in enumerate(ids):
+        state = state * (now > 0)[:, None]  # id 0 ended the text before
         gates, held = model.read[now], state @ model.keep
         rz = _sigmoid(gates[:, : 2 * HIDDEN] + held[:, : 2 * HIDDEN])
         reset, update = rz[:, :HIDDEN], rz[:, HIDDEN:]
@@ -108,37 +122,48 @@ def _targets(model: Model, states: np.ndarray, ids: np.ndarray, slopes: Model |
     return found, None if back is None else back[:, :HIDDEN]
 
 
-def _lanes(texts: Sequence[np.ndarray]):
-    """Windows of the texts side by side, longest first: (lanes taking part, inputs, targets, order)."""
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-    lengths = np.array([len(texts[i]) for i in order])
-    start = 0
-    while len(order) and start < lengths[0]:
+def _streams(texts: Sequence[np.ndarray]) -> list[list[int]]:
+    """Deal the texts to lanes of nearly equal length, the longest first, each to the shortest lane."""
+    lanes = [(0, lane) for lane in range(min(_LANES, len(texts)))]
+    dealt: list[list[int]] = [[] for _ in lanes]
+    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
+        length, lane = lanes[0]
+        dealt[lane].append(i)
+        heapq.heapreplace(lanes, (length + len(texts[i]), lane))
+    return sorted(dealt, key=lambda stream: -sum(len(texts[i]) for i in stream))
+
+
+def _windows(texts: Sequence[np.ndarray], streams: list[list[int]]):
+    """Windows over all lanes: (inputs, targets, whether they are filled), longest lane first.
+
+    Every text ends with id 0, after which the next one of the lane begins with a fresh state.
+    """
+    lengths = np.array([sum(len(texts[i]) for i in stream) for stream in streams])
+    grid = np.zeros((lengths.max(initial=0) + 1, len(streams)), np.int32)
+    for lane, stream in enumerate(streams):
+        grid[1 : lengths[lane] + 1, lane] = np.concatenate([texts[i] for i in stream])
+    for start in range(0, len(grid) - 1, _WINDOW):
         lanes = int((lengths > start).sum())
-        span = min(_WINDOW, lengths[0] - start)
-        grid = np.zeros((span + 1, lanes), np.int64)  # id 0 ends a text, and so comes before one
-        filled = np.zeros((span, lanes), bool)
-        for lane in range(lanes):
-            text = texts[order[lane]]
-            part = text[max(start - 1, 0) : start + span]
-            at = 0 if start else 1
-            grid[at : at + len(part), lane] = part
-            filled[: len(text) - start, lane] = True
-        yield order[:lanes], grid[:-1], grid[1:], filled
-        start += span
+        part = grid[start : start + _WINDOW + 1, :lanes]
+        yield part[:-1], part[1:], np.arange(start, start + len(part) - 1)[:, None] < lengths[:lanes]
 
 
 def log_likelihoods(model: Model, texts: Sequence[np.ndarray]) -> np.ndarray:
-    """Natural log probability of each whole text, given as ids.
+    """Natural log probability of each whole text, given as ids of which only the last is 0.
 
     Texts are read in windows; the state is carried from window to window.
     """
-    total, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-    for order, inputs, targets, filled in _lanes(texts):
-        states, state = _run(model, inputs, state[: len(order)])
-        found, _ = _targets(model, states[filled], targets[filled])
-        sums = np.bincount(np.nonzero(filled)[1], found, len(order))
-        total[order] += sums
+    streams = _streams(texts)
+    state, found = np.zeros((len(streams), HIDDEN), np.float32), []
+    for inputs, targets, filled in _windows(texts, streams):
+        states, state = _run(model, inputs, state[: inputs.shape[1]])
+        grid = np.zeros((len(inputs), len(streams)))
+        grid[:, : inputs.shape[1]][filled] = _targets(model, states[filled], targets[filled])[0]
+        found.append(grid)
+    total = np.zeros(len(texts))
+    for lane, stream in enumerate(streams):
+        logs = np.concatenate([grid[:, lane] for grid in found])
+        total[stream] = np.add.reduceat(logs, np.cumsum([0, *(len(texts[i]) for i in stream[:-1])]))
     return total
 
 
@@ -151,9 +176,10 @@ class Trainer:
         self.mean, self.spread = ([np.zeros_like(w) for w in model] for _ in range(2))
 
     def read(self, texts: Sequence[np.ndarray]) -> None:
-        state = np.zeros((len(texts), HIDDEN), np.float32)
-        for order, inputs, targets, filled in _lanes(texts):
-            state = self._step(inputs, targets, filled, state[: len(order)])
+        streams = _streams(texts)
+        state = np.zeros((len(streams), HIDDEN), np.float32)
+        for inputs, targets, filled in _windows(texts, streams):
+            state = self._step(inputs, targets, filled, state[: inputs.shape[1]])
 
     def _step(self, inputs: np.ndarray, targets: np.ndarray, filled: np.ndarray, state: np.ndarray) -> np.ndarray:
         model, steps = self.model, []
@@ -173,7 +199,7 @@ class Trainer:
             inner = gates[t].copy()
             inner[:, 2 * HIDDEN :] *= reset
             slopes.keep[:] += before.T @ inner
-            back = back * update + inner @ model.keep.T
+            back = (back * update + inner @ model.keep.T) * (inputs[t] > 0)[:, None]
         order = np.argsort(inputs, axis=None, kind="stable")
         ids = inputs.ravel()[order]
         first = np.flatnonzero(np.diff(ids, prepend=-1))

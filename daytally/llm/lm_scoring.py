@@ -29,9 +29,9 @@ NETWORK_WORDS = 1024
 OTHER_CLASSES = 48
 #: Frequent words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 100_000
-#: Bounds of the sample from which the network starts: texts, bytes of a text, tokens read.
-START_TEXTS, START_TEXT_BYTES, START_TOKENS = 1500, 50_000, 1_000_000
-#: Texts are scored side by side up to about this many bytes.
+#: Bounds of the sample from which the network starts: texts, bytes of a text, passes over them.
+START_TEXTS, START_TEXT_BYTES, START_PASSES = 1500, 50_000, 8
+#: Texts are read side by side up to about this many characters.
 _TOGETHER = 6_000_000
 _END = "\n"
 
@@ -57,8 +57,19 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
+def _least_count(counts: DataFrame) -> int:
+    """A count that at most ``HELD_WORDS`` words reach; steps between counts are about a twentieth."""
+    step = F.floor(F.log2("n") * 16).alias("step")
+    left = HELD_WORDS
+    for row in sorted(counts.groupBy(step).agg(F.count("*").alias("words"), F.max("n").alias("most")).collect(), reverse=True):
+        left -= row["words"]
+        if left < 0:
+            return row["most"] + 1
+    return 1
+
+
 def read_lexicon(counts: DataFrame) -> Lexicon:
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    top = counts.filter(F.col("n") >= _least_count(counts)).orderBy(F.desc("n"), "word").toArrow()
     known, numbers = [word.encode() for word in top["word"].to_pylist()], top["n"].to_numpy().astype(np.int64)
     last = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
     by_byte = counts.groupBy(last.alias("byte")).agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect()
@@ -101,9 +112,20 @@ class _Reader:
         return ids, places, others
 
 
+def _network_mass(lexicon: Lexicon) -> np.ndarray:
+    """Weight of each network id by the counts."""
+    words = np.full(NETWORK_WORDS, 0.5)
+    known = lexicon.ids < NETWORK_WORDS
+    words[lexicon.ids[known]] += lexicon.counts[known]
+    return np.append(words, lexicon.class_mass)
+
+
 def _start(docs: DataFrame, lexicon: Lexicon) -> gru.Model:
-    """A network trained on a sample of bounded size, drawn by hash."""
-    model = gru.new_model(NETWORK_WORDS // gru.CLASS_WORDS, OTHER_CLASSES)
+    """A network trained on a sample of bounded size, drawn by hash.
+
+    It starts from the plain counts. An eighth of the sample is held back, and training ends when that part
+    gets no likelier.
+    """
     draw = F.xxhash64("doc_id", "text")
     # About twice the texts wanted pass the first test, so partitions send few to the driver.
     share = min(1.0, 2 * START_TEXTS / max(docs.count(), 1))
@@ -111,27 +133,34 @@ def _start(docs: DataFrame, lexicon: Lexicon) -> gru.Model:
     text = filled(F.col("text")).alias("text")
     small = drawn.select(text, draw.alias("draw")).filter(F.octet_length("text") <= START_TEXT_BYTES)
     sample = small.orderBy("draw").limit(START_TEXTS).collect()
-    reader, trainer, seen = _Reader(lexicon), gru.Trainer(model), 0
+    reader = _Reader(lexicon)
     texts = [reader.read(row["text"])[0] for row in sample]
-    while texts and seen < START_TOKENS:
-        for i in range(0, len(texts), 64):
-            trainer.read(texts[i : i + 64])
-        seen += sum(map(len, texts))
-    return trainer.model
+    held_back, texts = texts[::8], [text for i, text in enumerate(texts) if i % 8]
+    best = gru.new_model(NETWORK_WORDS // gru.CLASS_WORDS, OTHER_CLASSES, mass=_network_mass(lexicon))
+    trainer, reached = gru.Trainer(best), gru.log_likelihoods(best, held_back).sum()
+    for _ in range(START_PASSES if texts else 0):
+        for i in range(0, len(texts), 128):
+            trainer.read(texts[i : i + 128])
+        now = gru.log_likelihoods(trainer.model, held_back).sum()
+        if now <= reached:
+            break
+        best, reached = gru.Model(*[weights.copy() for weights in trainer.model]), now
+    return best
 
 
 def _trained_everywhere(docs: DataFrame, lexicon: Lexicon, start: gru.Model) -> gru.Model:
     """Train the network on with all texts of each partition and average the weights by tokens read."""
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader, trainer, tokens, held = _Reader(lexicon), gru.Trainer(start, rate=0.002), 0, []
+        reader, trainer, tokens, held, size = _Reader(lexicon), gru.Trainer(start, rate=0.002), 0, [], 0
         for batch in batches:
             for text in batch["text"]:
                 held.append(reader.read(text)[0])
                 tokens += len(held[-1])
-                if len(held) == 64:
+                size += len(text)
+                if size > _TOGETHER:
                     trainer.read(held)
-                    held = []
+                    held, size = [], 0
         if held:
             trainer.read(held)
         if tokens:

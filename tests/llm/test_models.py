@@ -116,8 +116,9 @@ def test_text_after_a_part_left_out_stays(page, text):
 
 def test_quality_is_learned_from_labels(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
-    labelled = docs.join(labels, "doc_id").select("doc_id", "text", F.col("quality").alias("label"))
-    net = quality.fit_on(labelled.filter("doc_id % 4 > 0"))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    labelled = docs.join(labels, "doc_id")
+    net = quality.fit_on(quality.sample_labelled(docs, labels.filter("doc_id % 4 > 0")))
     scored = quality.score_quality(labelled.filter("doc_id % 4 = 0"), net).collect()
     assert np.mean([(r["score"] >= 0.3) == r["label"] for r in scored]) > 0.85
     assert all(r["score"] >= 0.3 for r in scored if r["label"])
@@ -125,9 +126,22 @@ def test_quality_is_learned_from_labels(spark, tables):
     assert all(0 <= r["score"] <= 1 for r in quality.score_quality(odd, net).collect())
 
 
-def test_network_slopes_match_differences():
+def test_labelled_sample(spark):
+    docs = spark.createDataFrame([(i // 2, f"text {i}", "s") for i in range(200)] + [(None, "x", "s"), (500, None, "s")], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(90)] + [(None, 1), (95, None), (500, 1)], "doc_id long, label int")
+    rows = quality.sample_labelled(docs, labels, rows=30).collect()
+    assert len({r["doc_id"] for r in rows}) == len(rows) == 30
+    whole = {r["doc_id"]: (r["text"], r["label"]) for r in quality.sample_labelled(docs, labels).collect()}
+    assert whole[500] == ("", 1) and whole[4] == ("text 8", 0) and len(whole) == 91
+    unlabelled = quality.fit_on(quality.sample_labelled(docs, labels.limit(0)))
+    assert {r["score"] for r in quality.score_quality(docs, unlabelled).collect()} == {0.5}
+
+
+def test_network_slopes_match_differences(monkeypatch):
     model = gru.new_model(2, 3)
     model = gru.Model(*[weights.astype(np.float64) for weights in model])
+    # One lane, so that the second text starts where the first one ended.
+    monkeypatch.setattr(gru, "_LANES", 1)
     texts = [np.array([5, 40, 66, 3, 0]), np.array([64, 0])]
     trainer = gru.Trainer(model, rate=0.0)
     slopes = []
@@ -144,6 +158,16 @@ def test_network_slopes_match_differences():
         assert (sides[0] - sides[1]) / 2e-2 == pytest.approx(slope[place], rel=0.02)
 
 
+def test_likelihoods_do_not_depend_on_the_lanes(monkeypatch):
+    dice = np.random.default_rng(0)
+    texts = [np.append(dice.integers(1, 67, n), 0) for n in (0, 5, 90, 33, 1, 31, 32)]
+    model = gru.new_model(2, 3)
+    alone = [gru.log_likelihoods(model, [text])[0] for text in texts]
+    for lanes in (1, 3, 128):
+        monkeypatch.setattr(gru, "_LANES", lanes)
+        assert gru.log_likelihoods(model, texts) == pytest.approx(alone, rel=1e-4)
+
+
 def test_network_learns_from_every_training_text(spark):
     start = gru.new_model(lm_scoring.NETWORK_WORDS // gru.CLASS_WORDS, lm_scoring.OTHER_CLASSES)
     for text in ("one text", "another text", "a third one", None):
