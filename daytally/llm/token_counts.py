@@ -11,6 +11,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -26,10 +27,12 @@ from daytally.session import new_workspace
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Code points that all versions of Unicode in use class alike; libraries follow different versions.
 _SETTLED = regex.compile(r"[\0-\u0557\u2000-\u208e\u20a0-\ua7cd]*+")
-#: A pre-token is held by every task if at least one in this many records is its own.
-_HELD_SHARE = 50_000
-#: Longer pre-tokens are compared by their digest.
+#: A pre-token is held by every task if at least one in this many of the corpus is its copy.
+HELD_SHARE = 1_000_000
+#: Longer pre-tokens are never held; they are compared by their digest.
 _KEY_BYTES = 64
+#: Distinct pre-tokens that a task gathers before it hands them on.
+_GATHERED = 200_000
 
 
 def _splitter(tokenizer_json: str):
@@ -68,22 +71,25 @@ def _key(piece: Column) -> Column:
     return F.when(F.octet_length(piece) <= _KEY_BYTES, piece).otherwise(F.concat(F.lit("\0"), F.sha2(piece, 256)))
 
 
-def pre_token_frequencies(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """(doc_id, n_bytes, pieces, times): each document's distinct pre-tokens and how often it has them."""
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), filled(F.col("text")).alias("text"))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pre_tokens = _splitter(tokenizer_json)
+
+def count_pre_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """(piece, uses) for each distinct pre-token of all texts."""
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pre_tokens, found = _splitter(tokenizer_json), Counter()
         for batch in batches:
-            found = [Counter(pre_tokens(text)) for text in batch["text"].to_pylist()]
-            pieces = pa.array([list(f) for f in found], pa.list_(pa.string()))
-            times = pa.array([list(f.values()) for f in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_bytes"], pieces, times], ["doc_id", "n_bytes", "pieces", "times"]
-            )
+            for text in batch["text"]:
+                found.update(pre_tokens(text))
+                if len(found) > _GATHERED:
+                    yield pd.DataFrame({"piece": list(found), "uses": list(found.values())})
+                    found.clear()
+        yield pd.DataFrame({"piece": pd.Series(list(found), dtype="str"), "uses": pd.Series(list(found.values()), dtype="int64")})
 
-    text = filled(F.col("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    return texts.mapInArrow(split, "doc_id long, n_bytes long, pieces array<string>, times array<long>")
+    parts = _texts(docs).select("text").mapInPandas(split, "piece string, uses long")
+    return parts.groupBy("piece").agg(F.sum("uses").alias("uses"))
 
 
 def tokens_per_piece(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -98,7 +104,36 @@ def tokens_per_piece(pieces: DataFrame, tokenizer_json: str) -> DataFrame:
     return pieces.withColumn("tokens", F.pandas_udf(count, "long")("piece"))
 
 
-def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def _sum_held(docs: DataFrame, tokenizer_json: str, held: dict[str, int]) -> DataFrame:
+    """(doc_id, n_bytes, n, pieces, times): tokens of the held pre-tokens, and frequencies of the others."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pre_tokens = _splitter(tokenizer_json)
+        for batch in batches:
+            sizes, sums, pieces, times = [], [], [], []
+            for text in batch["text"]:
+                text = text.as_py()
+                found = Counter(pre_tokens(text))
+                others = {piece: n for piece, n in found.items() if piece not in held}
+                sizes.append(len(text.encode()))
+                sums.append(sum(n * held[piece] for piece, n in found.items() if piece in held))
+                pieces.append(pa.array(others.keys(), pa.string()))
+                times.append(pa.array(others.values(), pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), _lists(pieces), _lists(times)],
+                ["doc_id", "n_bytes", "n", "pieces", "times"],
+            )
+
+    return _texts(docs).mapInArrow(add_up, "doc_id long, n_bytes long, n long, pieces array<string>, times array<long>")
+
+
+def _lists(arrays: list[pa.Array]) -> pa.Array:
+    """A column of lists from one array for each row."""
+    ends = [0, *accumulate(map(len, arrays))]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(arrays))
+
+
+def count_tokens(docs: DataFrame, tokenizer_json: str, held_share: int = HELD_SHARE) -> DataFrame:
     """Number of tokens (doc_id, n_bytes, n_tokens) of each whole document (doc_id, text).
 
     ``tokenizer_json`` is the content of a byte-level tokenizer file. Special tokens written out in a
@@ -106,34 +141,24 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     text is empty and has no tokens. Each row of ``docs`` is counted by itself, whether or not its doc_id
     is repeated or null; further columns are ignored.
 
-    Pre-tokens that make up a fixed share of all records, of which there can only be so many, reach the
-    documents by broadcast; the others by a join in which no key is frequent.
+    Every task holds the pre-tokens of which at least one in ``held_share`` of all is a copy; there are at
+    most ``held_share`` of these. The others reach their documents by a join, in which no key is frequent.
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "token-counts")
-    split = pre_token_frequencies(docs, tokenizer_json).withColumn("row", F.monotonically_increasing_id())
-    split.write.parquet(f"{folder}/documents")
-    stored = spark.read.parquet(f"{folder}/documents")
-
-    distinct = stored.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count("*").alias("uses"))
-    counted = tokens_per_piece(distinct, tokenizer_json).select(_key(F.col("piece")).alias("key"), "uses", "tokens")
-    counted.write.parquet(f"{folder}/pieces")
+    tokens_per_piece(count_pre_tokens(docs, tokenizer_json), tokenizer_json).write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
-    records = pieces.agg(F.sum("uses")).first()[0] or 0
-    often = F.col("uses") * _HELD_SHARE >= records
-    held, others = F.broadcast(pieces.filter(often)), pieces.filter(~often)
-
-    document = ["row", "doc_id", "n_bytes"]
-    found = stored.select(*document, F.explode(F.arrays_zip("pieces", "times")).alias("found"))
-    keyed = found.select(*document, _key(F.col("found.pieces")).alias("key"), "found.times")
-    tokens = (F.col("times") * F.col("tokens")).alias("n")
-    parts = [
-        stored.select(*document, F.lit(0).cast("long").alias("n")),
-        keyed.join(held, "key").select(*document, tokens),
-        keyed.join(held, "key", "left_anti").join(others, "key").select(*document, tokens),
-    ]
-    summed = [part.groupBy(*document).agg(F.sum("n").alias("n")) for part in parts[1:]]
-    return (
-        parts[0].unionByName(summed[0]).unionByName(summed[1])
-        .groupBy(*document).agg(F.sum("n").alias("n_tokens")).drop("row")
+    uses = pieces.agg(F.sum("uses")).first()[0] or 0
+    is_held = (F.col("uses") * held_share >= uses) & (F.octet_length("piece") <= _KEY_BYTES)
+    held = {row["piece"]: row["tokens"] for row in pieces.filter(is_held).collect()}
+
+    summed = _sum_held(docs, tokenizer_json, held).withColumn("row", F.monotonically_increasing_id())
+    summed.write.parquet(f"{folder}/documents")
+    stored = spark.read.parquet(f"{folder}/documents")
+    others = stored.select("row", F.explode(F.arrays_zip("pieces", "times")).alias("found"))
+    keyed = others.select("row", _key(F.col("found.pieces")).alias("key"), "found.times")
+    joined = keyed.join(pieces.filter(~is_held).select(_key(F.col("piece")).alias("key"), "tokens"), "key")
+    more = joined.groupBy("row").agg(F.sum(F.col("times") * F.col("tokens")).alias("more"))
+    return stored.join(more, "row", "left").select(
+        "doc_id", "n_bytes", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n_tokens")
     )

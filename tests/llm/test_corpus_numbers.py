@@ -55,7 +55,8 @@ def test_tokens_are_counted_as_the_library_does(docs, vocabularies):
         (i if i % 4 else None, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids))
         for i, t in enumerate(TEXTS)
     )
-    assert Counter(map(tuple, token_counts.count_tokens(docs, vocabularies[0]).collect())) == expected
+    for held_share in (1, 20, 100_000):
+        assert Counter(map(tuple, token_counts.count_tokens(docs, vocabularies[0], held_share).collect())) == expected
     assert token_counts.count_tokens(docs.limit(0), vocabularies[0]).count() == 0
 
 
