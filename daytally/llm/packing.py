@@ -118,21 +118,22 @@ def packing_slots(histogram: dict[int, int], capacity: int) -> list[Slot]:
     return slots
 
 
-def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 4096, key: tuple[str, ...] = ("doc_id", "start")) -> DataFrame:
     """Assign each piece a place: adds ``sequence_id`` and ``offset`` (long).
 
-    ``pieces`` has doc_id, start and length (1 to ``capacity``) and may have further columns. It is
-    read twice, so store it first if it is costly to compute. Pieces of a sequence follow each
-    other without gaps from offset 0. An empty table gives an empty result.
+    ``pieces`` has length (1 to ``capacity``) and the columns ``key``, whose order decides which pieces of a
+    length come first; it may have further columns. It is read twice, so store it first if it is costly to
+    compute. Pieces of a sequence follow each other without gaps from offset 0. An empty table gives an empty
+    result.
     """
     spark = pieces.sparkSession
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     groups = max(histogram.values(), default=0) // _RANKED_TOGETHER + 1
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(groups)))
     sizes = dealt.groupBy("length", "_group").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("_group")) - F.col("count")
     first = sizes.select(F.col("length").alias("_length"), F.col("_group").alias("_of"), before.alias("_before"))
-    in_group = F.row_number().over(Window.partitionBy("length", "_group").orderBy("doc_id", "start")) - 1
+    in_group = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*key)) - 1
     ranked = (
         dealt.withColumn("_rank", in_group)
         .join(first, (F.col("length") == F.col("_length")) & (F.col("_group") == F.col("_of")))
@@ -151,7 +152,15 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 4096) -> DataFrame:
-    """Tokenize documents and pack them; see ``tokenize_documents`` and ``pack``."""
-    folder = new_workspace(docs.sparkSession, "packing")
-    tokenize_documents(docs, tokenizer_json, end_id, capacity).write.parquet(f"{folder}/pieces")
-    return pack(docs.sparkSession.read.parquet(f"{folder}/pieces"), capacity)
+    """Tokenize documents and pack them; see ``tokenize_documents`` and ``pack``.
+
+    Pieces are packed in the order of ``docs``, so copies of a document that stand apart there don't share
+    a sequence just for being copies. Their ids stay out of the ranking.
+    """
+    spark = docs.sparkSession
+    folder = new_workspace(spark, "packing")
+    pieces = tokenize_documents(docs, tokenizer_json, end_id, capacity).withColumn("piece", F.monotonically_increasing_id())
+    pieces.write.parquet(f"{folder}/pieces")
+    stored = spark.read.parquet(f"{folder}/pieces")
+    pack(stored.select("piece", "length"), capacity, ("piece",)).drop("length").write.parquet(f"{folder}/places")
+    return stored.join(spark.read.parquet(f"{folder}/places"), "piece").drop("piece")

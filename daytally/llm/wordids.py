@@ -13,8 +13,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words a worker remembers; beyond it, it forgets all and starts again.
-REMEMBERED_WORDS = 1_000_000
+#: Words a worker remembers (about 40 MB); beyond it, it keeps those that are still in use.
+REMEMBERED_WORDS = 100_000
 #: Texts are handled together up to about this many characters.
 _TOGETHER = 2_000_000
 
@@ -48,6 +48,10 @@ class _Parts(dict):
         for token, i in tokenizer.get_vocab().items():
             self.last[i] = token.endswith("</w>")
 
+    def forget(self) -> None:
+        self.clear()
+        self["\n"] = _GAP
+
     def words(self, words: list[str]) -> list[bytes]:
         parts = _LATIN_PARTS.findall("\n".join(words).lower())
         new = [part for part in dict.fromkeys(parts) if part not in self]
@@ -104,11 +108,14 @@ class WordIds(dict):
         yield from self._coded(held)
 
     def _coded(self, split: list[list[bytes]]) -> Iterator[bytes]:
+        distinct = set().union(*split)
+        new = distinct.difference(self)
         if len(self) > REMEMBERED_WORDS:
+            used = {word: self[word] for word in distinct - new}
             self.clear()
-            if self.parts is not None:
-                self.parts = _Parts(self.tokenizer)
-        new = set().union(*split).difference(self)
+            self.update(used)
+        if self.parts is not None and len(self.parts) > REMEMBERED_WORDS:
+            self.parts.forget()
         if new:
             self._learn(new)
         for words in split:
