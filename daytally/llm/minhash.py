@@ -107,12 +107,13 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
 def with_neighbours(docs: DataFrame) -> DataFrame:
     """Put each document beside the next one in descending doc_id; after the last comes the first.
 
-    Adds ``group``, ``guest`` and ``at``: within a group, rows ordered by (guest, at) are neighbours.
-    The document that follows a group's last one is added to it as a guest, to be dropped after
-    use. Rows with a null doc_id come last; rows that repeat a doc_id are neighbours.
+    Adds ``group``, ``guest`` and ``at``: within a group, rows ordered by guest, then by descending
+    doc_id, are neighbours. The document that follows a group's last one is added to it as a guest, to be
+    dropped after use. ``at`` orders roughly: very large ids may share a value, and then all of them are
+    guests. Rows with a null doc_id come last; rows that repeat a doc_id are neighbours.
     """
     spark = docs.sparkSession
-    keyed = docs.withColumn("at", -F.coalesce(F.col("doc_id"), F.lit(-(2**62))).cast("double"))
+    keyed = docs.withColumn("at", F.coalesce(-F.col("doc_id").cast("double"), F.lit(2.0**64)))
     groups = min(docs.count() // _TOGETHER + 1, _MOST_GROUPS)
     cuts = keyed.approxQuantile("at", [i / groups for i in range(1, groups)], 0.2 / groups) if groups > 1 else []
     splits = [-float("inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
@@ -136,7 +137,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     descending doc_id. Returns doc_id, n_chars, edited (text), fingerprint, edited_fingerprint,
     near_edited and near_next.
     """
-    order = Window.partitionBy("group").orderBy("guest", "at", F.xxhash64("text"))
+    order = Window.partitionBy("group").orderBy("guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
     beside = with_neighbours(docs.select("doc_id", filled(F.col("text")).alias("text")))
     n_chars, cut = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n_chars - cut), F.substring(F.col("_next"), F.lit(1), cut))

@@ -139,6 +139,18 @@ def test_fingerprints_estimate_shared_shingles(docs, nothing):
     assert minhash.edited_likeness(nothing).count() == 0
 
 
+def test_neighbours_of_very_large_ids(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_TOGETHER", 5)
+    ids = [2**62 + i for i in range(20)] + [-(2**63), 0, None]
+    docs = spark.createDataFrame([(i, f"{i} " * 9) for i in ids], "doc_id long, text string").repartition(3)
+    order = sorted(ids, key=lambda i: (i is None, -(i or 0)))
+    rows = {r["doc_id"]: r["edited"] for r in minhash.edited_likeness(docs).collect()}
+    for i, following in zip(order, order[1:] + order[:1]):
+        text = f"{i} " * 9
+        cut = len(text) // 3
+        assert rows[i] == text[: len(text) - cut] + (f"{following} " * 9)[:cut]
+
+
 @pytest.mark.parametrize("together", [5000, 4])
 def test_repeated_passages_are_cut_like_brute_force(docs, nothing, monkeypatch, together):
     monkeypatch.setattr(suffix_dedup, "SORTED_TOGETHER", together)
