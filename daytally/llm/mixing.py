@@ -67,7 +67,7 @@ def mix_sources(
 
     Returns the columns of ``docs`` plus ``copy``, counted from 0; a document drawn zero times is
     left out. Null is a source like any other for the default weights. Rows that repeat a doc_id
-    are drawn alike.
+    are drawn alike; those with a null doc_id are drawn by their content.
     """
     checkpoint_root(docs.sparkSession)
     rates = (
@@ -77,13 +77,14 @@ def mix_sources(
     )
     if (rates.agg(F.sum(F.size("_steps"))).first()[0] or 0) <= BROADCAST_STEPS:
         rates = F.broadcast(rates)
-    draw = _uniform(F.lit(seed), F.col("doc_id"))
-    copies = F.size(F.filter("_steps", lambda upto: upto <= draw))
+    row = F.coalesce("doc_id", F.xxhash64(*docs.columns))
+    keyed = docs.withColumn("_row", row).withColumn("_draw", _uniform(F.lit(seed), F.col("_row")))
+    copies = F.size(F.filter("_steps", lambda upto: upto <= F.col("_draw")))
     drawn = (
-        docs.join(rates, docs["source"].eqNullSafe(rates["_source"]))
+        keyed.join(rates, keyed["source"].eqNullSafe(rates["_source"]))
         .withColumn("_copies", copies)
         .filter("_copies > 0")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "copy"))
+        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "_row", "copy"))
     )
     return drawn.repartition("_order").sortWithinPartitions("_order").select(*docs.columns, "copy")
