@@ -79,6 +79,8 @@ def test_mixing_reaches_target_weights(spark):
     zero = 1 - mixed.filter("source = 'small'").select("doc_id").distinct().count() / 3000
     assert abs(zero - np.exp(-5)) < 0.01  # as a Poisson number with mean 5
     assert mixing.mix_sources(named.limit(0)).count() == 0
+    unnamed = docs.select(F.lit(None).cast("long").alias("doc_id"), F.col("doc_id").cast("string").alias("text"), F.lit("s").alias("source"))
+    assert abs(mixing.mix_sources(unnamed).count() / 30_000 - 1) < 0.03
 
 
 def test_pages_lose_menus_and_what_their_site_repeats(spark):
@@ -108,12 +110,30 @@ def test_pages_lose_menus_and_what_their_site_repeats(spark):
         ('<p class="ad">x<p>Body', "Body"),
         ('<p class="ad">x<ul><li class="share">x<li>One<ul><li>Two</ul></ul>', "One Two"),
         ('<dl><dt class="ad">x<dd>One</dl><table><tr><td class="ad">x<td>Two<tr class="ad"><td>x<tr><td>Three</table>', "One Two Three"),
+        # Names that only resemble those of such parts, and pictures within a line.
+        ('<div class="share-story"><p>Whole article</p></div>', "Whole article"),
+        ('<article><p>As <a class="related">the study</a> says.</article>', "As the study says."),
+        ("<p>a word<img>, next</p>", "a word, next"),
+        ('<div class="widget"><article>Body</article></div><ul class="comment-list"><li>x</ul>', "Body"),
+        ("<form><p>Body text</p></form><p>on", "Body text on"),
     ],
 )
 def test_text_after_a_part_left_out_stays(page, text):
     assert html.read_page(page).text == text
 
 
+def test_menus_with_changing_links_are_found_by_their_elements(spark):
+    # Made-up site without telling names; some of its pages hold copies of one article with a list.
+    page = '<div class=x><ul><li><a>Link {0}</a><li>{0} on</ul></div><div class=y><p>{1}</p><ul><li>List of {1}</ul></div><div class=z>Tip {0}</div>'
+    own, copied = "article number {0} with words of its own", "an article of which there are copies"
+    rows = [(i, "http://a.example/", page.format(i, own.format(i))) for i in range(5)]
+    rows += [(i, "http://a.example/", page.format(i, copied)) for i in range(5, 40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in html.extract_main_text(pages, min_pages=6).collect()}
+    assert texts[3] == f"{own} List of {own}".format(3)
+    assert {texts[i] for i in range(5, 40)} == {f"{copied} List of {copied}"}
+
+
 def test_quality_is_learned_from_labels(spark, tables):
     docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
     labels = labels.select("doc_id", F.col("quality").alias("label"))
