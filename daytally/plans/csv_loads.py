@@ -2,12 +2,14 @@
 
 Every folder is one delivery. Its parsed lines are appended to the raw table and the others to the
 quarantine table; then the daily totals over everything so far are stored as a new version and
-upserted into the serving table. Each version records the folder it belongs to, so a load that was
-stopped goes on where it left off, and a folder that was loaded before changes nothing.
+upserted into the serving table. Appended rows record the folder they belong to, and a finished load leaves
+a mark, so a load that was stopped goes on where it left off, and a folder that was loaded before changes
+nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from daytally.operators.dedup import keep_one
 from daytally.operators.validate import keep_positive
 from daytally.plans.loads import load_table, tables_under
 from daytally.schemas import DAILY_KEY, SERVING_SCHEMA
-from daytally.sources import csvfiles, serving, snapshots
+from daytally.sources import csvfiles, fs, serving, snapshots
 
 #: Parsed lines with the number of the delivery they came in.
 DELIVERED_SCHEMA = T.StructType([*csvfiles.PARSED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
@@ -57,11 +59,13 @@ def load_csv_folder(spark: SparkSession, folder: str, root: str, initial_serving
     folder = folder.rstrip("/")
     t = tables_under(root)
     serving.create_table(spark, t["serving"], SERVING_SCHEMA, DAILY_KEY, initial=initial_serving)
-    if folder not in _folders(spark, t["serving"]):
+    loaded = f"{root.rstrip('/')}/loaded/{hashlib.sha256(folder.encode()).hexdigest()}"
+    if not fs.exists(spark, loaded):
         append_csv_folder(spark, folder, t["raw"], t["quarantine"])
         raw = snapshots.read_snapshot(spark, t["raw"]).drop("file_name", "line_no", "merchant")
         kept = keep_positive(keep_one(raw, ["transaction_id"], prefer=["batch_id", "timestamp", "amount", "customer_id"]))
-        metadata = {"stage": "transform", "folder": folder, "unique_key": ",".join(DAILY_KEY)}
+        metadata = {"stage": "transform", "folder": folder}
         snapshots.write_snapshot(daily_totals(kept), t["daily"], metadata=metadata)
-        load_table(spark, t["daily"], t["serving"], t["rejects"], metadata={"folder": folder})
+        load_table(spark, t["daily"], t["serving"], t["rejects"])
+        fs.mkdirs(spark, loaded)
     return serving.read_table(spark, t["serving"])

@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daytally.operators import aggregates as agg
-from daytally.operators.compare import diff_keyed
 from daytally.operators.dedup import latest_event
 from daytally.operators.validate import keep_positive
 from daytally.plans.sql import with_kept
 from daytally.schemas import DAILY_KEY, RAW_SCHEMA, SERVING_SCHEMA
 from daytally.session import new_workspace
-from daytally.sources import csvfiles, serving, snapshots
+from daytally.sources import csvfiles, fs, serving, snapshots
 from daytally.sources.tables import read_lines, read_raw, read_served
 
 
@@ -85,36 +84,14 @@ def transform_table(
         daily = agg.daily_totals(keep_positive(latest_event(raw)), tz=tz)
     else:
         raise ValueError(f"unknown survivor rule {survivor!r}")
-    meta = {"stage": "transform", "unique_key": ",".join(DAILY_KEY)}
+    meta = {"stage": "transform"}
     meta.update(metadata or {})
     return snapshots.write_snapshot(daily, daily_table, mode="overwrite", metadata=meta, before_commit=before_commit)
 
 
-def load_table(
-    spark: SparkSession,
-    daily_table: str,
-    serving_table: str,
-    rejects_table: str,
-    metadata: dict | None = None,
-    before_commit=None,
-) -> serving.LoadResult:
-    """Upsert the latest daily totals into the serving table; null keys go to the rejects table.
-
-    The repeated-key check is skipped when the daily version records that it was produced
-    unique on the serving key.
-    """
-    record = snapshots.commit_record(spark, daily_table)
-    incoming = snapshots.read_snapshot(spark, daily_table, record.version)
-    unique = record.metadata.get("unique_key") == ",".join(DAILY_KEY)
-    return serving.upsert(
-        spark,
-        serving_table,
-        incoming,
-        rejects=rejects_table,
-        metadata=metadata,
-        before_commit=before_commit,
-        keys_unique=unique,
-    )
+def load_table(spark: SparkSession, daily_table: str, serving_table: str, rejects_table: str) -> serving.LoadResult:
+    """Upsert the latest daily totals into the serving table; null keys go to the rejects table."""
+    return serving.upsert(spark, serving_table, snapshots.read_snapshot(spark, daily_table), rejects=rejects_table)
 
 
 def run_pipeline(
@@ -182,48 +159,44 @@ def serving_days_rebuild(spark: SparkSession, tables: str) -> DataFrame:
 def load_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Label every key of the serving table inserted, updated, unchanged or removed by a load."""
     t = _load_txn_raw(spark, tables, new_workspace(spark, "load_diff"))
-    before_version = snapshots.latest_version(spark, t["serving"])
-    load_table(spark, t["daily"], t["serving"], t["rejects"])
-    before = serving.read_table(spark, t["serving"], before_version)
-    after = serving.read_table(spark, t["serving"])
-    return diff_keyed(before, after, DAILY_KEY)
+    loaded = load_table(spark, t["daily"], t["serving"], t["rejects"])
+    return serving.changes(spark, t["serving"], loaded.version - 1)
 
 
 def rerun_idempotence(spark: SparkSession, tables: str) -> DataFrame:
     """Run the load twice on the same input; every key must come out 'unchanged'."""
     t = _load_txn_raw(spark, tables, new_workspace(spark, "rerun_idempotence"))
-    first = load_table(spark, t["daily"], t["serving"], t["rejects"], metadata={"run": "1"})
+    first = load_table(spark, t["daily"], t["serving"], t["rejects"])
     adopt_rows(spark, f"{tables}/txn_raw.parquet", t["raw"])
     transform_table(spark, t["raw"], t["daily"])
-    load_table(spark, t["daily"], t["serving"], t["rejects"], metadata={"run": "2"})
-    after_first = serving.read_table(spark, t["serving"], first.version)
-    after_second = serving.read_table(spark, t["serving"])
-    diff = diff_keyed(after_first, after_second, DAILY_KEY)
+    load_table(spark, t["daily"], t["serving"], t["rejects"])
+    diff = serving.changes(spark, t["serving"], first.version)
     return diff.select(*DAILY_KEY, F.col("after_total").alias("daily_total"), "status")
 
 
-def serving_export_by_date(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish the serving table after a load as Parquet with one folder per transaction date.
+def export_by_date(table: DataFrame, folder: str) -> None:
+    """Write serving rows as Parquet with one folder per transaction date, in place of what ``folder`` held.
 
-    Rows are sorted by customer within each written file; each export replaces the previous
-    one as a whole when its version is committed.
+    Rows are sorted by customer within each written file.
     """
-    root = new_workspace(spark, "serving_export_by_date")
-    t = _load_txn_raw(spark, tables, root)
-    load_table(spark, t["daily"], t["serving"], t["rejects"])
-    export = f"{root}/export"
-    table = serving.read_table(spark, t["serving"])
+    spark = table.sparkSession
     # Range partitioning gives each task a contiguous (date, customer) range: a few files per
     # date folder, each sorted by customer, instead of one file per task and date.
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    snapshots.write_snapshot(
-        table.repartitionByRange(parts, "transaction_date", "customer_id"),
-        export,
-        mode="overwrite",
-        partition_by=["transaction_date"],
-        sort_within=["transaction_date", "customer_id"],
-    )
-    return snapshots.read_snapshot(spark, export)
+    order = ["transaction_date", "customer_id"]
+    written = f"{folder.rstrip('/')}.{uuid.uuid4().hex}"
+    ranges = table.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranges.write.partitionBy("transaction_date").parquet(written)
+    fs.replace_folder(spark, written, folder)
+
+
+def serving_export_by_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the serving table after a load as Parquet with one folder per transaction date."""
+    root = new_workspace(spark, "serving_export_by_date")
+    t = _load_txn_raw(spark, tables, root)
+    load_table(spark, t["daily"], t["serving"], t["rejects"])
+    export_by_date(serving.read_table(spark, t["serving"]), f"{root}/export")
+    return spark.read.schema(SERVING_SCHEMA).parquet(f"{root}/export").select(SERVING_SCHEMA.names)
 
 
 def csv_export(spark: SparkSession, tables: str) -> DataFrame:

@@ -91,6 +91,13 @@ def replace_folder(spark: SparkSession, new: str, folder: str) -> None:
         raise OSError(f"cannot move {new} to {folder}")
 
 
+def publish_folder(spark: SparkSession, written: str, folder: str) -> None:
+    """Rename a folder to its final name, which must be free."""
+    fs, target = _fs(spark, folder)
+    if fs.exists(target) or not fs.rename(_path(spark, written), target):
+        raise OSError(f"cannot publish {folder}")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling run has made itself."""
     fs, p = _fs(spark, folder)

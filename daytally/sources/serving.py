@@ -1,26 +1,31 @@
 """The keyed serving table of daily totals.
 
-The table is a versioned table whose record declares a composite key. Loads upsert: a key in
-the incoming rows takes the incoming value, a key absent from them keeps its row, and nothing
-is deleted. Each load is published as one new version, so a failed load leaves the previous
-one readable and readers never see half a load.
-
-By default a load rewrites the whole table, sorted by key within each file. A table created
-with ``partition_by_date=True`` keeps one folder per transaction date instead: a load then
-reads and rewrites only the dates its incoming rows touch and carries the other folders over.
-That bounds the work of a load when the table spans many more dates than a load touches; when
-a load touches most dates, the whole-table rewrite takes fewer Spark jobs.
+The key is declared when the table is created. Loads upsert: a key in the incoming rows takes the incoming
+value, a key absent from them keeps its row, and nothing is deleted.
+
+Rows lie in buckets, chosen by a hash of the key or by transaction date and hash. A load stores the buckets that
+its rows touch as the next version, and the other buckets stay where they are::
+
+    <table>/definition.json                         key, columns and buckets
+    <table>/version=<number>/bucket=<name>/*.parquet
+
+A bucket's rows at a version are in its last folder up to that version. Spark writes a version beside the table,
+and one rename publishes it, so readers never see half a load and a failed load changes nothing. One load at a
+time may write to a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daytally.operators.compare import diff_keyed
 from daytally.schemas import DAILY_KEY, SERVING_SCHEMA
 from daytally.sources import fs, snapshots
 
@@ -29,12 +34,31 @@ class KeyViolation(ValueError):
     """Incoming rows repeat a key of the keyed table."""
 
 
-@dataclass
+@dataclass(frozen=True)
 class LoadResult:
     version: int
-    loaded_rows: int | None
-    rejected_rows: int | None
-    table_rows: int | None
+    loaded_rows: int
+    rejected_rows: int
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What a table declares: its columns, its key and how rows are dealt to buckets."""
+
+    schema: T.StructType
+    key: list[str]
+    buckets: int
+    by_date: bool
+
+    def bucket(self) -> Column:
+        """Name of the bucket of a row; null when a part of the key is null."""
+        name = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("string")
+        if self.by_date:
+            name = F.concat_ws("_", F.col("transaction_date").cast("string"), name)
+        complete = F.lit(True)
+        for part in self.key:
+            complete = complete & F.col(part).isNotNull()
+        return F.when(complete, name)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -42,6 +66,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def definition(spark: SparkSession, table: str) -> Definition:
+    stored = json.loads(fs.read_text(spark, f"{table}/definition.json"))
+    return Definition(T.StructType.fromJson(stored["schema"]), stored["key"], stored["buckets"], stored["by_date"])
+
+
 def create_table(
     spark: SparkSession,
     table: str,
@@ -49,159 +78,150 @@ def create_table(
     key: Sequence[str] = DAILY_KEY,
     initial: DataFrame | None = None,
     partition_by_date: bool = False,
+    buckets: int | None = None,
 ) -> bool:
     """Create the keyed table with its declared key if it does not exist.
 
-    The containing folder is created when absent. ``initial`` optionally gives the rows of
-    the first version; an existing table is left untouched. Returns True when created.
+    The containing folder is created when absent. ``initial`` optionally gives the rows of the first version, with
+    complete keys that do not repeat; an existing table is left untouched. Returns True when created.
+
+    A task writes one bucket, so ``buckets`` should keep each within some hundred megabytes: 32 by default, or 1
+    per date with ``partition_by_date``, which suits loads that touch few of many dates.
     """
-    if snapshots.exists(spark, table):
+    if fs.exists(spark, f"{table}/definition.json"):
         return False
-    fs.mkdirs(spark, table.rstrip("/").rsplit("/", 1)[0] or "/")
-    rows = conform(initial, schema) if initial is not None else spark.createDataFrame([], schema)
-    by_date = partition_by_date and "transaction_date" in key and "transaction_date" in schema.fieldNames()
-    if by_date and initial is not None:
-        parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        rows = rows.repartitionByRange(parts, "transaction_date", *[k for k in key if k != "transaction_date"])
-    snapshots.write_snapshot(
-        rows,
-        table,
-        mode="replace_partitions" if by_date else "overwrite",
-        partition_by=["transaction_date"] if by_date else (),
-        key=list(key),
-        schema=schema,
-        sort_within=list(key),
-        metadata={"operation": "CREATE TABLE"},
-    )
-    return True
+    made = Definition(schema, list(key), buckets or (1 if partition_by_date else 32), partition_by_date)
+    if initial is not None and not versions(spark, table):
+        rows = conform(initial, schema).withColumn("bucket", made.bucket())
+        _publish(spark, table, made, rows.repartition("bucket"), [])
+    # The definition comes last: without it the table does not exist yet.
+    stored = {"schema": schema.jsonValue(), "key": made.key, "buckets": made.buckets, "by_date": made.by_date}
+    fs.mkdirs(spark, table)
+    return fs.write_new_file(spark, f"{table}/.{uuid.uuid4().hex}", f"{table}/definition.json", json.dumps(stored))
+
+
+def versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the table's versions, one for each load, in ascending order."""
+    return sorted(int(name[8:]) for name in fs.list_names(spark, table) if name.startswith("version="))
+
+
+def bucket_folders(spark: SparkSession, table: str, version: int | None = None) -> dict[str, str]:
+    """The folder that holds each bucket's rows at a version, the latest by default."""
+    made = definition(spark, table)
+    found: dict[str, str] = {}
+    for number in reversed(versions(spark, table)):
+        if version is None or number <= version:
+            for name in fs.list_names(spark, f"{table}/version={number}"):
+                if name.startswith("bucket="):
+                    found.setdefault(name[7:], f"{table}/version={number}/{name}")
+            if not made.by_date and len(found) == made.buckets:
+                break
+    return found
+
+
+def _read(spark: SparkSession, schema: T.StructType, folders: Iterable[str]) -> DataFrame:
+    paths = list(folders)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_table(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
-    return snapshots.read_snapshot(spark, table, version)
-
-
-def check_keys(incoming: DataFrame, key: Sequence[str]) -> tuple[int, int, int]:
-    """Return (rows, rows with a null key part, keys that occur more than once) in one pass."""
-    null_key = F.greatest(*[F.col(k).isNull().cast("int") for k in key]) if len(key) > 1 else F.col(key[0]).isNull().cast("int")
-    counts = incoming.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).withColumn("null_key", null_key)
-    row = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("null_key") == 1, F.col("n"))), F.lit(0)).alias("nulls"),
-        F.count_if((F.col("null_key") == 0) & (F.col("n") > 1)).alias("repeats"),
-    ).first()
-    return int(row["rows"]), int(row["nulls"]), int(row["repeats"])
-
-
-def merge(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Incoming rows replace current rows with the same key; other current rows stay."""
-    key = list(key)
-    values = [c for c in current.columns if c not in key]
-    cur = current.withColumn("__cur", F.lit(True))
-    new = incoming.select(*key, *[F.col(c).alias(f"__new_{c}") for c in values]).withColumn("__new", F.lit(True))
-    joined = cur.join(new, on=key, how="full")
-    return joined.select(
-        *key,
-        *[
-            F.when(F.col("__new").isNotNull(), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
-            for c in values
-        ],
-    )
+    return _read(spark, definition(spark, table).schema, bucket_folders(spark, table, version).values())
 
 
-def upsert(
-    spark: SparkSession,
-    table: str,
-    incoming: DataFrame,
-    rejects: str | None = None,
-    before_commit: Callable[[str], None] | None = None,
-    metadata: dict | None = None,
-    keys_unique: bool = False,
-) -> LoadResult:
-    """Upsert ``incoming`` into the keyed table and publish the result as a new version.
-
-    Incoming rows with a null key part are not loaded; they are written to the ``rejects``
-    table when one is given. A key repeated among incoming rows refuses the whole load with
-    ``KeyViolation`` before anything is published; ``keys_unique=True`` skips that pass when
-    the incoming rows are unique on the key by construction (for example the output of a
-    ``groupBy`` on it). ``incoming`` is read more than once, so pass a stored table rather than
-    an expensive computation.
+def _publish(spark: SparkSession, table: str, made: Definition, rows: DataFrame, touched: Iterable[str]) -> int:
+    """Store rows, which are all that their buckets hold from now on, as the next version.
+
+    Touched buckets without rows become empty.
     """
-    record = snapshots.commit_record(spark, table)
-    key = record.key or DAILY_KEY
-    schema = record.struct_schema
-    incoming = conform(incoming, schema)
-    null_cond = F.lit(False)
-    for k in key:
-        null_cond = null_cond | F.col(k).isNull()
-    if keys_unique:
-        total = nulls = None
-    else:
-        total, nulls, repeats = check_keys(incoming, key)
-        if repeats:
-            raise KeyViolation(f"{repeats} keys occur more than once in the incoming rows")
+    number = max(versions(spark, table), default=-1) + 1
+    written = f"{table}/_{uuid.uuid4().hex}"
+    fs.mkdirs(spark, written)
+    ordered = rows.sortWithinPartitions("bucket", *made.key)
+    ordered.write.mode("append").partitionBy("bucket").parquet(written)
+    for bucket in touched:
+        fs.mkdirs(spark, f"{written}/bucket={bucket}")
+    fs.publish_folder(spark, written, f"{table}/version={number}")
+    return number
+
+
+def upsert(spark: SparkSession, table: str, incoming: DataFrame, rejects: str | None = None) -> LoadResult:
+    """Upsert ``incoming`` into the keyed table and publish the touched buckets as a new version.
+
+    Incoming rows with a null key part are not loaded; they are written to the ``rejects`` table when one is
+    given. A key repeated among incoming rows refuses the whole load with ``KeyViolation`` before anything is
+    published. ``incoming`` is read more than once, so pass a stored table rather than an expensive computation.
+    """
+    made = definition(spark, table)
+    rows = conform(incoming, made.schema).withColumn("bucket", made.bucket())
+    per_key = rows.groupBy("bucket", *made.key).agg(F.count("*").alias("n"))
+    # One row per bucket comes to the driver.
+    counts = per_key.groupBy("bucket").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 1).alias("repeats")).collect()
+    touched = {r["bucket"]: r["n"] for r in counts if r["bucket"] is not None}
+    rejected = sum(r["n"] for r in counts if r["bucket"] is None)
+    repeats = sum(r["repeats"] for r in counts if r["bucket"] is not None)
+    if repeats:
+        raise KeyViolation(f"{repeats} keys occur more than once in the incoming rows")
     if rejects is not None:
-        v = snapshots.write_snapshot(
-            incoming.where(null_cond), rejects, mode="overwrite", metadata={"reason": "null key"}
-        )
-        nulls = snapshots.commit_record(spark, rejects, v).num_output_rows
-    loadable = incoming.where(~null_cond)
-    current = snapshots.read_snapshot(spark, table, record.version)
-    meta = {"operation": "UPSERT", "rejected_rows": "" if nulls is None else str(nulls)}
-    meta.update(metadata or {})
-    if record.layout == "partition_folders":
-        column = record.partition_by[0]
-        # The distinct partition values of one load: calendar days, a small set.
-        touched = [r[0] for r in loadable.select(column).distinct().collect()]
-        current = current.where(F.col(column).isin(touched)) if touched else current.limit(0)
-        mode, partition_by = "replace_partitions", record.partition_by
-        # Range partitioning on (date, rest of key) gives each task a contiguous slice: about
-        # one file per date, while a very large date is still split across tasks.
-        rest = [k for k in key if k != column]
-        merged = merge(current, loadable, key).repartitionByRange(max(1, len(touched)), column, *rest)
-    else:
-        mode, partition_by = "overwrite", ()
-        merged = merge(current, loadable, key)
-    version = snapshots.write_snapshot(
-        merged,
-        table,
-        mode=mode,
-        partition_by=partition_by,
-        key=key,
-        schema=schema,
-        sort_within=key,
-        metadata=meta,
-        before_commit=before_commit,
+        refused = rows.filter(F.col("bucket").isNull()).drop("bucket")
+        snapshots.write_snapshot(refused, rejects, mode="overwrite", metadata={"reason": "null key"})
+
+    folders = bucket_folders(spark, table)
+    current = _read(spark, made.schema, [folders[b] for b in touched if b in folders])
+    both = current.withColumn("bucket", made.bucket()).withColumn("_new", F.lit(False)).unionByName(
+        rows.filter(F.col("bucket").isNotNull()).withColumn("_new", F.lit(True))
     )
-    recorded = snapshots.commit_record(spark, table, version).total_rows
-    table_rows = recorded if recorded >= 0 else None
-    loaded = None if total is None or nulls is None else total - nulls
-    return LoadResult(version=version, loaded_rows=loaded, rejected_rows=nulls, table_rows=table_rows)
+    values = [F.max_by(c, "_new").alias(c) for c in made.schema.names if c not in made.key]
+    # Whole buckets go to a task, so that neither the merge nor the write needs another shuffle.
+    merged = both.repartition(max(1, len(touched)), "bucket").groupBy("bucket", *made.key).agg(*values)
+    version = _publish(spark, table, made, merged, touched)
+    return LoadResult(version, loaded_rows=sum(touched.values()), rejected_rows=rejected)
 
 
 def rebuild_days(spark: SparkSession, table: str, totals: DataFrame) -> int:
     """Replace every day that ``totals`` covers by exactly its rows; return the new version.
 
-    Other days keep their rows. Totals with a null key part are left out. Earlier versions stay
-    readable, and a failed rebuild publishes nothing.
+    Other days keep their rows. Totals with a null key part are left out. Earlier versions stay readable, and a
+    failed rebuild publishes nothing.
+    """
+    made = definition(spark, table)
+    rows = conform(totals, made.schema).dropna(subset=made.key)
+    days = rows.select("transaction_date").distinct()
+    folders = bucket_folders(spark, table)
+    if made.by_date:
+        covered = {str(day) for (day,) in days.collect()}  # calendar days
+        folders = {b: folder for b, folder in folders.items() if b.split("_")[0] in covered}
+    kept = _read(spark, made.schema, folders.values()).join(days, "transaction_date", "left_anti")
+    rebuilt = rows.unionByName(kept).withColumn("bucket", made.bucket())
+    return _publish(spark, table, made, rebuilt.repartition("bucket"), folders)
+
+
+def changes(spark: SparkSession, table: str, before: int, after: int | None = None) -> DataFrame:
+    """Label every key 'inserted', 'updated', 'unchanged' or 'removed' between two versions of the table.
+
+    Only buckets whose content differs are joined. The others are those that no load between the versions has
+    stored anew, and those whose rows have the same number and checksum.
     """
-    record = snapshots.commit_record(spark, table)
-    schema, key = record.struct_schema, record.key or DAILY_KEY
-    rows = conform(totals, schema).dropna(subset=list(key))
-    by_date = record.layout == "partition_folders"
-    if not by_date:
-        current = snapshots.read_snapshot(spark, table, record.version)
-        days = rows.select("transaction_date").distinct()
-        rows = rows.unionByName(current.join(days, "transaction_date", "left_anti"))
-    return snapshots.write_snapshot(
-        rows,
-        table,
-        mode="replace_partitions" if by_date else "overwrite",
-        partition_by=record.partition_by if by_date else (),
-        key=key,
-        schema=schema,
-        sort_within=key,
-        metadata={"operation": "REBUILD DAYS"},
+    made = definition(spark, table)
+    old, new = bucket_folders(spark, table, before), bucket_folders(spark, table, after)
+    stored_anew = {b for b in old.keys() | new.keys() if old.get(b) != new.get(b)}
+
+    def read(folders: dict[str, str], buckets: Iterable[str]) -> DataFrame:
+        return _read(spark, made.schema, [folders[b] for b in sorted(buckets) if b in folders])
+
+    sides = read(old, stored_anew).withColumn("_side", F.lit(-1)).unionByName(
+        read(new, stored_anew).withColumn("_side", F.lit(1))
+    )
+    # Keys do not repeat, so equal rows of the two sides cancel each other in the checksum.
+    sums = sides.groupBy(made.bucket().alias("bucket")).agg(
+        F.sum("_side").alias("rows"), F.bit_xor(F.xxhash64(*made.schema.names)).alias("checksum")
     )
+    differ = {r["bucket"] for r in sums.filter("rows != 0 or checksum != 0").collect()}
+    same = read(new, new.keys() - differ)
+    (value,) = [c for c in made.schema.names if c not in made.key]
+    joined = diff_keyed(read(old, differ), read(new, differ), made.key, value)
+    first, last = joined.columns[-2:]
+    unchanged = same.select(*made.key, F.lit("unchanged").alias("status"), F.col(value).alias(first), F.col(value).alias(last))
+    return joined.unionByName(unchanged)
 
 
 def lookup(df: DataFrame, **key_values) -> DataFrame:

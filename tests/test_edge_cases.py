@@ -137,10 +137,10 @@ def test_upsert_sequence(spark, scratch, by_date):
     assert _state(spark, table) == {k1: 10.0, k2: 9999.0, k3: 5.0}
     serving.upsert(spark, table, _incoming(spark, []))
     assert _state(spark, table) == {k1: 10.0, k2: 9999.0, k3: 5.0}
-    before = snapshots.latest_version(spark, table)
+    before = serving.versions(spark, table)
     with pytest.raises(serving.KeyViolation):
         serving.upsert(spark, table, _incoming(spark, [(*k1, 1.0), (*k1, 2.0)]))
-    assert snapshots.latest_version(spark, table) == before
+    assert serving.versions(spark, table) == before
     result = serving.upsert(spark, table, _incoming(spark, [(None, d, 1.0), ("C9", None, 2.0)]), rejects=f"{scratch}/rejects")
     assert result.rejected_rows == 2
     assert _state(spark, table) == {k1: 10.0, k2: 9999.0, k3: 5.0}
@@ -152,16 +152,16 @@ def test_create_table_leaves_existing_table(spark, scratch):
     serving.upsert(spark, table, _incoming(spark, [("C1", dt.date(2024, 1, 1), 1.0)]))
     assert not serving.create_table(spark, table, SERVING_SCHEMA, DAILY_KEY)
     assert len(_state(spark, table)) == 1
-    assert snapshots.commit_record(spark, table).key == DAILY_KEY
+    assert serving.definition(spark, table).key == DAILY_KEY
 
 
 def test_date_folders_rewrite_only_touched_dates(spark, scratch):
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     table = _serving(spark, scratch, by_date=True)
     serving.upsert(spark, table, _incoming(spark, [("C1", d1, 1.0), ("C1", d2, 2.0)]))
-    first = snapshots.commit_record(spark, table).data_dirs
+    first = list(serving.bucket_folders(spark, table).values())
     serving.upsert(spark, table, _incoming(spark, [("C2", d2, 3.0)]))
-    second = snapshots.commit_record(spark, table).data_dirs
+    second = list(serving.bucket_folders(spark, table).values())
     assert len(first) == len(second) == 2
     assert [d for d in first if "2024-01-01" in d] == [d for d in second if "2024-01-01" in d]
     assert [d for d in first if "2024-01-02" in d] != [d for d in second if "2024-01-02" in d]
