@@ -1,84 +1,56 @@
 """Test input made from real rows: injected copies and injected invalid amounts.
 
-Choices come from MD5 draws of the seed and the row's own values (see ``functions.draws``), so
-the same seed picks the same rows on any partitioning. Exactly k rows are chosen without
-sorting all rows in one task: rows are counted per draw prefix, whole prefixes below the cut
-are taken, and only the boundary prefix is narrowed further (16 more bits per pass) until it
-is small enough to order.
+The same seed picks the same rows on any partitioning. Distinct rows are put in the order of their MD5 draws (see
+``functions.draws``), and of all rows counted in that order, copies included, an even share is chosen. So exactly
+floor(n * fraction) rows are chosen, and the copies of a row are only ever counted.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daytally.functions.draws import draw
 
-_PREFIX_BITS = 16
-_SMALL_BOUNDARY = 100_000
+#: Draws have 32 bits. Rows are ordered within blocks of draws that share their first 16.
+_BLOCK_BITS = 16
 
+#: Copies of a row that one task writes at a time.
+COPIES_AT_ONCE = 10_000
 
-def with_occurrence(df: DataFrame) -> DataFrame:
-    """Number identical rows 1, 2, ... without a window: collapse them, then expand."""
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__m"))).alias("__occ"))
 
+def choose_rows(df: DataFrame, fraction: float, seed: int | str, label: str) -> DataFrame:
+    """The distinct rows of which some are chosen, with the number of chosen copies in ``_chosen``.
 
-def row_draw(df: DataFrame, seed: int | str, label: str) -> Column:
-    """A 32-bit draw per row from its values and its occurrence number among identical rows."""
-    parts = [F.col(c) for c in df.columns if c != "__occ"] + [F.col("__occ")]
-    return draw(seed, label, *parts)
-
-
-def choose_smallest(df: DataFrame, score: str, k: int, tie: Sequence[str]) -> DataFrame:
-    """The k rows with the smallest ``score`` (a non-negative 32-bit integer), ties broken by ``tie``.
-
-    Each pass counts rows per score prefix (at most 65,536 groups, collected to the driver),
-    keeps the prefixes wholly below the cut and narrows the boundary prefix.
+    ``fraction`` lies between 0 and 1. The numbers add up to floor(n * fraction), and none exceeds the number of
+    the row's copies.
     """
-    if k <= 0:
-        return df.limit(0)
-    chosen = None
-    pending = df
-    need = k
-    low_bits = 32
-    while True:
-        low_bits -= _PREFIX_BITS
-        base = pending
-        bucket = F.shiftrightunsigned(F.col(score), low_bits) if low_bits > 0 else F.col(score)
-        counts = sorted(
-            (int(r[0]), int(r[1])) for r in base.groupBy(bucket.alias("b")).agg(F.count(F.lit(1))).collect()
-        )
-        cum = 0
-        cut = None
-        for b, n in counts:
-            if cum + n >= need:
-                cut = (b, n)
-                break
-            cum += n
-        if cut is None:
-            return base if chosen is None else chosen.unionByName(base)
-        below = base.where(bucket < F.lit(cut[0]))
-        chosen = below if chosen is None else chosen.unionByName(below)
-        need -= cum
-        pending = base.where(bucket == F.lit(cut[0]))
-        if cut[1] <= _SMALL_BOUNDARY or low_bits <= 0:
-            edge = pending.orderBy(F.col(score), *[F.col(t).asc_nulls_first() for t in tie]).limit(need)
-            return chosen.unionByName(edge)
+    columns = df.columns
+    scored = df.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn("_draw", draw(seed, label, *map(F.col, columns)))
+    scored = scored.withColumn("_block", F.shiftright("_draw", 32 - _BLOCK_BITS))
+    so_far = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At most 2 ** 16 rows, which is why one task may add them up and every task may hold them.
+    blocks = scored.groupBy("_block").agg(F.sum("_copies").alias("_size"))
+    blocks = blocks.select("_block", (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"))
+    in_block = Window.partitionBy("_block").orderBy("_draw", *columns).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("_before") + F.sum("_copies").over(in_block)
+    placed = scored.join(F.broadcast(blocks), "_block").withColumn("_end", end)
+    share = F.lit(float(fraction))
+    chosen = F.floor(F.col("_end") * share) - F.floor((F.col("_end") - F.col("_copies")) * share)
+    return placed.select(*columns, chosen.alias("_chosen")).filter("_chosen > 0")
 
 
 def inject_duplicates(df: DataFrame, fraction: float = 0.1, seed: int | str = 0) -> DataFrame:
     """Append one exact copy each of floor(n * fraction) distinct rows chosen by ``seed``."""
-    n = df.count()
-    k = math.floor(n * fraction)
-    numbered = with_occurrence(df)
-    scored = numbered.withColumn("__d", row_draw(numbered, seed, "duplicate"))
-    chosen = choose_smallest(scored, "__d", k, tie=[c for c in df.columns] + ["__occ"])
-    return df.unionByName(chosen.select(*df.columns))
+    chosen = choose_rows(df, fraction, seed, "duplicate")
+    # A row with many chosen copies is dealt to many tasks in parts before it is repeated.
+    parts = chosen.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_chosen") - 1, F.lit(COPIES_AT_ONCE))))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = F.least(F.col("_chosen") - F.col("_start"), F.lit(COPIES_AT_ONCE)).cast("int")
+    copies = parts.repartition(tasks, "_start", *df.columns).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), size)))
+    return df.unionByName(copies.select(*df.columns))
 
 
 def inject_invalid(
@@ -94,11 +66,7 @@ def inject_invalid(
     All rows sharing a chosen row's key get the same value (null keys never match). Other rows
     and columns are unchanged, and the row count stays n.
     """
-    n = df.count()
-    k = math.floor(n * fraction)
-    numbered = with_occurrence(df)
-    scored = numbered.withColumn("__d", row_draw(numbered, seed, "invalid"))
-    chosen = choose_smallest(scored, "__d", k, tie=[c for c in df.columns] + ["__occ"])
+    chosen = choose_rows(df, fraction, seed, "invalid")
     keys = chosen.where(F.col(key).isNotNull()).select(F.col(key).alias("__key")).distinct()
     pick = F.pmod(draw(seed, "value", F.col("__key")), F.lit(len(values))) + F.lit(1)
     lookup = keys.withColumn(

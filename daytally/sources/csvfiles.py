@@ -64,7 +64,7 @@ def csv_line(df: DataFrame) -> Column:
 def write_csv(df: DataFrame, folder: str) -> None:
     """Export rows as header CSV files that read back unchanged, replacing the previous export.
 
-    Each file starts with a header line; a table without rows gives a file without lines. The
+    Each file starts with a header line, and a table without rows gives a file with that line alone. The
     files are written beside ``folder`` and take its place together. An earlier export is not
     deleted: it is set aside as ``<folder>.replaced-<id>``.
     """
@@ -74,6 +74,9 @@ def write_csv(df: DataFrame, folder: str) -> None:
     headed = F.when(first, F.concat(F.lit(_header(df.columns) + "\n"), line)).otherwise(line)
     staged = f"{folder}.staged-{uuid.uuid4().hex}"
     df.select(headed.alias("value")).write.option("lineSep", "\n").text(staged)
+    if fs.data_files(spark, staged)[1] == 0:
+        header = spark.createDataFrame([(_header(df.columns),)], "value string").coalesce(1)
+        header.write.mode("append").text(staged)
     fs.replace_folder(spark, staged, folder)
 
 

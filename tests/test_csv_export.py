@@ -66,3 +66,4 @@ def test_second_export_leaves_only_its_own_files(spark, scratch):
     assert "old" not in _text(folder) and _text(folder).count("new") == 1
     csvfiles.write_csv(spark.createDataFrame([], RAW_SCHEMA), folder)
     assert csvfiles.read_export(spark, folder, RAW_SCHEMA).count() == 0
+    assert _text(folder) == HEADER + "\n"

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from daytally.operators.inject import choose_smallest, inject_duplicates, inject_invalid
+from daytally.operators.inject import choose_rows, inject_duplicates, inject_invalid
 from daytally.sources.tables import read_raw
 from tests.compare import data_dir
 
@@ -62,8 +62,22 @@ def test_invalid_amounts_apply_to_every_copy(spark):
     assert rows(inject_invalid(raw.repartition(4), fraction=0.1, seed=1)) == rows(out)
 
 
-def test_choose_smallest_takes_exactly_k(spark):
-    df = spark.range(5000).withColumn("s", F.pmod(F.col("id") * 7919, F.lit(4096)).cast("bigint"))
-    got = sorted(r.id for r in choose_smallest(df, "s", 1234, tie=["id"]).collect())
-    expect = sorted(sorted(range(5000), key=lambda i: ((i * 7919) % 4096, i))[:1234])
-    assert got == expect
+def test_choice_is_exact_and_never_exceeds_the_copies(spark):
+    values = [None] * 700 + [1] * 1 + [2] * 3 + list(range(3, 1300))
+    df = spark.createDataFrame([(v, None) for v in values], "v long, w double")
+    have = Counter(values)
+    for fraction in (0.0, 0.001, 0.1, 1 / 3, 0.77, 1.0):
+        got = {r["v"]: r["_chosen"] for r in choose_rows(df, fraction, 1, "test").collect()}
+        assert sum(got.values()) == math.floor(len(values) * fraction)
+        assert all(0 < n <= have[v] for v, n in got.items())
+
+
+def test_copies_of_a_very_frequent_row_are_made_by_many_tasks(spark):
+    frequent = spark.range(300_000).select(F.lit("same").alias("k"), F.lit(1.0).alias("amount"))
+    df = frequent.unionByName(spark.range(600_000).select(F.col("id").cast("string").alias("k"), F.lit(2.0).alias("amount")))
+    out = inject_duplicates(df, 0.5, seed=4)
+    added = [r["count"] for r in out.filter("k = 'same'").groupBy(F.spark_partition_id()).count().collect()]
+    assert out.count() == 1_350_000
+    assert abs(sum(added) - 450_000) <= 1
+    # The row's 150,000 copies are made in parts that are spread over the tasks.
+    assert max(added) < 100_000
