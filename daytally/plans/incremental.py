@@ -1,21 +1,23 @@
 """Delivery-by-delivery loading that can be stopped and resumed.
 
-Each delivery is one load. It adds one partition to each of two append-only Parquet tables: its rows to the raw
-history, and to the changes the daily totals that it altered, as they are after it. A key's current total
-is the latest of its changes; an earlier state is the latest up to an earlier load. ::
+Each delivery is one load. It adds to each of two append-only Parquet tables: its rows to the raw history, and
+to the changes the daily totals that it altered, as they are after it. A key's current total is the latest of its
+changes; an earlier state is the latest up to an earlier load. Deliveries that wait together are written together,
+each under the number of its own load, so that a long backlog takes as many Spark jobs as one delivery. ::
 
     <root>/served/write=<id>    the serving table as it was before the first load
-    <root>/raw/write=<id>       rows of one delivery
-    <root>/changes/write=<id>   daily totals altered by one delivery
-    <root>/loads                one row for each finished load: its number, delivery and write id
+    <root>/raw/write=<id>       rows of the deliveries written together
+    <root>/changes/write=<id>   daily totals altered by each of them
+    <root>/loads/<number>       one record for each finished load: its number, delivery and write id
 
-A load's partitions become visible together when its row is added to ``loads``, the last step of the load. A
-stop at any point before leaves nothing that readers see, and running the job again with the same arguments
-ends exactly where an uninterrupted run ends. A delivery that arrives after a later one is loaded when it comes.
+What a load has written becomes visible when its record is added to ``loads``, its last step. A stop at any
+point before leaves nothing that readers see, and running the job again with the same arguments ends exactly
+where an uninterrupted run ends. A delivery that arrives after a later one is loaded when it comes.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
@@ -47,12 +49,14 @@ def finished_loads(spark: SparkSession, root: str) -> list[Row]:
     """(load, batch_id, write) of every finished load in order; load 0 is the serving table's first state."""
     if not fs.exists(spark, f"{root}/loads"):
         return []
-    return sorted(spark.read.schema(LOADS).parquet(f"{root}/loads").collect())
+    return sorted(spark.read.schema(LOADS).json(f"{root}/loads").collect())
 
 
 def _finish(spark: SparkSession, root: str, load: int, batch_id: int | None, write: str) -> Row:
-    row = Row(load=load, batch_id=batch_id, write=write)
-    spark.createDataFrame([row], LOADS).coalesce(1).write.mode("append").parquet(f"{root}/loads")
+    row, name = Row(load=load, batch_id=batch_id, write=write), f"{load:012d}"
+    fs.mkdirs(spark, f"{root}/loads")
+    if not fs.write_new_file(spark, f"{root}/loads/.{write}-{name}", f"{root}/loads/{name}", json.dumps(row.asDict())):
+        raise RuntimeError(f"load {load} of {root} was finished by another writer")
     return row
 
 
@@ -60,8 +64,11 @@ def read_loads(spark: SparkSession, root: str, table: str, schema: T.StructType,
     """What the given loads wrote to 'raw', 'changes' or 'served'."""
     if not loads or not fs.exists(spark, f"{root}/{table}"):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("write", T.StringType())])).parquet(f"{root}/{table}")
-    return stored.filter(F.col("write").isin([row["write"] for row in loads])).drop("write")
+    kinds = {**{f.name: f.dataType for f in schema.fields}, "load": T.LongType(), "write": T.StringType()}
+    stored = spark.read.schema(T.StructType([T.StructField(*column) for column in kinds.items()])).parquet(f"{root}/{table}")
+    # A write that was stopped also holds loads that never finished.
+    finished = F.concat_ws(" ", "write", "load").isin([f"{row['write']} {row['load']}" for row in loads])
+    return stored.filter(F.col("write").isin(list({row["write"] for row in loads})) & finished).select(*schema.fieldNames())
 
 
 def daily_totals(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
@@ -84,23 +91,28 @@ def serving_table(spark: SparkSession, root: str) -> DataFrame:
     return last.select(*DAILY_KEY, F.col("last.daily_total").alias("daily_total"))
 
 
-def load_delivery(
-    spark: SparkSession, root: str, loads: list[Row], delivery: DataFrame, batch_id: int, step: Step
-) -> Row:
-    """Add one delivery, given as rows with the columns of the raw table, to all tables under ``root``.
+def load_deliveries(
+    spark: SparkSession, root: str, loads: list[Row], deliveries: DataFrame, batch_ids: list[int], step: Step
+) -> None:
+    """Add the deliveries ``batch_ids``, one load each in this order, to all tables under ``root``.
 
-    ``loads`` are the finished loads; returns the one added.
+    ``deliveries`` has the columns of the raw table, and ``loads`` are the finished loads.
     """
-    load, write = loads[-1]["load"] + 1, uuid.uuid4().hex
+    write = uuid.uuid4().hex
+    numbers = {b: number for number, b in enumerate(batch_ids, loads[-1]["load"] + 1)}
     history = read_loads(spark, root, "raw", RAW_SCHEMA, loads)
     changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
-    delivery.select(*RAW_SCHEMA.fieldNames()).write.parquet(f"{root}/raw/write={write}")
-    step(f"append:{batch_id}")
-    stored = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw/write={write}")
-    changed = changed_totals(changes, history, stored).withColumn("load", F.lit(load)).withColumn("daily_total", total())
+    numbered = F.broadcast(spark.createDataFrame(list(numbers.items()), "batch_id long, load long"))
+    deliveries.join(numbered, "batch_id").select(*RAW_SCHEMA.fieldNames(), "load").write.parquet(f"{root}/raw/write={write}")
+    for b in batch_ids:
+        step(f"append:{b}")
+    stored = spark.read.schema(T.StructType([*RAW_SCHEMA.fields, CHANGES_SCHEMA["load"]])).parquet(f"{root}/raw/write={write}")
+    changed = changed_totals(changes, history, stored).withColumn("daily_total", total())
     changed.select(*CHANGES_SCHEMA.fieldNames()).write.parquet(f"{root}/changes/write={write}")
-    step(f"transform:{batch_id}")
-    return _finish(spark, root, load, batch_id, write)
+    for b, number in numbers.items():
+        step(f"transform:{b}")
+        _finish(spark, root, number, b, write)
+        step(f"done:{b}")
 
 
 def apply_deliveries(
@@ -121,14 +133,13 @@ def apply_deliveries(
     if not loads:
         write = uuid.uuid4().hex
         if initial_serving is not None:
-            conform(initial_serving, SERVING_SCHEMA).write.parquet(f"{root}/served/write={write}")
+            first = conform(initial_serving, SERVING_SCHEMA).withColumn("load", F.lit(0).cast("long"))
+            first.write.parquet(f"{root}/served/write={write}")
         loads.append(_finish(spark, root, 0, None, write))
     loaded = {row["batch_id"] for row in loads}
-    for b in [int(r[0]) for r in deliveries.select("batch_id").distinct().orderBy("batch_id").collect()]:
-        if b not in loaded:
-            delivery = deliveries.where(F.col("batch_id") == F.lit(b))
-            loads.append(load_delivery(spark, root, loads, delivery, b, step))
-            step(f"done:{b}")
+    waiting = [b for (b,) in deliveries.select("batch_id").distinct().orderBy("batch_id").collect() if b not in loaded]
+    if waiting:
+        load_deliveries(spark, root, loads, deliveries, waiting, step)
     return serving_table(spark, root)
 
 

@@ -77,3 +77,18 @@ def test_a_load_writes_only_the_totals_it_changes(spark, scratch):
         [("C2", "3.0")],
     ]
     assert {r["customer_id"]: r["daily_total"] for r in daily_totals(spark, scratch, until=2).collect()} == {"C1": 17.25, "C3": 1.0}
+
+
+def test_deliveries_that_wait_together_are_written_together(spark, scratch):
+    """Each still has its own load, and the totals after it are those of loading one by one."""
+    raw = read_raw(spark, data_dir("sf0.01"))
+    ids = sorted(row[0] for row in raw.select("batch_id").distinct().collect())
+    for b in ids:
+        apply_deliveries(spark, raw.where(raw["batch_id"] == b), f"{scratch}/single")
+    apply_deliveries(spark, raw, f"{scratch}/together")
+    loads = finished_loads(spark, f"{scratch}/together")
+    assert [row["batch_id"] for row in loads] == [None, *ids]
+    assert len({row["write"] for row in loads[1:]}) == 1
+    for load in range(1, len(ids) + 1):
+        single, together = (daily_totals(spark, f"{scratch}/{name}", until=load) for name in ("single", "together"))
+        assert normalize(single.collect(), 6) == normalize(together.collect(), 6), load
