@@ -20,7 +20,8 @@ def write_by_arrival_day(spark: SparkSession, tables: str) -> VersionedTable:
     days = raw.select("day").distinct()  # few, so they are numbered in one task
     numbered = days.withColumn("version", F.row_number().over(Window.orderBy("day")).cast("long") - 1)
     table = VersionedTable(spark, "arrivals", RAW_SCHEMA)
-    table.add_versions(raw.join(numbered, "day"))
+    # With the few days sent to every task, no day's rows have to meet in one.
+    table.add_versions(raw.join(F.broadcast(numbered), "day"))
     return table
 
 

@@ -91,3 +91,19 @@ def test_revisions_of_daily_totals(spark):
         ("C2", 4, "None", "10.0"),
         ("C2", 6, "10.0", "10.0"),
     ]
+
+
+def test_rows_of_one_day_are_not_gathered_in_one_task(spark, scratch):
+    """Each part of the input writes its own files, also if Spark would shuffle the join."""
+    # Made up: three days of arrival, spread over all parts.
+    day = F.timestamp_seconds(F.lit(1_772_000_000) + F.col("id") % 3 * 86_400)
+    values = {"batch_id": F.col("id"), "received_at": day}
+    columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]
+    spark.range(0, 400, 1, 4).select(*columns).write.parquet(f"{scratch}/txn_raw.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        versions = snapshot_history(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(row["num_output_rows"] for row in versions) == [133, 133, 134]
+    assert all(row["num_files"] > 1 for row in versions)
