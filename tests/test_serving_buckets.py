@@ -98,3 +98,24 @@ def test_export_replaces_the_earlier_one(spark, scratch):
         ("b", DAY, 2.0),
         ("c", DAY, None),
     ]
+
+
+def test_small_loads_wait_beside_the_buckets(spark, scratch):
+    """A waiting load leaves the buckets alone; every version reads as if each load had been merged at once."""
+    made_up = [{"a": 1.0, "b": 1.0}, {"b": 2.0, "c": 2.0}, {"a": 3.0}, {"c": 4.0, "d": 4.0}, {"d": 5.0}]
+    for name, most_waiting in (("merged", 0), ("waiting", 2)):
+        serving.create_table(spark, f"{scratch}/{name}")
+        for values in made_up:
+            serving.upsert(spark, f"{scratch}/{name}", totals(spark, values), most_waiting=most_waiting)
+    waiting = f"{scratch}/waiting"
+    assert [len(serving.waiting_loads(spark, waiting, v)) for v in range(5)] == [1, 2, 0, 1, 2]
+    assert set(serving.bucket_folders(spark, waiting, 4).values()) == set(serving.bucket_folders(spark, waiting, 2).values())
+
+    def rows_of(df):
+        return sorted(map(tuple, df.collect()))
+
+    for v in range(5):
+        assert rows_of(serving.read_table(spark, waiting, v)) == rows_of(serving.read_table(spark, f"{scratch}/merged", v))
+    assert rows_of(serving.changes(spark, waiting, 1, 4)) == rows_of(serving.changes(spark, f"{scratch}/merged", 1, 4))
+    serving.rebuild_days(spark, waiting, totals(spark, {"e": 6.0}))
+    assert served(spark, waiting) == {"e": 6.0}
