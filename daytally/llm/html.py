@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm.text import WHITE_SPACE_RUN, filled
-from daytally.session import checkpoint_root
+from daytally.session import new_workspace
 
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("head button select textarea noscript template iframe object svg canvas".split())
@@ -301,20 +301,20 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     they have in common stays. Null html is empty and gives an empty text; pages with a null url form one
     host. Each row is treated alike, whether or not its id is repeated; further columns are ignored.
     """
-    checkpoint_root(pages.sparkSession)
+    spark = pages.sparkSession
+    folder = new_workspace(spark, "templates")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    keyed = pages.select("page_id", "url", filled(F.col("html")).alias("html"), host.alias("host")).withColumn(
-        "page", F.xxhash64("host", "html")
-    )
-    parsed = keyed.select("host", "page", "html").mapInPandas(_subtrees, "host string, page long, article long, subtree array<long>")
-    found = parsed.select("host", "page", "article", F.explode_outer("subtree").alias("subtree")).distinct().checkpoint()
+    keyed = pages.select("page_id", "url", filled(F.col("html")).alias("html"), host.alias("host"))
+    parsed = keyed.select("host", "html").mapInPandas(_subtrees, "host string, article long, subtree array<long>")
+    found = parsed.select("host", "article", F.explode_outer("subtree").alias("subtree")).distinct().checkpoint()
     sizes = found.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("n_articles"))
     many = F.col("n") >= F.lit(min_share) * F.col("n_articles")
-    on_articles = found.select("host", "subtree", "article").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    templates = on_articles.filter(F.col("n") >= min_pages).join(sizes, "host").filter(many).select("host", "subtree").checkpoint()
-    left_out = found.join(templates, ["host", "subtree"]).groupBy("page").agg(F.collect_set("subtree").alias("templates"))
+    on_articles = found.groupBy("host", "subtree").agg(F.count("*").alias("n"))
+    templates = on_articles.filter(F.col("n") >= min_pages).join(sizes, "host").filter(many)
+    # Stored, so that Spark knows their size and leaves the pages where they are unless it is large.
+    templates.groupBy("host").agg(F.collect_set("subtree").alias("templates")).write.parquet(f"{folder}/hosts")
     return (
-        keyed.join(left_out, "page", "left")
+        keyed.join(spark.read.parquet(f"{folder}/hosts"), "host", "left")
         .select("page_id", "url", "html", "templates")
         .mapInPandas(_texts, "page_id long, url string, text string")
     )

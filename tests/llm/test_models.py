@@ -122,6 +122,12 @@ def test_text_after_a_part_left_out_stays(page, text):
     assert html.read_page(page).text == text
 
 
+def test_pages_stay_in_place_while_templates_are_few(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>text")], "page_id long, url string, html string")
+    plan = html.extract_main_text(pages)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_menus_with_changing_links_are_found_by_their_elements(spark):
     # Made-up site without telling names; some of its pages hold copies of one article with a list.
     page = '<div class=x><ul><li><a>Link {0}</a><li>{0} on</ul></div><div class=y><p>{1}</p><ul><li>List of {1}</ul></div><div class=z>Tip {0}</div>'
