@@ -13,8 +13,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words a worker remembers (about 40 MB); beyond it, it keeps those that are still in use.
-REMEMBERED_WORDS = 100_000
+#: Words and word parts a worker remembers (about 40 MB); beyond that, it keeps those that are still in use.
+#: Parts take longer to encode, and many words share them.
+REMEMBERED_WORDS, REMEMBERED_PARTS = 40_000, 180_000
 #: Texts are handled together up to about this many characters.
 _TOGETHER = 2_000_000
 
@@ -24,7 +25,7 @@ _SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
 #: The same split for printable characters up to U+024F, where the superscripts and fractions are
 #: the only characters that count as numbers besides the digits.
 _LATIN_PARTS = re.compile(r"[^\W\d_²³¹¼½¾]+|'(?:s|t|re|ve|m|ll|d)|[\d²³¹¼½¾]|(?:[^\w\s]|_)+|\n")
-_NOT_LATIN = re.compile(r"[^\x21-\x7e\xa1-\u024f]|<\|")
+_NOT_LATIN = re.compile(r"[^\n\x21-\x7e\xa1-\u024f]|<\|")
 #: Stands between words; no id has these bytes.
 _GAP = b"\xff\xff\xff\xff"
 
@@ -48,13 +49,15 @@ class _Parts(dict):
         for token, i in tokenizer.get_vocab().items():
             self.last[i] = token.endswith("</w>")
 
-    def forget(self) -> None:
-        self.clear()
-        self["\n"] = _GAP
-
-    def words(self, words: list[str]) -> list[bytes]:
-        parts = _LATIN_PARTS.findall("\n".join(words).lower())
-        new = [part for part in dict.fromkeys(parts) if part not in self]
+    def words(self, lines: str) -> list[bytes]:
+        """Ids of each word; ``lines`` has one a line."""
+        parts = _LATIN_PARTS.findall(lines.lower())
+        distinct = dict.fromkeys(parts)
+        if len(self) > REMEMBERED_PARTS:
+            used = {part: self[part] for part in distinct if part in self}
+            self.clear()
+            self.update(used, **{"\n": _GAP})
+        new = [part for part in distinct if part not in self]
         if new:
             spelled = " ".join(new).encode().decode("latin-1").translate(self.letters)
             ids = np.array(self.model.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, "<u4")
@@ -87,12 +90,19 @@ class WordIds(dict):
         return cls._current[1]
 
     def _learn(self, words: set[bytes]) -> None:
-        text = {word: word.decode() for word in words}
-        plain = [word for word in words if self.parts is not None and not _NOT_LATIN.search(text[word])]
+        plain, rest = list(words), []
+        lines = b"\n".join(plain).decode()
+        if self.parts is None:
+            plain, rest = [], plain
+        elif _NOT_LATIN.search(lines):
+            kinds: tuple[list[str], list[str]] = [], []
+            for word in lines.split("\n"):
+                kinds[_NOT_LATIN.search(word) is not None].append(word)
+            lines = "\n".join(kinds[0])
+            plain, rest = ([word.encode() for word in kind] for kind in kinds)
         if plain:
-            self.update(zip(plain, self.parts.words([text[word] for word in plain])))
-        rest = [word for word in words if word not in self]
-        coded = self.tokenizer.encode_batch_fast([text[word] for word in rest], add_special_tokens=False)
+            self.update(zip(plain, self.parts.words(lines)))
+        coded = self.tokenizer.encode_batch_fast([word.decode() for word in rest], add_special_tokens=False)
         self.update((word, np.array(c.ids, "<u4").tobytes()) for word, c in zip(rest, coded))
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -114,8 +124,6 @@ class WordIds(dict):
             used = {word: self[word] for word in distinct - new}
             self.clear()
             self.update(used)
-        if self.parts is not None and len(self.parts) > REMEMBERED_WORDS:
-            self.parts.forget()
         if new:
             self._learn(new)
         for words in split:

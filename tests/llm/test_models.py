@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daytally.llm import gru, html, lm_scoring, mixing, packing, quality
+from daytally.llm import gru, html, lm_scoring, mixing, packing, quality, wordids
 from daytally.llm.wordids import WordIds
 
 SCHEMA = "doc_id long, text string, source string"
@@ -30,6 +30,23 @@ def test_word_ids_are_those_of_the_tokenizer(vocabulary):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordIds(vocabulary).ids(texts)] == expected
 
 
+def test_parts_in_use_are_not_encoded_again(vocabulary, monkeypatch):
+    monkeypatch.setattr(wordids, "REMEMBERED_PARTS", 3)
+    parts, asked = WordIds(vocabulary).parts, []
+    model = parts.model
+
+    class Model:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return model.encode_batch_fast(texts, **options)
+
+    parts.model = Model()
+    first = parts.words("one\ntwo\nthree\nfour")
+    assert parts.words("two,\nfour\nfive")[1] == first[3]
+    assert parts.words("one") == first[:1]
+    assert asked == ["one two three four", ", five", "one"]
+
+
 def test_packed_pieces_restore_the_documents(spark, vocabulary):
     texts = {i: "word, and another " * (i * i % 37) for i in range(60)} | {60: None}
     docs = spark.createDataFrame([(i, text, "s") for i, text in texts.items()], SCHEMA)
