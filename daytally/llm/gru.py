@@ -50,76 +50,88 @@ def new_model(word_classes: int, other_classes: int, seed: int = 0, mass: np.nda
     return model
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Logarithms of the probabilities."""
-    logits = logits - logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
-
-
-def _log_share(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Logarithm of the probability of column ``at`` in each row; overwrites ``logits``."""
-    logits -= logits.max(1, keepdims=True)
-    found = logits[np.arange(len(at)), at]
-    np.exp(logits, out=logits)
-    return found - np.log(logits @ np.ones(logits.shape[1], logits.dtype))
-
-
 def _class_of(model: Model, ids: np.ndarray) -> np.ndarray:
     n = len(model.words)
     return np.where(ids < n * CLASS_WORDS, ids // CLASS_WORDS, ids - n * CLASS_WORDS + n)
 
 
 def _run(model: Model, ids: np.ndarray, state: np.ndarray, steps: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """States before each target and the last state; ids are (time, lanes)."""
-    states = np.empty((*ids.shape, HIDDEN), np.float32)
-    for t, now in enumerate(ids):
-        state = state * (now > 0)[:, None]  # id 0 ended the text before
-        gates, held = model.read[now], state @ model.keep
-        rz = _sigmoid(gates[:, : 2 * HIDDEN] + held[:, : 2 * HIDDEN])
-        reset, update = rz[:, :HIDDEN], rz[:, HIDDEN:]
-        new = np.tanh(gates[:, 2 * HIDDEN :] + reset * held[:, 2 * HIDDEN :])
+    """States before each target, (time, hidden, lanes), and the last state; ids are (time, lanes)."""
+    states = np.empty((len(ids), HIDDEN, ids.shape[1]), np.float32)
+    read = np.ascontiguousarray(model.read[ids].transpose(0, 2, 1))
+    goes_on = (ids > 0).astype(np.float32)  # id 0 ended the text before
+    keep = np.ascontiguousarray(model.keep.T)
+    for t, gates in enumerate(read):
+        state = state * goes_on[t]
+        held = keep @ state
+        both = gates[: 2 * HIDDEN]
+        both += held[: 2 * HIDDEN]
+        both *= 0.5
+        np.tanh(both, out=both)
+        both += 1
+        both *= 0.5
+        reset, update = both[:HIDDEN], both[HIDDEN:]
+        new = gates[2 * HIDDEN :]
+        new += reset * held[2 * HIDDEN :]
+        np.tanh(new, out=new)
         if steps is not None:
-            steps.append((state, reset, update, new, held[:, 2 * HIDDEN :]))
-        state = new + update * (state - new)
-        states[t] = state
+            steps.append((state, held[2 * HIDDEN :]))
+        state = np.subtract(state, new, out=states[t])
+        state *= update
+        state += new
+    if steps is not None:
+        steps.append(read)
     return states, state
 
 
-def _targets(model: Model, states: np.ndarray, ids: np.ndarray, slopes: Model | None = None):
-    """Natural log probability of each target id; with ``slopes``, also the loss's slope by state."""
-    inputs = np.concatenate([states, np.ones((len(states), 1), np.float32)], 1)
-    classes, rows = _class_of(model, ids), np.arange(len(ids))
-    back = None
-    if slopes is None:
-        found = _log_share(inputs @ model.classes, classes)
-    else:
-        logs = _softmax(inputs @ model.classes)
-        found = logs[rows, classes]
-        error = np.exp(logs)
-        error[rows, classes] -= 1
-        slopes.classes[:] += inputs.T @ error
-        back = error @ model.classes.T
+def _log_shares(logits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Logarithm of the probability of row ``at`` in each column; turns ``logits`` into the probabilities."""
+    logits -= logits.max(0)
+    found = logits[at, np.arange(len(at))]
+    np.exp(logits, out=logits)
+    total = logits.sum(0)
+    logits /= total
+    return found - np.log(total)
+
+
+def _targets(model: Model, states: np.ndarray, ids: np.ndarray, filled: np.ndarray, slopes: Model | None = None):
+    """Natural log probability of each filled target, else 0; with ``slopes``, also the loss's slope by state.
+
+    Targets are taken in the order of their classes, so those of a class lie side by side.
+    """
+    times, lanes = ids.shape
+    places = np.flatnonzero(filled)
+    classes = _class_of(model, ids.ravel()[places]).astype(np.int16)
     order = np.argsort(classes, kind="stable")
-    ends = np.searchsorted(classes[order], np.arange(len(model.words) + 1))
-    for c in range(len(model.words)):
-        at = order[ends[c] : ends[c + 1]]
-        if not len(at):
-            continue
-        mine = ids[at] - c * CLASS_WORDS
-        if slopes is None:
-            found[at] += _log_share(inputs[at] @ model.words[c], mine)
-        else:
-            words = _softmax(inputs[at] @ model.words[c])
-            found[at] += words[np.arange(len(at)), mine]
-            error = np.exp(words)
-            error[np.arange(len(at)), mine] -= 1
-            slopes.words[c] += inputs[at].T @ error
-            back[at] += error @ model.words[c].T
-    return found, None if back is None else back[:, :HIDDEN]
+    places, classes = places[order], classes[order]
+    inputs = np.ones((HIDDEN + 1, len(places)), np.float32)
+    inputs[:-1] = states.transpose(1, 0, 2).reshape(HIDDEN, -1)[:, places]
+
+    shares = model.classes.T @ inputs
+    found = _log_shares(shares, classes)
+    ends = np.searchsorted(classes, np.arange(len(model.words) + 1)).tolist()
+    told = ends[-1]  # targets before this one are told apart within their class
+    words = np.empty((CLASS_WORDS, told), shares.dtype)
+    parts = [(c, slice(*ends[c : c + 2])) for c in range(len(model.words)) if ends[c] < ends[c + 1]]
+    for c, part in parts:
+        words[:, part] = model.words[c].T @ inputs[:, part]
+    within = ids.ravel()[places[:told]] % CLASS_WORDS
+    found[:told] += _log_shares(words, within)
+    logs = np.zeros(times * lanes, found.dtype)
+    logs[places] = found
+    if slopes is None:
+        return logs.reshape(times, lanes), None
+
+    shares[classes, np.arange(len(classes))] -= 1
+    words[within, np.arange(told)] -= 1
+    slopes.classes[:] += (shares @ inputs.T).T
+    back = model.classes[:-1] @ shares
+    for c, part in parts:
+        slopes.words[c] += inputs[:, part] @ words[:, part].T
+        back[:, part] += model.words[c, :-1] @ words[:, part]
+    outer = np.zeros((times * lanes, HIDDEN), back.dtype)
+    outer[places] = back.T
+    return logs.reshape(times, lanes), np.ascontiguousarray(outer.reshape(times, lanes, HIDDEN).transpose(0, 2, 1))
 
 
 def _streams(texts: Sequence[np.ndarray]) -> list[list[int]]:
@@ -154,11 +166,11 @@ def log_likelihoods(model: Model, texts: Sequence[np.ndarray]) -> np.ndarray:
     Texts are read in windows; the state is carried from window to window.
     """
     streams = _streams(texts)
-    state, found = np.zeros((len(streams), HIDDEN), np.float32), []
+    state, found = np.zeros((HIDDEN, len(streams)), np.float32), []
     for inputs, targets, filled in _windows(texts, streams):
-        states, state = _run(model, inputs, state[: inputs.shape[1]])
+        states, state = _run(model, inputs, state[:, : inputs.shape[1]])
         grid = np.zeros((len(inputs), len(streams)))
-        grid[:, : inputs.shape[1]][filled] = _targets(model, states[filled], targets[filled])[0]
+        grid[:, : inputs.shape[1]] = _targets(model, states, targets, filled)[0]
         found.append(grid)
     total = np.zeros(len(texts))
     for lane, stream in enumerate(streams):
@@ -177,33 +189,41 @@ class Trainer:
 
     def read(self, texts: Sequence[np.ndarray]) -> None:
         streams = _streams(texts)
-        state = np.zeros((len(streams), HIDDEN), np.float32)
+        state = np.zeros((HIDDEN, len(streams)), np.float32)
         for inputs, targets, filled in _windows(texts, streams):
-            state = self._step(inputs, targets, filled, state[: inputs.shape[1]])
+            state = self._step(inputs, targets, filled, state[:, : inputs.shape[1]])
 
     def _step(self, inputs: np.ndarray, targets: np.ndarray, filled: np.ndarray, state: np.ndarray) -> np.ndarray:
         model, steps = self.model, []
         slopes = Model(*[np.zeros_like(w) for w in model])
         states, last = _run(model, inputs, state, steps)
-        outer = np.zeros_like(states)
-        _, outer[filled] = _targets(model, states[filled], targets[filled], slopes)
+        _, outer = _targets(model, states, targets, filled, slopes)
+        gates = steps.pop()
+        reset, update, new = (gates[:, i * HIDDEN : (i + 1) * HIDDEN] for i in range(3))
+        before, held = (np.stack(parts) for parts in zip(*steps))
+        # How the three gates answer to a change of the state, all steps at once.
+        by_update = (before - new) * update * (1 - update)
+        by_new = (1 - update) * (1 - new * new)
+        by_reset = by_new * held * reset * (1 - reset)
+        goes_on = (inputs > 0).astype(np.float32)
         back = np.zeros_like(state)
-        gates = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+        inner, keep = np.empty_like(gates), np.zeros_like(model.keep.T)
         for t in reversed(range(len(inputs))):
-            before, reset, update, new, held = steps[t]
             back = back + outer[t]
-            to_new = back * (1 - update) * (1 - new**2)
-            gates[t, :, :HIDDEN] = to_new * held * reset * (1 - reset)
-            gates[t, :, HIDDEN : 2 * HIDDEN] = back * (before - new) * update * (1 - update)
-            gates[t, :, 2 * HIDDEN :] = to_new
-            inner = gates[t].copy()
-            inner[:, 2 * HIDDEN :] *= reset
-            slopes.keep[:] += before.T @ inner
-            back = (back * update + inner @ model.keep.T) * (inputs[t] > 0)[:, None]
+            np.multiply(back, by_reset[t], out=inner[t, :HIDDEN])
+            np.multiply(back, by_update[t], out=inner[t, HIDDEN : 2 * HIDDEN])
+            np.multiply(back, by_new[t], out=gates[t, 2 * HIDDEN :])
+            np.multiply(gates[t, 2 * HIDDEN :], reset[t], out=inner[t, 2 * HIDDEN :])
+            keep += inner[t] @ before[t].T
+            back *= update[t]
+            back += model.keep @ inner[t]
+            back *= goes_on[t]
+        slopes.keep[:] = keep.T
+        gates[:, : 2 * HIDDEN] = inner[:, : 2 * HIDDEN]
         order = np.argsort(inputs, axis=None, kind="stable")
         ids = inputs.ravel()[order]
         first = np.flatnonzero(np.diff(ids, prepend=-1))
-        slopes.read[ids[first]] = np.add.reduceat(gates.reshape(-1, 3 * HIDDEN)[order], first)
+        slopes.read[ids[first]] = np.add.reduceat(gates.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order], first)
         self._move(slopes, filled.sum())
         return last
 
@@ -212,6 +232,14 @@ class Trainer:
         scale = float(self.rate * (1 - 0.99**self.count) ** 0.5 / (1 - 0.9**self.count))
         for weights, slope, m, v in zip(self.model, slopes, self.mean, self.spread):
             slope /= tokens
-            m += 0.1 * (slope - m)
-            v += 0.01 * (slope**2 - v)
-            weights -= scale * m / (np.sqrt(v) + 1e-6)
+            m *= 0.9
+            m += 0.1 * slope
+            v *= 0.99
+            slope *= slope
+            slope *= 0.01
+            v += slope
+            root = np.sqrt(v)
+            root += 1e-6
+            np.divide(m, root, out=root)
+            root *= scale
+            weights -= root

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daytally.llm import gru
-from daytally.llm.text import ascii_lower, filled, words
+from daytally.llm.text import WHITE_SPACE_RUN, ascii_lower, filled
 from daytally.session import new_workspace
 
 #: Words that the network tells apart, the end of a text included.
@@ -53,8 +53,9 @@ class Lexicon(NamedTuple):
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, with the ends of texts counted as the word of a line feed."""
-    tokens = F.concat(words(ascii_lower(filled(F.col("text")))), F.array(F.lit(_END)))
-    return docs.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    found = docs.select(F.explode(F.split(ascii_lower(filled(F.col("text"))), WHITE_SPACE_RUN)).alias("word")).filter("word != ''")
+    ends = docs.agg(F.count("*").alias("n")).filter("n > 0").select(F.lit(_END).alias("word"), "n")
+    return found.groupBy("word").agg(F.count("*").alias("n")).union(ends)
 
 
 def _least_count(counts: DataFrame) -> int:

@@ -201,6 +201,13 @@ def test_network_slopes_match_differences(monkeypatch):
         assert (sides[0] - sides[1]) / 2e-2 == pytest.approx(slope[place], rel=0.02)
 
 
+def test_training_takes_the_shares_of_all_classes_together(monkeypatch):
+    exp, calls = np.exp, []
+    monkeypatch.setattr(np, "exp", lambda *args, **options: calls.append(args) or exp(*args, **options))
+    gru.Trainer(gru.new_model(8, 3)).read([np.append(np.arange(1, 256), 0)] * 4)
+    assert len(calls) == 2 * 256 // gru._WINDOW
+
+
 def test_likelihoods_do_not_depend_on_the_lanes(monkeypatch):
     dice = np.random.default_rng(0)
     texts = [np.append(dice.integers(1, 67, n), 0) for n in (0, 5, 90, 33, 1, 31, 32)]
