@@ -11,7 +11,6 @@ the runs to the documents.
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -39,8 +38,12 @@ FAN_IN = 1024
 TOGETHER = 1_000_000
 #: Words a worker remembers, and the length of the longest.
 _REMEMBERED, _LONGEST = 100_000, 64
-#: A word begins at a space that follows another character; trailing spaces belong to the last word.
-_WORD_START = re.compile(r"(?<=\S)(?= +[^ ])")
+#: New words are encoded joined, this many at a time.
+_JOINED = 50
+#: Whether a character with these last two bytes in UTF-8 may be white space.
+_WHITE = np.zeros((256, 256), bool)
+for _space in filter(str.isspace, map(chr, range(0x3001))):
+    _WHITE[tuple(_space.encode()[-2:]) if _space > "\x7f" else (slice(None), ord(_space))] = True
 
 
 def pack_run(pairs: np.ndarray, counts: np.ndarray) -> bytes:
@@ -76,6 +79,35 @@ def best_counts(run: bytes) -> np.ndarray:
     return counts == np.repeat(highest, np.diff(np.append(first, len(pairs))))
 
 
+def split_words(texts: list[str], apart: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts, and how many there are up to the end of each text; whole texts unless ``apart``.
+
+    Texts that aren't empty begin with a space. So does every word: it begins at a space that doesn't follow
+    white space. Spaces at the end of a text belong to its last word.
+    """
+    whole = [text.encode() for text in texts]
+    sizes = np.array([len(w) for w in whole], np.int64)
+    ends = np.cumsum(sizes)
+    content = b"".join(whole)
+    starts = first = (ends - sizes)[sizes > 0]
+    if apart and content:
+        data = np.frombuffer(content, np.uint8)
+        spaces = np.flatnonzero(data == 32)
+        last = ends - sizes + [len(w.rstrip(b" ")) for w in whole]  # where the spaces at the end begin
+        begins = ~_WHITE[data[spaces - 2], data[spaces - 1]] & (spaces < last[np.searchsorted(ends, spaces, "right")])
+        begins[np.searchsorted(spaces, first)] = True
+        starts = spaces[begins]
+    offsets = np.append(starts, len(content)).astype("<i8")
+    words = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+    return words, np.searchsorted(starts, ends)
+
+
+def _spelled(items: pa.Array, places: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The items at these places one after another, and where each of them ends."""
+    _, ends, content = items.take(pa.array(places)).buffers()
+    return np.frombuffer(ends, "<i8")[1 : len(places) + 1], content.to_pybytes() if content else b""
+
+
 class Aligner:
     """Groups of a byte-level tokenizer (A) and a piece tokenizer (B), remembered by word."""
 
@@ -84,43 +116,46 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces_model)
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
+        bytes_a = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab(False).items():
-            self.bytes_a[i] = bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else b""
+            bytes_a[i] = bytes(map(byte_of.get, token)) if set(token) <= byte_of.keys() else b""
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [
+        bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        self.sizes_a, self.sizes_b = (np.array([len(b) for b in some]) for some in (self.bytes_a, self.bytes_b))
-        # Every id with what may follow it where groups are written out.
-        self.written = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(pieces))) for mark in ",|;"]
-        self.widths = np.array([len(w) for w in self.written])
+        self.bytes_a, self.bytes_b = pa.array(bytes_a, pa.large_binary()), pa.array(bytes_b, pa.large_binary())
+        # Every id with what may follow it where groups are written out. Tokens of B are told apart by a full stop.
+        written = [f"{i}{mark}".encode() for i in range(max(len(bytes_a), len(pieces))) for mark in ",|.;"]
+        self.written = pa.array(written, pa.large_binary())
         # Words can be cut apart only if no piece reaches from one into the next.
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
-        self.known: dict[str, tuple | None] = {}
-
-    def _aligned(self, texts: list[str]) -> list[tuple | None]:
-        """Alignment of texts that each begin with a space."""
-        coded = [c.ids for c in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        return self._groups(texts, coded, self.b.encode([text[1:] for text in texts], num_threads=1))
-
-    def _groups(self, texts: list[str], coded: list[list[int]], pieces: list[list[int]]) -> list[tuple | None]:
-        """(tokens of A, of B, groups, groups as text, pairs) of each text; None where bytes differ."""
-        if not texts:
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _aligned(self, texts: list[str], joined: int = 1) -> list[tuple | None]:
+        """Alignment of texts that each begin with a space. Words may be encoded ``joined`` at a time."""
+        parts = [texts[i : i + joined] for i in range(0, len(texts), joined)]
+        lines = ["".join(part) for part in parts]
+        coded = [c.ids for c in self.a.encode_batch_fast(lines, add_special_tokens=False)]
+        return self._groups(parts, coded, self.b.encode([line[1:] for line in lines], num_threads=1))
+
+    def _groups(self, parts: list[list[str]], coded: list[list[int]], pieces: list[list[int]]) -> list[tuple | None]:
+        """(groups written out, their links) of each text, from the tokens of each part; None where bytes differ."""
+        if not parts:
             return []
-        whole = [text.encode() for text in texts]
+        whole = [text.encode() for text in chain.from_iterable(parts)]
         ends = np.cumsum([len(w) for w in whole])
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (coded, pieces))
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64) for ids in (coded, pieces))
-        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
-        same = all(
-            n.all() and (at[np.cumsum(n) - 1] == ends).all() and b"".join(map(told.__getitem__, ids.tolist())) == b"".join(whole)
-            for n, at, told, ids in ((n_a, ends_a, self.bytes_a, a), (n_b, ends_b, self.bytes_b, b))
-        )
+        (ends_a, told_a), (ends_b, told_b) = _spelled(self.bytes_a, a), _spelled(self.bytes_b, b)
+        same = told_a == told_b == b"".join(whole)
+        if same:
+            until_a, until_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)  # the last token of each text
+            same = (ends_a[until_a] == ends).all() and (ends_b[until_b] == ends).all()
         if not same:
-            half = len(texts) // 2
-            parts = (slice(half), slice(half, None))
-            return [g for p in parts for g in self._groups(texts[p], coded[p], pieces[p])] if half else [None]
+            half = len(parts) // 2
+            if half:
+                some = (slice(half), slice(half, None))
+                return [g for p in some for g in self._groups(parts[p], coded[p], pieces[p])]
+            return self._aligned(parts[0]) if len(parts[0]) > 1 else [None]
 
         place = np.searchsorted(ends_b, ends_a)
         last_a = np.flatnonzero(ends_b[place] == ends_a)  # the last token of each group
@@ -130,45 +165,62 @@ class Aligner:
         # Each token of A meets the tokens of B in its group, one after another.
         meets = in_b[group_a]
         start = (last_b - in_b + 1)[group_a] - (np.cumsum(meets) - meets)
-        pairs = (np.repeat(a, meets) << 32 | b[np.arange(meets.sum()) + np.repeat(start, meets)]).astype("<u8").tobytes()
+        links = (np.repeat(a, meets) << 32 | b[np.arange(meets.sum()) + np.repeat(start, meets)]).astype("<u8").tobytes()
         # Written out, the tokens of a group stand side by side, those of A first.
         marks = np.empty(len(a) + len(b), np.int64)
-        mark_a, mark_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-        mark_a[last_a], mark_b[last_b] = 1, 2
-        marks[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = 3 * a + mark_a
-        marks[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = 3 * b + mark_b
-        text = "".join(map(self.written.__getitem__, marks.tolist()))
-
-        groups = np.searchsorted(ends_a[last_a], ends) + 1
-        ends_text = np.cumsum(self.widths[marks])[np.cumsum(n_a) + np.cumsum(n_b) - 1].tolist()
-        ends_pairs = (8 * np.cumsum(in_a * in_b)[groups - 1]).tolist()
-        return [
-            (one_a, one_b, n, text[s:e], pairs[p:q])
-            for one_a, one_b, n, s, e, p, q in zip(
-                n_a.tolist(), n_b.tolist(), np.diff(groups, prepend=0).tolist(),
-                [0, *ends_text], ends_text, [0, *ends_pairs], ends_pairs,
-            )
-        ]
+        mark_a, mark_b = np.zeros(len(a), np.int64), np.full(len(b), 2)
+        mark_a[last_a], mark_b[last_b] = 1, 3
+        marks[np.arange(len(a)) + (np.cumsum(in_b) - in_b)[group_a]] = 4 * a + mark_a
+        marks[np.arange(len(b)) + np.cumsum(in_a)[group_b]] = 4 * b + mark_b
+        ends_marks, text = _spelled(self.written, marks)
+
+        ends_text = ends_marks[until_a + until_b + 1].tolist()
+        ends_links = (8 * np.cumsum(in_a * in_b)[group_a[until_a]]).tolist()
+        return [(text[s:e], links[p:q]) for s, e, p, q in zip([0, *ends_text], ends_text, [0, *ends_links], ends_links)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the alignment of new words."""
+        # White space at the end of a word would be cut otherwise if another word followed.
+        closed = [word for word in words if not word[-1].isspace()] if self.by_word else []
+        rest = list(set(words).difference(closed))
+        self.known.update(zip(closed, self._aligned(closed, _JOINED)))
+        self.known.update(zip(rest, self._aligned(rest)))
 
     def align(self, texts: list[str]) -> Iterator[tuple | None]:
-        """Alignment of each text with a space put before it; None for empty texts and if bytes differ."""
-        split = [(_WORD_START.split(" " + text) if self.by_word else [" " + text]) if text else [] for text in texts]
-        distinct = set().union(*split)
-        new = list(distinct.difference(self.known))
-        here = dict(zip(new, self._aligned(new)))
+        """(tokens of A, of B, groups, groups as text, links) of each text with a space put before it.
+
+        None for empty texts and if bytes differ.
+        """
+        words, until = split_words([" " + text if text else "" for text in texts], self.by_word)
+        coded = words.dictionary_encode()
+        distinct, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.known) > _REMEMBERED:  # keep what is still in use
             self.known = {word: self.known[word] for word in distinct if word in self.known}
-        here.update((word, self.known[word]) for word in distinct if word in self.known)
-        for text, words in zip(texts, split):
-            parts = [here[word] for word in words]
-            if None in parts:
-                yield self._aligned([" " + text])[0] if len(words) > 1 else None
-            elif parts:
-                n_a, n_b, n_groups, groups, pairs = zip(*parts)
-                yield sum(n_a), sum(n_b), sum(n_groups), "".join(groups)[:-1], b"".join(pairs)
+        new = [word for word in distinct if word not in self.known]
+        self._learn(new)
+        found = [self.known[word] for word in distinct]
+        for word in new:
+            if len(word) > _LONGEST:
+                del self.known[word]
+
+        unlike = np.array([one is None for one in found], bool)
+        failed = set(np.searchsorted(until, np.flatnonzero(unlike[places]), "right").tolist())
+        # The groups and the links of all words, one after another, and where those of each text end.
+        columns = []
+        for column in zip(*(one or (b"", b"") for one in found)):
+            ends, content = _spelled(pa.array(column, pa.large_binary()), places)
+            columns.append((np.append(0, ends)[np.append(0, until)].tolist(), content))
+        for i, (text, n_words) in enumerate(zip(texts, np.diff(until, prepend=0).tolist())):
+            if i in failed:
+                whole = self._aligned([" " + text])[0] if n_words > 1 else None
             else:
+                whole = tuple(content[ends[i] : ends[i + 1]] for ends, content in columns) if n_words else None
+            if whole is None:
                 yield None
-        self.known.update((word, here[word]) for word in new if len(word) <= _LONGEST)
+                continue
+            groups, links = whole
+            n = groups.count(b"|")
+            yield n + groups.count(b","), n + groups.count(b"."), n, groups[:-1].replace(b".", b","), links
 
 
 @lru_cache(maxsize=1)
@@ -207,7 +259,7 @@ def _batch(doc_ids: list, found: list[tuple | None]) -> pa.RecordBatch:
         distinct, n = np.unique(np.frombuffer(links, "<u8"), return_counts=True)
         pairs.append(distinct)
         times.append(n)
-        numbers = (doc_id, n_a, n_b, n_groups, len(links) // 8, sha256(groups.encode()).hexdigest(), len(distinct))
+        numbers = (doc_id, n_a, n_b, n_groups, len(links) // 8, sha256(groups).hexdigest(), len(distinct))
         documents.append(dict(zip([field.name for field in _DOCUMENT], numbers)))
     together, at, holding = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
     radix = (together >> np.uint64(32)) % np.uint64(RADIX)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import accumulate
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +129,42 @@ def test_alignment_of_stored_documents(spark, tables, vocabularies):
     assert alignment.align_tokenizers(stored.limit(0), *vocabularies).count() == 0
 
 
+def test_words_begin_at_spaces_that_follow_no_white_space():
+    random = Random(5)
+    texts = ["", *(" " + "".join(random.choices("  \n\t\x1c\x85\u2003\u3000abé漢", k=random.randrange(12))) for _ in range(3000)), ""]
+    expected = [re.split(r"(?<=\S)(?= +[^ ])", text) if text else [] for text in texts]
+    words, until = alignment.split_words(texts)
+    assert words.to_pylist() == [word for some in expected for word in some]
+    assert until.tolist() == list(accumulate(map(len, expected)))
+    assert alignment.split_words(texts, apart=False)[0].to_pylist() == texts[1:-1]
+    assert [len(some) for some in alignment.split_words([""])] == [0, 1]
+
+
+def test_new_words_are_encoded_together(vocabularies):
+    aligner = alignment.Aligner(*vocabularies)
+    encode, lines = aligner.a.encode_batch_fast, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            lines.extend(texts)
+            return encode(texts, **options)
+
+    aligner.a = Watched()
+    # Made up: one word is changed by a tokenizer, some end in white space.
+    texts = [" ".join(f"word{i}x{k}" for i in range(500)) for k in range(4)] + ["odd a▁b word1x1", "line \n", "line \n \n next"]
+    found = list(aligner.align(texts))
+    assert len(lines) < 200
+    alone = [next(alignment.Aligner(*vocabularies).align([text])) for text in texts[-3:]]
+    assert found[-3:] == alone and found[-3] is None
+    assert [one[:3] for one in found[:4]] == [tuple(map(len, _sides(text, vocabularies))) for text in texts[:4]]
+
+
+def _sides(text: str, vocabularies) -> tuple[list, list, list]:
+    """Tokens of both tokenizers in a text, and its groups."""
+    groups = _groups(text, Tokenizer.from_str(vocabularies[0]), SentencePieceProcessor(model_proto=vocabularies[1]))
+    return [x for xs, _ in groups for x in xs], [y for _, ys in groups for y in ys], groups
+
+
 def _tree(nodes: list[str]) -> tuple[str, list[list[str]]]:
     """Root of a tree over digests, and the siblings of each leaf from its level upwards."""
     paths, under = [[] for _ in nodes], [[i] for i in range(len(nodes))]
