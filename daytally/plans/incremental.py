restart_after_stop: a resumed load reads only the files it needs

Symptom: After a stop, the load read all deliveries and the whole raw history again, although half of the deliveries were loaded.
Evidence: On 2,246,494 delivered rows restart_after_stop read 29,423,678 rows; the resumed write and the history each scanned all 2,246,494. One more scan only listed the deliveries to choose where to stop.
Fix: Waiting deliveries and finished loads are also filtered by their range of numbers, which Parquet checks per file. The stop is chosen from the steps that the load reports.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1073 -> 1107 s, shuffle 7.93 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 4.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4915 -> 4512 s, shuffle 50.10 -> 44.22 GB, spill 0.00 -> 0.00 GB, read 40.18 -> 27.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1098 -> 952 s, shuffle 7.62 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -66,9 +66,11 @@ def read_loads(spark: SparkSession, root: str, table: str, schema: T.StructType,
         return spark.createDataFrame([], schema)
     kinds = {**{f.name: f.dataType for f in schema.fields}, "load": T.LongType(), "write": T.StringType()}
     stored = spark.read.schema(T.StructType([T.StructField(*column) for column in kinds.items()])).parquet(f"{root}/{table}")
-    # A write that was stopped also holds loads that never finished.
+    # A write that was stopped also holds loads that never finished. Parquet skips files by the range of numbers.
+    numbers = [row["load"] for row in loads]
+    within = F.col("write").isin(list({row["write"] for row in loads})) & F.col("load").between(min(numbers), max(numbers))
     finished = F.concat_ws(" ", "write", "load").isin([f"{row['write']} {row['load']}" for row in loads])
-    return stored.filter(F.col("write").isin(list({row["write"] for row in loads})) & finished).select(*schema.fieldNames())
+    return stored.filter(within & finished).select(*schema.fieldNames())
 
 
 def daily_totals(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
@@ -103,7 +105,9 @@ def load_deliveries(
     history = read_loads(spark, root, "raw", RAW_SCHEMA, loads)
     changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
     numbered = F.broadcast(spark.createDataFrame(list(numbers.items()), "batch_id long, load long"))
-    deliveries.join(numbered, "batch_id").select(*RAW_SCHEMA.fieldNames(), "load").write.parquet(f"{root}/raw/write={write}")
+    # The join alone would read the files of deliveries that were loaded long ago.
+    waiting = deliveries.filter(F.col("batch_id").between(min(batch_ids), max(batch_ids))).join(numbered, "batch_id")
+    waiting.select(*RAW_SCHEMA.fieldNames(), "load").write.parquet(f"{root}/raw/write={write}")
     for b in batch_ids:
         step(f"append:{b}")
     stored = spark.read.schema(T.StructType([*RAW_SCHEMA.fields, CHANGES_SCHEMA["load"]])).parquet(f"{root}/raw/write={write}")
@@ -157,12 +161,13 @@ def resume_drill(spark: SparkSession, tables: str, stop_at: str | None = None) -
     """
     raw = read_raw(spark, tables)
     root = new_workspace(spark, "restart_after_stop")
-    if stop_at is None:
-        ids = [int(r[0]) for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
-        stop_at = f"transform:{ids[len(ids) // 2]}" if ids else "never"
+    appended: list[str] = []
 
     def stop(label: str) -> None:
-        if label == stop_at:
+        step, _, delivery = label.partition(":")
+        if step == "append":  # all deliveries are, before the totals of the first are loaded
+            appended.append(delivery)
+        if label == (stop_at or f"transform:{appended[len(appended) // 2]}"):
             raise StopRequested(label)
 
     try:

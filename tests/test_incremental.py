@@ -6,8 +6,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from daytally.operators.aggregates import transform
+from daytally.plans import incremental
 from daytally.plans.incremental import CHANGES_SCHEMA, StopRequested, apply_deliveries, daily_totals, finished_loads, read_loads
 from daytally.schemas import RAW_SCHEMA
 from daytally.sources.tables import read_raw, read_served
@@ -92,3 +94,30 @@ def test_deliveries_that_wait_together_are_written_together(spark, scratch):
     for load in range(1, len(ids) + 1):
         single, together = (daily_totals(spark, f"{scratch}/{name}", until=load) for name in ("single", "together"))
         assert normalize(single.collect(), 6) == normalize(together.collect(), 6), load
+
+
+def test_a_resumed_load_skips_files_of_other_loads(spark, scratch):
+    raw = read_raw(spark, data_dir("sf0.01"))
+    apply_deliveries(spark, raw, scratch)
+    first = finished_loads(spark, scratch)[:2]
+    plan = read_loads(spark, scratch, "raw", RAW_SCHEMA, first)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(load,0), LessThanOrEqual(load,1)" in plan
+
+
+def test_drill_stops_in_the_middle_delivery(spark, scratch, monkeypatch):
+    """Rows without a delivery belong to no load."""
+    folder = data_dir("sf0.01")
+    raw = read_raw(spark, folder)
+    raw.unionByName(raw.limit(5).withColumn("batch_id", F.lit(None).cast("long"))).write.parquet(f"{scratch}/txn_raw.parquet")
+    read_served(spark, folder).write.parquet(f"{scratch}/served_totals.parquet")
+    ids = sorted(row[0] for row in raw.select("batch_id").distinct().collect())
+    loaded, load = [], incremental.load_deliveries
+
+    def recorded(spark, root, loads, deliveries, batch_ids, step):
+        loaded.append(batch_ids)
+        load(spark, root, loads, deliveries, batch_ids, step)
+
+    monkeypatch.setattr(incremental, "load_deliveries", recorded)
+    resumed = state(incremental.resume_drill(spark, scratch))
+    assert loaded == [ids, ids[len(ids) // 2 :]]
+    assert resumed == state(incremental.incremental_batch_run(spark, scratch))
