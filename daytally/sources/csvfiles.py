@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from daytally.functions import csvtext
 from daytally.functions.time import utc_text
 from daytally.schemas import CSV_HEADER, TRANSACTION_SCHEMA
-from daytally.session import new_workspace
+from daytally.session import stored
 from daytally.sources import fs
 
 # Reader options that give exported values back unchanged: nothing is trimmed, records may span
@@ -90,18 +90,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` as (file_name, line_no, line).
 
     Large files are read in blocks by many tasks. The lines are stored with their place in the block,
-    and each line's number follows from the numbers of lines in the blocks before.
+    and each line's number follows from the numbers of lines in the blocks before. The blocks are few and
+    stored too: Spark then sends them to the lines, which it would shuffle to join blocks of unknown size.
     """
     block = ["file_name", "block"]
     text = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
-    folder = new_workspace(spark, "lines")
-    text.select(
+    placed = text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
-    ).write.parquet(folder)
-    lines = spark.read.parquet(folder)
+    )
+    lines = stored(placed, "lines")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         lines.groupBy(*block)
@@ -109,7 +109,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     )
     number = F.col("place") - F.col("first") + F.col("before") + 1
-    return lines.join(blocks, block).select("file_name", number.alias("line_no"), "line")
+    return lines.join(stored(blocks, "line_blocks"), block).select("file_name", number.alias("line_no"), "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

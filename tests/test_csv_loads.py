@@ -53,6 +53,17 @@ def test_line_numbers_of_a_file_read_in_blocks(spark, scratch):
     assert lines.where("line_no != cast(line as long)").count() == 0
 
 
+def test_numbered_lines_are_not_shuffled(spark, scratch):
+    """Also for files without lines."""
+    for name, lines in (("some", ["a", "", "b"]), ("none", [])):
+        Path(scratch, name).mkdir()
+        Path(scratch, name, "file.csv").write_text("".join(f"{line}\n" for line in lines))
+        numbered = csvfiles.read_lines(spark, f"{scratch}/{name}")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert rows(numbered.select("line_no", "line")) == list(enumerate(lines, 1))
+
+
 def test_folder_goes_through_the_whole_pipeline(spark, scratch):
     folder = deliver(f"{scratch}/in", FIRST)
     out = loads.run_pipeline(spark, csvfiles.read_lines(spark, folder), f"{scratch}/tables")
