incremental_batch_run: the first load looks for nothing earlier

Symptom: The first load of a table searched an empty history for older copies and empty totals for known keys. For that it read the deliveries twice, and stored the changed amounts and read them twice.
Evidence: On 2,246,494 delivered rows incremental_batch_run read 14,198,242 rows in 22 stages and shuffled 484 MB, 99 MB of it for two joins with empty tables.
Fix: Before anything is loaded, totals are worked out from the deliveries alone, without these joins and without storing amounts in between. The list of deliveries is no longer sorted by Spark. Later loads join as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 654 -> 630 s, shuffle 4.87 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.11 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3600 -> 2638 s, shuffle 30.85 -> 24.97 GB, spill 0.00 -> 0.00 GB, read 19.96 -> 12.75 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 705 MB; with hot keys, at 1 GB of input CPU 781 -> 594 s, shuffle 4.66 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -102,8 +102,10 @@ def load_deliveries(
     """
     write = uuid.uuid4().hex
     numbers = {b: number for number, b in enumerate(batch_ids, loads[-1]["load"] + 1)}
-    history = read_loads(spark, root, "raw", RAW_SCHEMA, loads)
-    changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
+    history = changes = None
+    if loads[-1]["load"] > 0:
+        history = read_loads(spark, root, "raw", RAW_SCHEMA, loads)
+        changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads)
     numbered = F.broadcast(spark.createDataFrame(list(numbers.items()), "batch_id long, load long"))
     # The join alone would read the files of deliveries that were loaded long ago.
     waiting = deliveries.filter(F.col("batch_id").between(min(batch_ids), max(batch_ids))).join(numbered, "batch_id")
@@ -141,7 +143,7 @@ def apply_deliveries(
             first.write.parquet(f"{root}/served/write={write}")
         loads.append(_finish(spark, root, 0, None, write))
     loaded = {row["batch_id"] for row in loads}
-    waiting = [b for (b,) in deliveries.select("batch_id").distinct().orderBy("batch_id").collect() if b not in loaded]
+    waiting = sorted(b for (b,) in deliveries.select("batch_id").distinct().collect() if b not in loaded)
     if waiting:
         load_deliveries(spark, root, loads, deliveries, waiting, step)
     return serving_table(spark, root)

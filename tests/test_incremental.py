@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daytally.operators.aggregates import transform
+from daytally.operators.refresh import changed_totals
 from daytally.plans import incremental
 from daytally.plans.incremental import CHANGES_SCHEMA, StopRequested, apply_deliveries, daily_totals, finished_loads, read_loads
 from daytally.schemas import RAW_SCHEMA
@@ -96,6 +97,18 @@ def test_deliveries_that_wait_together_are_written_together(spark, scratch):
         assert normalize(single.collect(), 6) == normalize(together.collect(), 6), load
 
 
+def test_the_first_load_looks_for_nothing_earlier(spark):
+    """Its totals are those that empty tables of earlier loads give."""
+    for scale in ("sf0.001", "odd"):
+        first = read_raw(spark, data_dir(scale)).withColumn("load", F.col("batch_id") + 1)
+        changed = changed_totals(None, None, first)
+        plan = changed._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and plan.count("FileScan") == 1
+        nothing = [spark.createDataFrame([], schema) for schema in (CHANGES_SCHEMA, RAW_SCHEMA)]
+        expected = changed_totals(*nothing, first)
+        assert normalize(changed.collect(), 6) == normalize(expected.collect(), 6)
+
+
 def test_a_resumed_load_skips_files_of_other_loads(spark, scratch):
     raw = read_raw(spark, data_dir("sf0.01"))
     apply_deliveries(spark, raw, scratch)
