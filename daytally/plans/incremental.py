restart_after_stop: records of finished loads are read once a run

Symptom: Each run read the records of all finished loads twice, at its start and again for the serving table. There is one small file for each delivery ever loaded.
Evidence: With 240 deliveries, the second read took 61 of the 316 tasks of restart_after_stop.
Fix: The load returns the records it has written, and the serving table is read with those already known.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1073 -> 1107 s, shuffle 7.93 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 4.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4915 -> 4512 s, shuffle 50.10 -> 44.22 GB, spill 0.00 -> 0.00 GB, read 40.18 -> 27.36 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1098 -> 952 s, shuffle 7.62 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 4.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -80,12 +80,12 @@ def daily_totals(spark: SparkSession, root: str, until: int | None = None) -> Da
     return latest_totals(changes).filter("n > 0").select(*DAILY_KEY, total().alias("daily_total"))
 
 
-def serving_table(spark: SparkSession, root: str) -> DataFrame:
+def serving_table(spark: SparkSession, root: str, loads: list[Row] | None = None) -> DataFrame:
     """The serving table: each key's last total, or its first state if no load has had a total for it.
 
-    Totals with a null key are not served.
+    Totals with a null key are not served. ``loads`` are the finished loads, if they have been read already.
     """
-    loads = finished_loads(spark, root)
+    loads = loads or finished_loads(spark, root)
     changes = read_loads(spark, root, "changes", CHANGES_SCHEMA, loads).filter("n > 0").dropna(subset=DAILY_KEY)
     first = read_loads(spark, root, "served", SERVING_SCHEMA, loads).withColumn("load", F.lit(0).cast("long"))
     rows = conform(changes, T.StructType([*SERVING_SCHEMA.fields, CHANGES_SCHEMA["load"]])).unionByName(first)
@@ -95,10 +95,10 @@ def serving_table(spark: SparkSession, root: str) -> DataFrame:
 
 def load_deliveries(
     spark: SparkSession, root: str, loads: list[Row], deliveries: DataFrame, batch_ids: list[int], step: Step
-) -> None:
+) -> list[Row]:
     """Add the deliveries ``batch_ids``, one load each in this order, to all tables under ``root``.
 
-    ``deliveries`` has the columns of the raw table, and ``loads`` are the finished loads.
+    ``deliveries`` has the columns of the raw table, and ``loads`` are the finished loads. Returns the new ones.
     """
     write = uuid.uuid4().hex
     numbers = {b: number for number, b in enumerate(batch_ids, loads[-1]["load"] + 1)}
@@ -115,10 +115,12 @@ def load_deliveries(
     stored = spark.read.schema(T.StructType([*RAW_SCHEMA.fields, CHANGES_SCHEMA["load"]])).parquet(f"{root}/raw/write={write}")
     changed = changed_totals(changes, history, stored).withColumn("daily_total", total())
     changed.select(*CHANGES_SCHEMA.fieldNames()).write.parquet(f"{root}/changes/write={write}")
+    added = []
     for b, number in numbers.items():
         step(f"transform:{b}")
-        _finish(spark, root, number, b, write)
+        added.append(_finish(spark, root, number, b, write))
         step(f"done:{b}")
+    return added
 
 
 def apply_deliveries(
@@ -145,8 +147,8 @@ def apply_deliveries(
     loaded = {row["batch_id"] for row in loads}
     waiting = sorted(b for (b,) in deliveries.select("batch_id").distinct().collect() if b not in loaded)
     if waiting:
-        load_deliveries(spark, root, loads, deliveries, waiting, step)
-    return serving_table(spark, root)
+        loads += load_deliveries(spark, root, loads, deliveries, waiting, step)
+    return serving_table(spark, root, loads)
 
 
 def incremental_batch_run(spark: SparkSession, tables: str) -> DataFrame:

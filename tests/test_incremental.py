@@ -109,6 +109,14 @@ def test_the_first_load_looks_for_nothing_earlier(spark):
         assert normalize(changed.collect(), 6) == normalize(expected.collect(), 6)
 
 
+def test_records_of_finished_loads_are_read_once(spark, scratch, monkeypatch):
+    folder, read = data_dir("sf0.001"), []
+    monkeypatch.setattr(incremental, "finished_loads", lambda *at: read.append(at) or finished_loads(*at))
+    served = apply_deliveries(spark, read_raw(spark, folder), scratch, initial_serving=read_served(spark, folder))
+    assert len(read) == 1
+    assert state(served) == state(incremental.serving_table(spark, scratch))
+
+
 def test_a_resumed_load_skips_files_of_other_loads(spark, scratch):
     raw = read_raw(spark, data_dir("sf0.01"))
     apply_deliveries(spark, raw, scratch)
@@ -128,7 +136,7 @@ def test_drill_stops_in_the_middle_delivery(spark, scratch, monkeypatch):
 
     def recorded(spark, root, loads, deliveries, batch_ids, step):
         loaded.append(batch_ids)
-        load(spark, root, loads, deliveries, batch_ids, step)
+        return load(spark, root, loads, deliveries, batch_ids, step)
 
     monkeypatch.setattr(incremental, "load_deliveries", recorded)
     resumed = state(incremental.resume_drill(spark, scratch))
